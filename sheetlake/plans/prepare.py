@@ -53,12 +53,17 @@ class LoadPlan:
     """Every stage of one load, over the tables of one input folder."""
 
     def __init__(self, spark: SparkSession, inputs: Inputs, work_dir: str | None = None,
-                 tokens=T.DEFAULT_NULL_TOKENS, token_mode: str = "cell"):
+                 tokens=T.DEFAULT_NULL_TOKENS, token_mode: str = "cell",
+                 decode_bodies: bool = True, staged_rows: DataFrame | None = None):
+        """`decode_bodies=False` loads staged content only (kept bodies are ignored);
+        `staged_rows` replaces the folder's sheet_rows (a stream's staged grid)."""
         self.spark = spark
         self.inputs = inputs
         self.work_dir = work_dir or scratch_dir(spark, "load")
         self.tokens = tokens
         self.token_mode = token_mode
+        self.decode_bodies = decode_bodies
+        self._staged_override = staged_rows
 
     # -- specs and sources ---------------------------------------------------
 
@@ -110,6 +115,8 @@ class LoadPlan:
 
     @cached_property
     def staged_rows(self) -> DataFrame:
+        if self._staged_override is not None:
+            return self._staged_override
         return self.inputs.sheet_rows
 
     @cached_property
@@ -124,6 +131,8 @@ class LoadPlan:
             "fetch_id", "extension", "class"
         ).dropDuplicates(["fetch_id"])
         wanted = wanted.join(self.staged_ids, "fetch_id", "left_anti")
+        if not self.decode_bodies:
+            wanted = wanted.where(F.lit(False))
         bodies = self.inputs.fetches.select("fetch_id", "body")
         return bodies.join(bounded_broadcast(wanted, self.n_sources), "fetch_id")
 
