@@ -432,3 +432,30 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
         F.when(~F.col("failed"), zero("prepared_rows")).alias("prepared"),
         "stored", "status",
     )
+
+
+# -- streams -------------------------------------------------------------------------
+
+def stream_run_severity(spark: SparkSession, folder: str) -> DataFrame:
+    from sheetlake.streaming import exact_file_glob, run_severity
+
+    work = scratch_dir(spark, "stream-severity")
+    return run_severity.run_severity(spark, exact_file_glob(folder, "run_log"), f"{work}/out",
+                                     f"{work}/checkpoint")
+
+
+def stream_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    from sheetlake.streaming import exact_file_glob, new_files
+
+    work = scratch_dir(spark, "stream-files")
+    grid, _ = new_files.new_files(spark, exact_file_glob(folder, "fetched_files"), f"{work}/out",
+                                  f"{work}/checkpoint")
+    return grid
+
+
+def stream_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from sheetlake.streaming import exact_file_glob, staged_rows
+
+    work = scratch_dir(spark, "stream-rows")
+    return staged_rows.staged_rows(spark, Inputs(spark, folder), exact_file_glob(folder, "sheet_rows"),
+                                   f"{work}/out", f"{work}/checkpoint")
