@@ -7,7 +7,7 @@ extension of that name. All of it is plain Spark string functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORKBOOK_EXTENSIONS = (".xls", ".xlsx")
@@ -43,15 +43,17 @@ def url_file_name(url: Column) -> Column:
     return percent_decode(F.substring_index(path, "/", -1))
 
 
-def attachment_name(header: Column, url: Column) -> Column:
-    """struct(file_name, source) from an RFC 6266 header, falling back to the URL.
+def with_attachment_name(df: DataFrame, header: str = "content_disposition", url: str = "url") -> DataFrame:
+    """`df` with file_name and source from an RFC 6266 header, falling back to the URL.
 
     Parameters are split at ';' outside quotes; names are case-insensitive.
     `filename*` wins: its value after charset'language' is percent-decoded as
     UTF-8. Otherwise `filename` is unquoted (backslash escapes undone) or taken
-    as a token. Without either, the URL's last path segment is used.
+    as a token. Without either, the URL's last path segment is used. The
+    parameters are parsed once per row into a column, then read from it (a
+    single expression would repeat the parse for every reference).
     """
-    segments = F.regexp_extract_all(header, F.lit(_PARAMETER), 1)
+    segments = F.regexp_extract_all(F.col(header), F.lit(_PARAMETER), 1)
     params = F.transform(
         segments,
         lambda s: F.struct(
@@ -60,22 +62,24 @@ def attachment_name(header: Column, url: Column) -> Column:
             (F.instr(s, "=") > 0).alias("has_value"),
         ),
     )
-    extended = _param(params, "filename*")
-    plain = _param(params, "filename")
+    step = df.withColumn("_params", params).withColumn(
+        "_ext", _param(F.col("_params"), "filename*")
+    ).withColumn("_plain", _param(F.col("_params"), "filename"))
+    extended, plain = F.col("_ext"), F.col("_plain")
     ext_value = F.when(
         extended.rlike("^[^']*'[^']*'"), F.regexp_extract(extended, "^[^']*'[^']*'(.*)$", 1)
     ).otherwise(extended)
     name = (
         F.when(extended.isNotNull(), percent_decode(ext_value))
         .when(plain.isNotNull(), _unquote(plain))
-        .otherwise(url_file_name(url))
+        .otherwise(url_file_name(F.col(url)))
     )
     source = (
         F.when(extended.isNotNull(), F.lit("filename*"))
         .when(plain.isNotNull(), F.lit("filename"))
         .otherwise(F.lit("url"))
     )
-    return F.struct(name.alias("file_name"), source.alias("source"))
+    return step.withColumn("file_name", name).withColumn("source", source).drop("_params", "_ext", "_plain")
 
 
 def strict_attachment_name(header: Column) -> Column:

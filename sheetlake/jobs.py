@@ -121,8 +121,8 @@ def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
 # -- archives and workbooks (every kept body) ----------------------------------
 
 def _all_members(spark: SparkSession, folder: str) -> DataFrame:
-    bodies = staging.routed_bodies(Inputs(spark, folder).fetches)
-    return stage(_expand(bodies), scratch_dir(spark, "members"))
+    """Members of every kept, non-rejected body, with bytes (lazy; one pass over bodies)."""
+    return _expand(staging.routed_bodies(Inputs(spark, folder).fetches))
 
 
 def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,8 +130,7 @@ def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    members = _all_members(spark, folder).where(F.col("error").isNull())
-    return stage(workbooks.list_sheets(members), scratch_dir(spark, "sheets"))
+    return workbooks.list_sheets(_all_members(spark, folder).where(F.col("error").isNull()))
 
 
 def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +165,8 @@ def read_xls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cells_to_text(spark: SparkSession, folder: str) -> DataFrame:
-    return workbooks.typed_cells(_all_sheets(spark, folder).where(F.col("format") == "xlsx"))
+    sheets = _all_sheets(spark, folder).where((F.col("format") == "xlsx") & F.col("error").isNull())
+    return workbooks.typed_cells(sheets)
 
 
 def resume_staging(spark: SparkSession, folder: str) -> DataFrame:

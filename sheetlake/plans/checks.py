@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sheetlake.functions.names import extension
 from sheetlake.plans.prepare import LoadPlan, bounded_broadcast, pos_struct
-from sheetlake.sources.workbooks import list_sheets
 
 OPTION_LISTS = ("sheet", "skip_row", "last_row")
 
@@ -103,9 +102,9 @@ def sheet_counts(plan: LoadPlan) -> DataFrame:
     staged = plan.staged_rows.groupBy("fetch_id", "member_no").agg(
         F.countDistinct("sheet_no").alias("sheets")
     )
-    listed = list_sheets(plan.members.where(F.col("error").isNull())).where(
-        F.col("error").isNull()
-    ).groupBy("fetch_id", "member_no").agg(F.count("*").alias("sheets"))
+    listed = plan.listed_sheets.where(F.col("error").isNull()).groupBy("fetch_id", "member_no").agg(
+        F.count("*").alias("sheets")
+    )
     return staged.unionByName(listed.join(staged.select("fetch_id"), "fetch_id", "left_anti"))
 
 

@@ -83,9 +83,8 @@ class LoadPlan:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        """source_manifest, written once (its link discovery parses HTML)."""
-        m = source_manifest(self.inputs.specs, self.inputs.pages)
-        return stage(m, f"{self.work_dir}/manifest")
+        """source_manifest (read once, into `source_files`)."""
+        return source_manifest(self.inputs.specs, self.inputs.pages)
 
     @cached_property
     def source_files(self) -> DataFrame:
@@ -136,11 +135,6 @@ class LoadPlan:
         bodies = self.inputs.fetches.select("fetch_id", "body")
         return bodies.join(bounded_broadcast(wanted, self.n_sources), "fetch_id")
 
-    @cached_property
-    def members(self) -> DataFrame:
-        """Archive members and plain workbooks of the files to decode (written once)."""
-        return stage(expand_archives(self.files_to_decode), f"{self.work_dir}/members")
-
     @cached_property
     def needed_sheets(self) -> DataFrame:
         """Per file: all sheets, or the set of sheets its sources select."""
@@ -151,8 +145,13 @@ class LoadPlan:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        """Grid rows of the decoded files, each distinct sheet decoded once (written)."""
-        sheets = list_sheets(self.members.where(F.col("error").isNull()))
+        """Grid and error rows of the files to decode, written once.
+
+        files -> archive members -> sheets (only those some source selects)
+        -> rows, one linear chain; each distinct sheet is decoded once even
+        when several tables read it.
+        """
+        sheets = list_sheets(expand_archives(self.files_to_decode))
         need = bounded_broadcast(self.needed_sheets, self.n_sources)
         sheets = sheets.join(need, "fetch_id").where(
             F.col("error").isNotNull() | F.col("all_sheets")
@@ -161,12 +160,25 @@ class LoadPlan:
         raw = stage(decode_sheets(sheets), f"{self.work_dir}/decoded")
         return without_failed(raw)
 
+    @cached_property
+    def listed_sheets(self) -> DataFrame:
+        """Every sheet of the files to decode, without bytes (for checks and listings)."""
+        return list_sheets(expand_archives(self.files_to_decode)).drop("content")
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """Members of the files to decode: fetch_id, member_no, member_name, error."""
+        listed = self.listed_sheets
+        ok = listed.where(F.col("member_no").isNotNull()).select(
+            "fetch_id", "member_no", "member_name", F.lit(None).cast("string").alias("error")
+        ).dropDuplicates(["fetch_id", "member_no"])
+        bad = listed.where(F.col("member_no").isNull()).select("fetch_id", "member_no", "member_name", "error")
+        return ok.unionByName(bad)
+
     @cached_property
     def file_errors(self) -> DataFrame:
         """fetch_id, error for files whose archive or workbook cannot be read."""
-        archive = self.members.where(F.col("error").isNotNull()).select("fetch_id", "error")
-        workbook = self.decoded.where(F.col("error").isNotNull()).select("fetch_id", "error")
-        return archive.unionByName(workbook).dropDuplicates(["fetch_id", "error"])
+        return self.decoded.where(F.col("error").isNotNull()).select("fetch_id", "error").distinct()
 
     @cached_property
     def grid(self) -> DataFrame:

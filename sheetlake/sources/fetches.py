@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.functions.names import attachment_name, extension, file_class, strict_attachment_name
+from sheetlake.functions.names import extension, file_class, strict_attachment_name, with_attachment_name
 
 # Seconds a download may take before it is abandoned.
 DEFAULT_TIMEOUT = 60.0
@@ -51,9 +51,8 @@ def current_fetches(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def attachment_names(fetches: DataFrame) -> DataFrame:
     """fetch_id, file_name, source for every successful fetch (RFC 6266 naming)."""
-    ok = fetches.where(F.col("status") == 200)
-    named = ok.select("fetch_id", attachment_name(F.col("content_disposition"), F.col("url")).alias("n"))
-    return named.select("fetch_id", "n.file_name", "n.source")
+    ok = fetches.where(F.col("status") == 200).select("fetch_id", "content_disposition", "url")
+    return with_attachment_name(ok).select("fetch_id", "file_name", "source")
 
 
 def attachment_names_strict(fetches: DataFrame) -> DataFrame:
@@ -64,8 +63,8 @@ def attachment_names_strict(fetches: DataFrame) -> DataFrame:
 
 def route_files(names: DataFrame) -> DataFrame:
     """fetch_id, file_name, extension, class ('workbook', 'archive' or 'rejected')."""
-    ext = extension(F.col("file_name"))
-    return names.select("fetch_id", "file_name", ext.alias("extension"), file_class(ext).alias("class"))
+    with_ext = names.select("fetch_id", "file_name", extension(F.col("file_name")).alias("extension"))
+    return with_ext.withColumn("class", file_class(F.col("extension")))
 
 
 def failed_fetches(fetches: DataFrame) -> DataFrame:

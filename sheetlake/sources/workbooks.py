@@ -95,13 +95,16 @@ def _list_batches(batches):
     out = _Batches(_SHEET_ARROW, flush_rows=64)
     for batch in batches:
         d = batch.to_pydict()
-        for fid, mno, mname, content in zip(d["fetch_id"], d["member_no"], d["member_name"], d["content"]):
-            fmt = detect_format(content)
-            rows = []
-            if fmt is None:
-                rows = [(fid, mno, mname, None, None, None, "unreadable_workbook", None)]
+        for fid, mno, mname, error, content in zip(
+            d["fetch_id"], d["member_no"], d["member_name"], d["error"], d["content"]
+        ):
+            if error is not None or content is None:
+                rows = [(fid, mno, mname, None, None, None, error or "unreadable_workbook", None)]
             else:
+                fmt = detect_format(content)
                 try:
+                    if fmt is None:
+                        raise xlsx.NotAWorkbook("neither format")
                     wb = open_workbook(content, fmt)
                     rows = [(fid, mno, mname, i, name, fmt, None, content)
                             for i, (name, _) in enumerate(wb.sheets)]
@@ -117,15 +120,15 @@ def _list_batches(batches):
 
 
 def list_sheets(members: DataFrame) -> DataFrame:
-    """Sheets of each workbook member in workbook order, with the member's bytes.
+    """Sheets of each member in workbook order, with the member's bytes.
 
-    `members` needs fetch_id, member_no, member_name and content. A member
-    that is neither format or cannot be opened gives one row with error
-    'unreadable_workbook'. The `content` column is kept for `decode_sheets`.
+    `members` needs fetch_id, member_no, member_name, error and content. A
+    member that is neither format or cannot be opened gives one row with
+    error 'unreadable_workbook'; a member that already carries an error (an
+    unreadable archive) passes through with it. The `content` column is kept
+    for `decode_sheets`.
     """
-    inputs = members.select("fetch_id", "member_no", "member_name", "content").where(
-        F.col("content").isNotNull()
-    )
+    inputs = members.select("fetch_id", "member_no", "member_name", "error", "content")
     return inputs.mapInArrow(_list_batches, SHEET_SCHEMA + ", content binary")
 
 
@@ -133,10 +136,15 @@ def _decode_batches(batches):
     out = _Batches(_GRID_ARROW)
     for batch in batches:
         d = batch.to_pydict()
-        for fid, mno, mname, sno, sname, fmt, content in zip(
+        for fid, mno, mname, sno, sname, fmt, error, content in zip(
             d["fetch_id"], d["member_no"], d["member_name"], d["sheet_no"], d["sheet_name"],
-            d["format"], d["content"],
+            d["format"], d["error"], d["content"],
         ):
+            if error is not None:
+                ready = out.add((fid, mno, mname, None, None, None, None, error))
+                if ready is not None:
+                    yield ready
+                continue
             try:
                 wb = open_workbook(content, fmt)
                 for row_no, cells in wb.rows(sno):
@@ -153,24 +161,18 @@ def _decode_batches(batches):
 
 
 def decode_sheets(sheets: DataFrame) -> DataFrame:
-    """Grid rows (GRID_SCHEMA) of the listed sheets, one task per few sheets.
+    """Grid rows (GRID_SCHEMA) of the listed sheets, spread over tasks by sheet.
 
-    A sheet that fails midway also yields an error row; `without_failed`
-    removes every row of such a member so a member is all rows or one error.
+    Error rows of the listing pass through, so the chain from files to rows
+    is linear and every step runs once. A sheet that fails midway also
+    yields an error row; `without_failed` then removes every row of such a
+    member, so a member is all rows or one error.
     """
-    good = sheets.where(F.col("error").isNull() & F.col("content").isNotNull())
     n = max(sheets.sparkSession.sparkContext.defaultParallelism, 1)
-    spread = good.repartition(n, "fetch_id", "member_no", "sheet_no")
-    decoded = spread.select(
-        "fetch_id", "member_no", "member_name", "sheet_no", "sheet_name", "format", "content"
+    spread = sheets.repartition(n, "fetch_id", "member_no", "sheet_no")
+    return spread.select(
+        "fetch_id", "member_no", "member_name", "sheet_no", "sheet_name", "format", "error", "content"
     ).mapInArrow(_decode_batches, GRID_SCHEMA)
-    listing_errors = sheets.where(F.col("error").isNotNull()).select(
-        "fetch_id", "member_no", "member_name",
-        F.lit(None).cast("int").alias("sheet_no"), F.lit(None).cast("string").alias("sheet_name"),
-        F.lit(None).cast("bigint").alias("row_no"), F.lit(None).cast("array<string>").alias("cells"),
-        "error",
-    )
-    return decoded.unionByName(listing_errors)
 
 
 def without_failed(decoded: DataFrame) -> DataFrame:
@@ -182,7 +184,11 @@ def without_failed(decoded: DataFrame) -> DataFrame:
 
 
 def read_workbooks(members: DataFrame) -> DataFrame:
-    """Every member's grid rows, or one 'unreadable_workbook' row per unreadable member."""
+    """Every member's grid rows, or one error row per unreadable member.
+
+    `without_failed` reads its input twice, so callers that run this on many
+    files should stage `decode_sheets(list_sheets(members))` first.
+    """
     return without_failed(decode_sheets(list_sheets(members)))
 
 

@@ -9,9 +9,9 @@ URL = "https://files.example.org/pub/Report%20A.xlsx?x=1"
 
 def _names(spark, headers):
     df = spark.createDataFrame([(i, h, URL) for i, h in enumerate(headers)], "i int, h string, u string")
-    out = df.select("i", N.attachment_name(F.col("h"), F.col("u")).alias("n"),
-                    N.strict_attachment_name(F.col("h")).alias("s")).collect()
-    return {r.i: (r.n.file_name, r.n.source, r.s) for r in out}
+    out = N.with_attachment_name(df, "h", "u").select(
+        "i", "file_name", "source", N.strict_attachment_name(F.col("h")).alias("s")).collect()
+    return {r.i: (r.file_name, r.source, r.s) for r in out}
 
 
 
