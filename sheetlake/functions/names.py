@@ -83,7 +83,7 @@ def with_attachment_name(df: DataFrame, header: str = "content_disposition", url
 
 
 def strict_attachment_name(header: Column) -> Column:
-    """The original loader's naming: two greedy patterns over the decoded header.
+    """The legacy loader's naming: two greedy patterns over the decoded header.
 
     Text between the first `UTF-8''` and the last ';' after it, else between the
     first `filename="` and the last '"' after it, else null.

@@ -22,7 +22,7 @@ ISO_8859_5_CLASS = (
 # The missing-value tokens the loader blanks by default.
 DEFAULT_NULL_TOKENS = ("nan", "None")
 
-# The wider preset of tokens the spreadsheet reader of the original loader
+# The wider preset of tokens the spreadsheet reader of the legacy loader
 # treated as missing (pandas' default NA values), compared exactly.
 PANDAS_NULL_TOKENS = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
@@ -94,7 +94,7 @@ def _code_point_escape(ch: Column) -> Column:
 
 
 def escape_unicode_compat(value: Column) -> Column:
-    """The original loader's escaping, side effects included.
+    """The legacy loader's escaping, side effects included.
 
     '\\' becomes '//', 'nan' is deleted, then each character outside the
     repertoire becomes '\\' and four hex digits of its code point, or '\\U'

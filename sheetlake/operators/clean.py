@@ -15,7 +15,7 @@ def escape_unicode(rows: DataFrame) -> DataFrame:
 
 
 def escape_unicode_compat(rows: DataFrame) -> DataFrame:
-    """Every value escaped exactly as the original loader did."""
+    """Every value escaped exactly as the legacy loader did."""
     return map_values(rows, T.escape_unicode_compat)
 
 
@@ -41,7 +41,7 @@ def stored_as_null(rows: DataFrame) -> DataFrame:
 
 
 def legacy_stored_text(rows: DataFrame, specs: DataFrame, n_tables: int) -> DataFrame:
-    """The text the original loader leaves in its targets.
+    """The text the legacy loader leaves in its targets.
 
     `rows` are prepared with substring token removal. Every value is escaped
     the compatible way, national-text columns have their four-digit escapes

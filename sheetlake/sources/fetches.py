@@ -56,7 +56,7 @@ def attachment_names(fetches: DataFrame) -> DataFrame:
 
 
 def attachment_names_strict(fetches: DataFrame) -> DataFrame:
-    """fetch_id, file_name as the original loader derives it (null where it would fail)."""
+    """fetch_id, file_name as the legacy loader derives it (null where it would fail)."""
     ok = fetches.where(F.col("status") == 200)
     return ok.select("fetch_id", strict_attachment_name(F.col("content_disposition")).alias("file_name"))
 
@@ -137,7 +137,9 @@ def urllib_transport(url: str, timeout: float = DEFAULT_TIMEOUT, headers_only: b
     try:
         with opener.open(request, timeout=timeout) as response:
             body = None if headers_only else response.read()
-            return response.status, dict(response.headers.items()), body
+            # Non-HTTP schemes (file:, data:) have no status line: reaching here is success.
+            status = response.status if response.status is not None else 200
+            return status, dict(response.headers.items()), body
     except urllib.error.HTTPError as exc:
         return exc.code, dict(exc.headers.items()) if exc.headers else {}, None
 
