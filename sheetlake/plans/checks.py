@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.names import extension
-from sheetlake.plans.prepare import LoadPlan, bounded_broadcast, pos_struct
+from sheetlake.plans.prepare import LoadPlan, bounded_broadcast
 
 OPTION_LISTS = ("sheet", "skip_row", "last_row")
 
@@ -80,12 +80,8 @@ def width_mismatches(plan: LoadPlan) -> DataFrame:
 
 def trim_report(plan: LoadPlan) -> DataFrame:
     """Per table: rows before the cut, after the table-scope and per-sheet cuts, and the cut row."""
-    cleaned = plan.cleaned
-    keyed = cleaned.join(plan.specs.select("table_name", "key_idx"), "table_name")
-    before = keyed.groupBy("table_name").agg(
-        F.count("*").alias("rows_before"),
-        F.min(F.when(F.get(F.col("values"), F.col("key_idx")) == "", pos_struct())).alias("cut"),
-    )
+    before = plan.cleaned.groupBy("table_name").agg(F.count("*").alias("rows_before"))
+    before = before.join(plan.first_blank(), "table_name", "left")
     after = plan.cut.groupBy("table_name").agg(F.count("*").alias("rows_after"))
     per_sheet = plan.cut_per_sheet.groupBy("table_name").agg(F.count("*").alias("rows_after_per_sheet"))
     return before.join(after, "table_name", "left").join(per_sheet, "table_name", "left").select(

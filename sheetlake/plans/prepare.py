@@ -32,7 +32,7 @@ from sheetlake.session import BROADCAST_MAX_ROWS, scratch_dir, small_side, stage
 from sheetlake.sources.archives import expand_archives
 from sheetlake.sources.fetches import attachment_names, current_fetches, route_files
 from sheetlake.sources.manifest import source_manifest
-from sheetlake.sources.workbooks import decode_sheets, list_sheets, without_failed
+from sheetlake.sources.workbooks import decode_sheets, list_sheets
 
 POS = ["source_no", "member_no", "sheet_no", "row_no"]
 SHEET_KEY = ["table_name", "source_no", "fetch_id", "member_no", "sheet_no"]
@@ -157,8 +157,15 @@ class LoadPlan:
             F.col("error").isNotNull() | F.col("all_sheets")
             | F.array_contains(F.col("sheets"), F.col("sheet_no"))
         ).drop("all_sheets", "sheets")
-        raw = stage(decode_sheets(sheets), f"{self.work_dir}/decoded")
-        return without_failed(raw)
+        return stage(decode_sheets(sheets), f"{self.work_dir}/decoded")
+
+    @cached_property
+    def decoded_rows(self) -> DataFrame:
+        """Decoded grid rows of members that decoded fully."""
+        raw = self.decoded
+        failed = raw.where(F.col("error").isNotNull()).select("fetch_id", "member_no").distinct()
+        rows = raw.where(F.col("error").isNull())
+        return rows.join(small_side(failed), ["fetch_id", "member_no"], "left_anti")
 
     @cached_property
     def listed_sheets(self) -> DataFrame:
@@ -185,90 +192,125 @@ class LoadPlan:
         """Staged and decoded grid rows, each physical row once.
 
         Shuffled by (fetch_id, member_no, sheet_no): the repeat removal and all
-        later per-sheet windows share this one exchange.
+        later per-sheet windows share this one exchange. Repeated staged rows
+        are exact copies, so removing them is a `distinct` over all columns,
+        a hash aggregation with no buffer (dropping duplicates by key would
+        carry the cell arrays in the aggregation buffer and sort instead).
+        """
+        return self.grid_with_repeats.repartition("fetch_id", "member_no", "sheet_no").distinct()
+
+    @cached_property
+    def grid_with_repeats(self) -> DataFrame:
+        """Staged and decoded grid rows, repeated staged rows included (no shuffle).
+
+        Repeats are exact copies, so minima, maxima and distinct counts over
+        this frame equal those over `grid`; aggregates use it to skip the
+        grid's shuffle.
         """
         cols = ["fetch_id", "member_no", "member_name", "sheet_no", "sheet_name", "row_no", "cells"]
-        staged = self.staged_rows.select(*cols)
-        decoded = self.decoded.where(F.col("error").isNull()).select(*cols)
-        both = staged.unionByName(decoded).repartition("fetch_id", "member_no", "sheet_no")
-        return both.dropDuplicates(GRID_KEY)
+        return self.staged_rows.select(*cols).unionByName(self.decoded_rows.select(*cols))
 
     # -- row stages ------------------------------------------------------------
 
-    @cached_property
-    def table_grid(self) -> DataFrame:
-        """select_sheets: each loadable source's rows, all sheets or the selected one."""
-        joined = self.grid.join(self.loadable, "fetch_id")
+    def table_grid_of(self, grid: DataFrame) -> DataFrame:
+        """select_sheets over `grid`: each loadable source's rows, all sheets or the selected one."""
+        joined = grid.join(self.loadable, "fetch_id")
         kept = joined.where(F.col("sheet").isNull() | (F.col("sheet") == F.col("sheet_no")))
         return kept.select(
             "table_name", "source_no", "fetch_id", "member_no", "sheet_no", "row_no", "cells",
             "member_name", "sheet_name", "skip_row", "last_row",
         )
 
-    @cached_property
-    def ranged(self) -> DataFrame:
+    @staticmethod
+    def ranged_of(table_grid: DataFrame) -> DataFrame:
         """row_range: rows from skip_row and, when last_row is set, before it."""
-        return self.table_grid.where(
+        return table_grid.where(
             (F.col("row_no") >= F.col("skip_row"))
             & (F.col("last_row").isNull() | (F.col("row_no") < F.col("last_row")))
         )
 
+    def bound_of(self, ranged: DataFrame) -> DataFrame:
+        """bind_columns: values[i] = cells[i] if present and not null, else ''."""
+        r = ranged.join(self.specs.select("table_name", "width"), "table_name")
+        values = F.transform(
+            F.sequence(F.lit(0), F.col("width") - 1),
+            lambda i: F.coalesce(F.get(F.col("cells"), i), F.lit("")),
+        )
+        values = F.when(F.col("width") > 0, values).otherwise(F.array().cast("array<string>"))
+        return r.select("table_name", "source_no", "fetch_id", "member_no", "sheet_no", "row_no",
+                        values.alias("values"))
+
+    def clean_values(self, bound: DataFrame, mode: str, tokens=None) -> DataFrame:
+        """Null tokens blanked as whole cells ('cell') or removed as substrings ('substring')."""
+        tokens = tokens or self.tokens
+
+        def clean(v):
+            return T.blank_tokens(v, tokens) if mode == "cell" else T.remove_substrings(v, tokens)
+
+        return bound.withColumn("values", F.transform("values", clean))
+
+    @cached_property
+    def table_grid(self) -> DataFrame:
+        """select_sheets over the grid (repeats removed)."""
+        return self.table_grid_of(self.grid)
+
+    @cached_property
+    def ranged(self) -> DataFrame:
+        return self.ranged_of(self.table_grid)
+
     @cached_property
     def stacked(self) -> DataFrame:
         """stack_sources: kept rows numbered 0.. per table in pos order.
 
         ordinal = rows of earlier sheets (a running sum over per-sheet counts)
-        + the row's number within its sheet (a window over one sheet).
+        + the row's number within its sheet (a window over one sheet, which
+        needs no shuffle beyond the grid's). Per-sheet counts are distinct
+        row numbers over the rows with repeats, so they skip the grid
+        shuffle; the offsets (one row per sheet) are broadcast after a size
+        check.
         """
-        r = self.ranged
-        counts = r.groupBy("table_name", "source_no", "member_no", "sheet_no").agg(
-            F.count("*").alias("n")
-        )
+        with_repeats = self.ranged_of(self.table_grid_of(self.grid_with_repeats))
+        counts = with_repeats.groupBy(*SHEET_KEY).agg(F.countDistinct("row_no").alias("n"))
         before = Window.partitionBy("table_name").orderBy("source_no", "member_no", "sheet_no") \
             .rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(
-            "table_name", "source_no", "member_no", "sheet_no",
-            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
-        )
+        offsets = counts.select(*SHEET_KEY, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
         in_sheet = Window.partitionBy(*SHEET_KEY).orderBy("row_no")
-        numbered = r.withColumn("in_sheet", F.row_number().over(in_sheet) - 1)
-        return numbered.join(offsets, ["table_name", "source_no", "member_no", "sheet_no"]).select(
+        numbered = self.ranged.withColumn("in_sheet", F.row_number().over(in_sheet) - 1)
+        return numbered.join(small_side(offsets), SHEET_KEY).select(
             "table_name", (F.col("offset") + F.col("in_sheet")).cast("bigint").alias("ordinal"),
             "source_no", "member_no", "sheet_no", "row_no", "cells",
         )
 
     @cached_property
     def bound(self) -> DataFrame:
-        """bind_columns: values[i] = cells[i] if present and not null, else ''."""
-        r = self.ranged.join(self.specs.select("table_name", "width"), "table_name")
-        values = F.transform(
-            F.sequence(F.lit(0), F.col("width") - 1),
-            lambda i: F.coalesce(F.get(F.col("cells"), i), F.lit("")),
-        )
-        values = F.when(F.col("width") > 0, values).otherwise(F.array().cast("array<string>"))
-        return r.select("table_name", "source_no", "fetch_id", "member_no", "sheet_no", "row_no",
-                        values.alias("values"))
+        return self.bound_of(self.ranged)
 
     def cleaned_with(self, mode: str, tokens=None) -> DataFrame:
         """bind_columns rows with null tokens blanked ('cell') or removed ('substring')."""
-        tokens = tokens or self.tokens
-
-        def clean(v):
-            return T.blank_tokens(v, tokens) if mode == "cell" else T.remove_substrings(v, tokens)
-
-        return self.bound.withColumn("values", F.transform("values", clean))
+        return self.clean_values(self.bound, mode, tokens)
 
     @cached_property
     def cleaned(self) -> DataFrame:
         return self.cleaned_with(self.token_mode)
 
-    def cut_table_scope(self, cleaned: DataFrame) -> DataFrame:
-        """Rows strictly before each table's first row (pos order) with key ''."""
-        keyed = cleaned.join(self.specs.select("table_name", "key_idx"), "table_name")
+    def first_blank(self, mode: str | None = None, tokens=None) -> DataFrame:
+        """table_name, cut: position of each table's first row whose key is ''.
+
+        Computed over the rows with repeats (a minimum ignores copies), so it
+        needs no grid shuffle; the result has one row per table.
+        """
+        mode = mode or self.token_mode
+        rows = self.clean_values(
+            self.bound_of(self.ranged_of(self.table_grid_of(self.grid_with_repeats))), mode, tokens
+        )
+        keyed = rows.join(self.specs.select("table_name", "key_idx"), "table_name")
         blank = keyed.where(F.get(F.col("values"), F.col("key_idx")) == "")
-        cuts = blank.groupBy("table_name").agg(F.min(pos_struct()).alias("cut"))
-        cuts = bounded_broadcast(cuts, self.n_tables)
-        kept = keyed.join(cuts, "table_name", "left").where(
+        return blank.groupBy("table_name").agg(F.min(pos_struct()).alias("cut"))
+
+    def cut_table_scope(self, cleaned: DataFrame, mode: str | None = None, tokens=None) -> DataFrame:
+        """Rows strictly before each table's first row (pos order) with key ''."""
+        cuts = bounded_broadcast(self.first_blank(mode, tokens), self.n_tables)
+        kept = cleaned.join(cuts, "table_name", "left").where(
             F.col("cut").isNull() | (pos_struct() < F.col("cut"))
         )
         return kept.select(*TABLE_ROW)
