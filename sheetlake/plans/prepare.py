@@ -31,7 +31,8 @@ from sheetlake.inputs import Inputs
 from sheetlake.session import BROADCAST_MAX_ROWS, scratch_dir, small_side, stage
 from sheetlake.sources.archives import expand_archives
 from sheetlake.sources.fetches import attachment_names, current_fetches, route_files
-from sheetlake.sources.manifest import source_manifest
+from sheetlake.sources.listing import discover_links, resolve_urls
+from sheetlake.sources.manifest import listed_sources, source_manifest
 from sheetlake.sources.workbooks import decode_sheets, list_sheets
 
 POS = ["source_no", "member_no", "sheet_no", "row_no"]
@@ -81,10 +82,17 @@ class LoadPlan:
         )
         return bounded_broadcast(s, self.n_tables)
 
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """Links found on listing pages, resolved to URLs (written once: parsing HTML)."""
+        i = self.inputs
+        return stage(resolve_urls(i.specs, discover_links(i.specs, i.pages)), f"{self.work_dir}/links")
+
     @cached_property
     def manifest(self) -> DataFrame:
-        """source_manifest (read once, into `source_files`)."""
-        return source_manifest(self.inputs.specs, self.inputs.pages)
+        """source_manifest over the staged links."""
+        i = self.inputs
+        return source_manifest(i.specs, i.pages, listed_sources(i.specs, i.pages, self.resolved))
 
     @cached_property
     def source_files(self) -> DataFrame:
@@ -274,6 +282,7 @@ class LoadPlan:
         before = Window.partitionBy("table_name").orderBy("source_no", "member_no", "sheet_no") \
             .rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.select(*SHEET_KEY, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+        offsets = stage(offsets, f"{self.work_dir}/sheet_offsets")
         in_sheet = Window.partitionBy(*SHEET_KEY).orderBy("row_no")
         numbered = self.ranged.withColumn("in_sheet", F.row_number().over(in_sheet) - 1)
         return numbered.join(small_side(offsets), SHEET_KEY).select(

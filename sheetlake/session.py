@@ -49,15 +49,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
 
 
+_size_checks: list[tuple[DataFrame, int, bool]] = []
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast `df` only after checking that it has at most `max_rows` rows.
 
     Beyond the bound the frame is returned as is, so the planner falls back to
     a shuffled join (with AQE's skew handling) instead of shipping an
-    unbounded side to every executor.
+    unbounded side to every executor. The check is a `limit(max_rows + 1)`
+    count; its answer is remembered for plans with the same semantics, so a
+    side used by several joins is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    for seen, bound, small in _size_checks:
+        if bound == max_rows and seen.sparkSession is df.sparkSession and seen.sameSemantics(df):
+            return F.broadcast(df) if small else df
+    small = df.limit(max_rows + 1).count() <= max_rows
+    _size_checks.append((df, max_rows, small))
+    del _size_checks[:-64]
+    return F.broadcast(df) if small else df
 
 
 def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

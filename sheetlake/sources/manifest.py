@@ -29,14 +29,16 @@ def _options_at(i) -> list:
     ]
 
 
-def listed_sources(specs: DataFrame, pages: DataFrame) -> DataFrame:
+def listed_sources(specs: DataFrame, pages: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Resolved links of listing-driven specs numbered 0.. per table.
 
     Numbering runs over pages in url order, then links in link order. It adds
     each page's link offset (a running sum over per-page counts, which are
-    few) to link_no, so no window spans all links of a table.
+    few) to link_no, so no window spans all links of a table. `resolved`
+    (the output of `resolve_urls`) may be passed in when it is staged.
     """
-    resolved = resolve_urls(specs, discover_links(specs, pages))
+    if resolved is None:
+        resolved = resolve_urls(specs, discover_links(specs, pages))
     counts = resolved.groupBy("table_name", "page_url").agg(F.count("*").alias("n"))
     w = Window.partitionBy("table_name").orderBy("page_url").rowsBetween(
         Window.unboundedPreceding, -1
@@ -50,13 +52,14 @@ def listed_sources(specs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def source_manifest(specs: DataFrame, pages: DataFrame) -> DataFrame:
+def source_manifest(specs: DataFrame, pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """One row per table and source with the options at its list position.
 
     Columns: table_name, source_no, url, sheet, skip_row, last_row, error.
     error is 'missing_option' when an option list has no entry for the source
     (options are then null) and 'no_sources' for a spec with neither urls nor
-    links (one row, all else null).
+    links (one row, all else null). `links` (the output of `listed_sources`)
+    may be passed in when it is staged.
     """
     plain = specs.where(F.col("href_pattern").isNull())
     listed_specs = specs.where(F.col("href_pattern").isNotNull())
@@ -66,7 +69,7 @@ def source_manifest(specs: DataFrame, pages: DataFrame) -> DataFrame:
         "table_name", F.col("i").cast("int").alias("source_no"), "url", *_options_at(F.col("i"))
     )
     options = small_side(listed_specs.select("table_name", *_options_at(0)))
-    links = listed_sources(specs, pages)
+    links = listed_sources(specs, pages) if links is None else links
     from_links = links.join(options, "table_name").select(*MANIFEST_COLUMNS)
     sourced = from_urls.select("table_name").unionByName(from_links.select("table_name")).distinct()
     empty = specs.select("table_name").join(sourced, "table_name", "left_anti").select(
@@ -78,7 +81,7 @@ def source_manifest(specs: DataFrame, pages: DataFrame) -> DataFrame:
     return from_urls.select(*MANIFEST_COLUMNS).unionByName(from_links).unionByName(empty)
 
 
-def regenerate_specs(specs: DataFrame, pages: DataFrame) -> DataFrame:
+def regenerate_specs(specs: DataFrame, pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Specs with listing-driven sources filled in from the latest listing pages.
 
     Columns: table_name, urls, sheet, skip_row, last_row. A listing-driven spec
@@ -89,7 +92,7 @@ def regenerate_specs(specs: DataFrame, pages: DataFrame) -> DataFrame:
         "table_name", "urls", "sheet", "skip_row", "last_row"
     )
     listed_specs = specs.where(F.col("href_pattern").isNotNull())
-    links = listed_sources(specs, pages)
+    links = listed_sources(specs, pages) if links is None else links
     gathered = links.groupBy("table_name").agg(
         F.sort_array(F.collect_list(F.struct("source_no", "url"))).alias("links")
     )
