@@ -13,6 +13,7 @@ per declared table); all row work stays in Spark jobs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -60,28 +61,28 @@ def staged_prepared(plan: LoadPlan, rows: DataFrame | None = None) -> DataFrame:
 
 
 def load_tables(plan: LoadPlan, targets, mode: str = "refresh", allow_empty: bool = False,
-                prepared: DataFrame | None = None) -> LoadResult:
+                prepared: DataFrame | None = None, parallel: int = 8) -> LoadResult:
     """Load every declared table into `targets` (mode 'refresh' or 'append').
 
     Refresh truncates and refills a table; an empty prepared table is refused
     unless `allow_empty`. Append adds rows and checks the change in stored
     count against the prepared count. A failed table's target is untouched.
+    Tables are independent, so up to `parallel` of them are written at once
+    (each write is its own Spark job over its table's staged partition).
     """
     staged = staged_prepared(plan, prepared)
     counts = {r.table_name: r["count"] for r in staged.groupBy("table_name").count().collect()}
     status = {r.table_name: r for r in plan.table_status.collect()}
     structures = _structures(plan)
-    outcomes = []
-    for table in sorted(structures):
+
+    def one(table: str) -> TableOutcome:
         st = status.get(table)
         before = targets.count(table)
         if st is not None and st.failed:
-            outcomes.append(TableOutcome(table, None, before, before, False, "failed"))
-            continue
+            return TableOutcome(table, None, before, before, False, "failed")
         n = counts.get(table, 0)
         if n == 0 and mode == "refresh" and not allow_empty:
-            outcomes.append(TableOutcome(table, 0, before, before, False, "refused_empty"))
-            continue
+            return TableOutcome(table, 0, before, before, False, "refused_empty")
         rows = to_stored(staged.where(F.col("table_name") == table), structures[table])
         if mode == "refresh":
             targets.refresh(rows, table)
@@ -89,8 +90,10 @@ def load_tables(plan: LoadPlan, targets, mode: str = "refresh", allow_empty: boo
             targets.append(rows, table)
         after = targets.count(table)
         change = after - (before if mode == "append" else 0)
-        outcomes.append(TableOutcome(table, n, before, after, True,
-                                     "success" if change == n else "mismatch"))
+        return TableOutcome(table, n, before, after, True, "success" if change == n else "mismatch")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        outcomes = list(pool.map(one, sorted(structures)))
     spark = plan.spark
     reconcile = spark.createDataFrame(
         [(o.table_name, o.prepared, o.stored, o.status) for o in outcomes],
