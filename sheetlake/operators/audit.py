@@ -10,6 +10,42 @@ from sheetlake.session import small_side
 
 DEFAULT_LEVELS = ("ERROR", "WARNING")
 
+# Reference SQL (DuckDB, tables as views) for `severity_counts` with the default levels.
+SEVERITY_COUNTS_SQL = """
+SELECT run_id, level, count(DISTINCT event_id) AS events
+FROM run_log
+WHERE level IN ('ERROR', 'WARNING')
+GROUP BY run_id, level
+"""
+
+# Reference SQL (DuckDB, tables as views) for `run_summary`.
+RUN_SUMMARY_SQL = """
+WITH once AS (
+  SELECT event_id, any_value(run_id) AS run_id, any_value(logged_at) AS logged_at,
+         any_value(level) AS level
+  FROM run_log GROUP BY event_id
+), agg AS (
+  SELECT run_id, min(logged_at) AS started_at, max(logged_at) AS ended_at,
+         count(*) FILTER (WHERE level = 'ERROR') AS error_count,
+         count(*) FILTER (WHERE level = 'WARNING') AS warning_count,
+         arg_min(event_id, (logged_at, event_id)) FILTER (WHERE level = 'ERROR') AS e_id,
+         min(logged_at) FILTER (WHERE level = 'ERROR') AS e_at,
+         arg_min(event_id, (logged_at, event_id)) FILTER (WHERE level = 'WARNING') AS w_id,
+         min(logged_at) FILTER (WHERE level = 'WARNING') AS w_at
+  FROM once GROUP BY run_id
+)
+SELECT run_id, started_at, ended_at, error_count, warning_count,
+  CASE
+    WHEN error_count > 0 AND warning_count > 0 AND (e_at < w_at OR (e_at = w_at AND e_id < w_id))
+      THEN 'ERROR: ' || error_count || chr(10) || 'WARNING: ' || warning_count
+    WHEN error_count > 0 AND warning_count > 0
+      THEN 'WARNING: ' || warning_count || chr(10) || 'ERROR: ' || error_count
+    WHEN error_count > 0 THEN 'ERROR: ' || error_count
+    WHEN warning_count > 0 THEN 'WARNING: ' || warning_count
+    ELSE '' END AS message
+FROM agg
+"""
+
 
 def severity_counts(run_log: DataFrame, levels=DEFAULT_LEVELS) -> DataFrame:
     """Per run and level in `levels`: distinct event ids (repeated records count once)."""

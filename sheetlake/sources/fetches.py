@@ -23,6 +23,16 @@ from sheetlake.functions.names import extension, file_class, strict_attachment_n
 # Seconds a download may take before it is abandoned.
 DEFAULT_TIMEOUT = 60.0
 
+# Reference SQL (DuckDB, tables as views) for `failed_fetches`.
+FAILED_FETCHES_SQL = """
+SELECT f.fetch_id, f.url, f.status, f.fetched_at,
+       coalesce(ok.last_ok > f.fetched_at, false) AS recovered
+FROM fetched_files f
+LEFT JOIN (SELECT url, max(fetched_at) AS last_ok FROM fetched_files WHERE status = 200 GROUP BY url) ok
+  ON ok.url = f.url
+WHERE f.status NOT BETWEEN 200 AND 299
+"""
+
 
 def current_fetches(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
     """For each manifest source with a url, the latest successful fetch of that url.

@@ -17,6 +17,23 @@ from sheetlake.sources.listing import discover_links, resolve_urls
 
 MANIFEST_COLUMNS = ["table_name", "source_no", "url", "sheet", "skip_row", "last_row", "error"]
 
+# Reference SQL (DuckDB, tables as views) for `national_text_columns`.
+NATIONAL_TEXT_COLUMNS_SQL = """
+WITH s AS (
+  SELECT table_name, structure,
+         CASE WHEN nvar_cols IS NOT NULL AND len(nvar_cols) > 0 THEN nvar_cols
+              ELSE ['kaz', 'kz', 'name', 'address', 'activity', 'fio'] END AS keywords
+  FROM load_specs
+), cols AS (
+  SELECT table_name, keywords, unnest(structure) AS column_name,
+         unnest(range(len(structure))) AS col_no
+  FROM s
+)
+SELECT table_name, col_no::INTEGER AS col_no, column_name,
+       list_bool_or(list_transform(keywords, lambda k: contains(lower(column_name), k))) AS national
+FROM cols
+"""
+
 
 def _options_at(i) -> list:
     """sheet, skip_row, last_row at position `i`, all null with an error if any is missing."""
