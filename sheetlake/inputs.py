@@ -48,3 +48,43 @@ class Inputs:
     @cached_property
     def run_log(self) -> DataFrame:
         return read_table(self.spark, self.folder, "run_log")
+
+
+class AsOfRun(Inputs):
+    """The inputs as they stood after weekly run `run_id` finished.
+
+    Fetches of later runs and listing snapshots taken after `cutoff` (the
+    run's last fetch) are left out; specs and staged rows are shared.
+    """
+
+    def __init__(self, inputs: Inputs, run_id: int, cutoff):
+        super().__init__(inputs.spark, inputs.folder)
+        self.base = inputs
+        self.run_id = run_id
+        self.cutoff = cutoff
+
+    @cached_property
+    def specs(self) -> DataFrame:
+        return self.base.specs
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        return self.base.pages.where(F.col("fetched_at") <= F.lit(self.cutoff))
+
+    @cached_property
+    def fetches(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        return self.base.fetches.where(F.col("run_id") <= self.run_id)
+
+    @cached_property
+    def sheet_rows(self) -> DataFrame:
+        return self.base.sheet_rows
+
+    @cached_property
+    def run_log(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        return self.base.run_log.where(F.col("run_id") <= self.run_id)

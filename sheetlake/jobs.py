@@ -459,3 +459,44 @@ def stream_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "stream-rows")
     return staged_rows.staged_rows(spark, Inputs(spark, folder), exact_file_glob(folder, "sheet_rows"),
                                    f"{work}/out", f"{work}/checkpoint")
+
+
+# -- week over week ------------------------------------------------------------------
+
+def comparable_tables(plan: LoadPlan) -> DataFrame:
+    """Tables whose every loaded source still has content (a kept body or staged rows)."""
+    staged = plan.staged_ids.withColumn("staged", F.lit(True))
+    sources = plan.loadable.join(staged, "fetch_id", "left").select(
+        "table_name", (F.coalesce("has_body", F.lit(False)) | F.coalesce("staged", F.lit(False))).alias("ok")
+    )
+    ok = sources.groupBy("table_name").agg(F.min(F.col("ok").cast("int")).alias("ok"))
+    failed = plan.table_status.where(F.col("failed")).select("table_name")
+    return ok.where(F.col("ok") == 1).select("table_name").join(failed, "table_name", "left_anti")
+
+
+def weekly_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys added, removed or changed per table between the previous and the latest weekly run.
+
+    Each run's load is rebuilt from the inputs as they stood after that run
+    (its fetches, its listing snapshots). Only tables whose files of both runs
+    still have content, and that fail in neither run, are compared; a table
+    left empty by the latest run keeps its target, so it shows no change.
+    """
+    from sheetlake.inputs import AsOfRun
+    from sheetlake.operators.changes import CHANGE_COLUMNS, row_changes
+
+    base = Inputs(spark, folder)
+    runs = base.fetches.groupBy("run_id").agg(F.max("fetched_at").alias("cutoff")) \
+        .orderBy(F.col("run_id").desc()).limit(2).collect()
+    if len(runs) < 2:
+        return spark.createDataFrame([], "table_name string, key_value string, change string, "
+                                         "rows_before bigint, rows_after bigint")
+    latest, previous = runs
+    now = LoadPlan(spark, AsOfRun(base, latest.run_id, latest.cutoff))
+    before = LoadPlan(spark, AsOfRun(base, previous.run_id, previous.cutoff))
+    both = comparable_tables(now).join(comparable_tables(before), "table_name")
+    written = now.prepared.select("table_name").distinct()
+    tables = F.broadcast(both.join(written, "table_name"))
+    changes = row_changes(before.prepared.join(tables, "table_name"), now.prepared.join(tables, "table_name"),
+                          base.specs, now.n_tables)
+    return changes.select(*CHANGE_COLUMNS)
