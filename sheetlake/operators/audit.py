@@ -59,7 +59,7 @@ def run_summary(run_log: DataFrame) -> DataFrame:
     message lists 'LEVEL: n' for ERROR and WARNING when n > 0, in the order
     each level first appears by (logged_at, event_id), joined by newlines.
     """
-    once = run_log.dropDuplicates(["event_id"])
+    once = run_log.distinct()  # records sharing an event_id are exact copies
 
     def first(level):
         return F.min(F.when(F.col("level") == level, F.struct("logged_at", "event_id")))
