@@ -19,8 +19,11 @@ def _event(df: DataFrame, stage: str, level: str, message) -> DataFrame:
     )
 
 
-def plan_events(plan) -> DataFrame:
-    """Source-level failures, skipped sources, failed tables and prepared counts."""
+def plan_events(plan, prepared: DataFrame | None = None) -> DataFrame:
+    """Source-level failures, skipped sources, failed tables and prepared counts.
+
+    `prepared` (the staged prepared rows of a load) saves recomputing them.
+    """
     sf = plan.source_files
     src = F.concat(F.lit("source "), F.coalesce(F.col("source_no").cast("string"), F.lit("-")))
     manifest = _event(
@@ -43,7 +46,7 @@ def plan_events(plan) -> DataFrame:
         plan.table_status.where(F.col("failed")), "prepare", "ERROR",
         F.concat(F.lit("table failed: "), F.col("reason")),
     )
-    counts = plan.prepared.groupBy("table_name").count()
+    counts = (plan.prepared if prepared is None else prepared).groupBy("table_name").count()
     prepared = _event(
         plan.table_status.where(~F.col("failed")).join(counts, "table_name", "left"), "prepare", "INFO",
         F.concat(F.lit("prepared "), F.coalesce(F.col("count"), F.lit(0)).cast("string"), F.lit(" rows")),

@@ -99,7 +99,7 @@ def load_tables(plan: LoadPlan, targets, mode: str = "refresh", allow_empty: boo
         [(o.table_name, o.prepared, o.stored, o.status) for o in outcomes],
         "table_name string, prepared bigint, stored bigint, status string",
     )
-    events = plan_events(plan).unionByName(_load_events(spark, outcomes, mode))
+    events = plan_events(plan, staged).unionByName(_load_events(spark, outcomes, mode))
     return LoadResult(outcomes, events, reconcile)
 
 
