@@ -145,10 +145,10 @@ def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str, fmt: str | None) -> DataFrame:
-    sheets = _all_sheets(spark, folder)
+    units = workbooks.plan_units(_all_members(spark, folder).where(F.col("error").isNull()))
     if fmt is not None:
-        sheets = sheets.where(F.col("format") == fmt)
-    raw = stage(workbooks.decode_sheets(sheets), scratch_dir(spark, "grid"))
+        units = units.where(F.col("format") == fmt)
+    raw = stage(workbooks.decode_units(units), scratch_dir(spark, "grid"))
     return workbooks.without_failed(raw)
 
 
@@ -165,8 +165,8 @@ def read_xls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cells_to_text(spark: SparkSession, folder: str) -> DataFrame:
-    sheets = _all_sheets(spark, folder).where((F.col("format") == "xlsx") & F.col("error").isNull())
-    return workbooks.typed_cells(sheets)
+    units = workbooks.plan_units(_all_members(spark, folder).where(F.col("error").isNull()))
+    return workbooks.typed_cells_of_units(units.where(F.col("format") == "xlsx"))
 
 
 def resume_staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ from sheetlake.sources.archives import expand_archives
 from sheetlake.sources.fetches import attachment_names, current_fetches, route_files
 from sheetlake.sources.listing import discover_links, resolve_urls
 from sheetlake.sources.manifest import listed_sources, source_manifest
-from sheetlake.sources.workbooks import decode_sheets, list_sheets
+from sheetlake.sources.workbooks import decode_units, list_sheets, plan_units
 
 POS = ["source_no", "member_no", "sheet_no", "row_no"]
 SHEET_KEY = ["table_name", "source_no", "fetch_id", "member_no", "sheet_no"]
@@ -159,13 +159,9 @@ class LoadPlan:
         -> rows, one linear chain; each distinct sheet is decoded once even
         when several tables read it.
         """
-        sheets = list_sheets(expand_archives(self.files_to_decode))
         need = bounded_broadcast(self.needed_sheets, self.n_sources)
-        sheets = sheets.join(need, "fetch_id").where(
-            F.col("error").isNotNull() | F.col("all_sheets")
-            | F.array_contains(F.col("sheets"), F.col("sheet_no"))
-        ).drop("all_sheets", "sheets")
-        return stage(decode_sheets(sheets), f"{self.work_dir}/decoded")
+        units = plan_units(expand_archives(self.files_to_decode), need)
+        return stage(decode_units(units), f"{self.work_dir}/decoded")
 
     @cached_property
     def decoded_rows(self) -> DataFrame:
@@ -178,7 +174,7 @@ class LoadPlan:
     @cached_property
     def listed_sheets(self) -> DataFrame:
         """Every sheet of the files to decode, without bytes (for checks and listings)."""
-        return list_sheets(expand_archives(self.files_to_decode)).drop("content")
+        return list_sheets(expand_archives(self.files_to_decode))
 
     @cached_property
     def members(self) -> DataFrame:

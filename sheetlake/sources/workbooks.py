@@ -1,9 +1,9 @@
 """Workbook decoding jobs: list sheets, decode sheets to grid rows, typed cells.
 
-The unit of decoding is one sheet, not one file: `list_sheets` opens each
-member once to list its sheets, and `decode_sheets` spreads (member, sheet)
-pairs over tasks, so a workbook with one sheet per region is decoded by many
-tasks at once. The format comes from the bytes (a zip holding the workbook
+`list_sheets` opens each member once to list its sheets. Decoding works on
+units (`plan_units`): a small member's wanted sheets are decoded together in
+one task, while a large member's sheets are fanned out to separate tasks, so
+a workbook with one sheet per region is decoded by many tasks at once. The format comes from the bytes (a zip holding the workbook
 part is .xlsx, the compound-file signature is .xls), never from the name.
 """
 
@@ -78,7 +78,7 @@ class _Batches:
 _SHEET_ARROW = pa.schema([
     ("fetch_id", pa.int64()), ("member_no", pa.int32()), ("member_name", pa.string()),
     ("sheet_no", pa.int32()), ("sheet_name", pa.string()), ("format", pa.string()),
-    ("error", pa.string()), ("content", pa.binary()),
+    ("error", pa.string()),
 ])
 _GRID_ARROW = pa.schema([
     ("fetch_id", pa.int64()), ("member_no", pa.int32()), ("member_name", pa.string()),
@@ -99,17 +99,17 @@ def _list_batches(batches):
             d["fetch_id"], d["member_no"], d["member_name"], d["error"], d["content"]
         ):
             if error is not None or content is None:
-                rows = [(fid, mno, mname, None, None, None, error or "unreadable_workbook", None)]
+                rows = [(fid, mno, mname, None, None, None, error or "unreadable_workbook")]
             else:
                 fmt = detect_format(content)
                 try:
                     if fmt is None:
                         raise xlsx.NotAWorkbook("neither format")
                     wb = open_workbook(content, fmt)
-                    rows = [(fid, mno, mname, i, name, fmt, None, content)
+                    rows = [(fid, mno, mname, i, name, fmt, None)
                             for i, (name, _) in enumerate(wb.sheets)]
                 except Exception:
-                    rows = [(fid, mno, mname, None, None, fmt, "unreadable_workbook", None)]
+                    rows = [(fid, mno, mname, None, None, fmt, "unreadable_workbook")]
             for row in rows:
                 ready = out.add(row)
                 if ready is not None:
@@ -120,39 +120,128 @@ def _list_batches(batches):
 
 
 def list_sheets(members: DataFrame) -> DataFrame:
-    """Sheets of each member in workbook order, with the member's bytes.
+    """Sheets of each member in workbook order (SHEET_SCHEMA).
 
     `members` needs fetch_id, member_no, member_name, error and content. A
     member that is neither format or cannot be opened gives one row with
     error 'unreadable_workbook'; a member that already carries an error (an
-    unreadable archive) passes through with it. The `content` column is kept
-    for `decode_sheets`.
+    unreadable archive) passes through with it.
     """
     inputs = members.select("fetch_id", "member_no", "member_name", "error", "content")
-    return inputs.mapInArrow(_list_batches, SHEET_SCHEMA + ", content binary")
+    return inputs.mapInArrow(_list_batches, SHEET_SCHEMA)
 
 
-def _decode_batches(batches):
+def without_failed(decoded: DataFrame) -> DataFrame:
+    """Keep rows of members that decoded fully; failed members keep one error row."""
+    failed = decoded.where(F.col("error").isNotNull()).select("fetch_id", "member_no").distinct()
+    rows = decoded.where(F.col("error").isNull()).join(failed, ["fetch_id", "member_no"], "left_anti")
+    errors = decoded.where(F.col("error").isNotNull()).dropDuplicates(["fetch_id", "member_no"])
+    return rows.unionByName(errors)
+
+
+def read_workbooks(members: DataFrame) -> DataFrame:
+    """Every member's grid rows, or one error row per unreadable member.
+
+    `without_failed` reads its input twice, so callers that run this on many
+    files should stage `decode_units(plan_units(members))` first.
+    """
+    return without_failed(decode_units(plan_units(members)))
+
+
+# -- decode units: sheets of one member decoded together, or fanned out ------------
+
+# Members at least this large have their sheets decoded by separate tasks (their
+# bytes then travel once per sheet); smaller members travel once, in one task.
+FANOUT_BYTES = 32 * 2**20
+
+UNIT_SCHEMA = (
+    "fetch_id bigint, member_no int, member_name string, sheet_nos array<int>, "
+    "sheet_names array<string>, format string, error string, content binary"
+)
+_UNIT_ARROW = pa.schema([
+    ("fetch_id", pa.int64()), ("member_no", pa.int32()), ("member_name", pa.string()),
+    ("sheet_nos", pa.list_(pa.int32())), ("sheet_names", pa.list_(pa.string())),
+    ("format", pa.string()), ("error", pa.string()), ("content", pa.binary()),
+])
+
+
+def _units_with(fanout_bytes: int):
+    def run(batches):
+        out = _Batches(_UNIT_ARROW, flush_rows=16)
+        for batch in batches:
+            d = batch.to_pydict()
+            for fid, mno, mname, error, content, every, chosen in zip(
+                d["fetch_id"], d["member_no"], d["member_name"], d["error"], d["content"],
+                d["all_sheets"], d["sheets"],
+            ):
+                units = []
+                if error is not None or content is None:
+                    units = [(None, None, None, error or "unreadable_workbook", None)]
+                else:
+                    fmt = detect_format(content)
+                    try:
+                        if fmt is None:
+                            raise xlsx.NotAWorkbook("neither format")
+                        names = [name for name, _ in open_workbook(content, fmt).sheets]
+                        wanted = set(chosen or [])
+                        picked = [i for i in range(len(names)) if every or i in wanted]
+                        if len(content) >= fanout_bytes and len(picked) > 1:
+                            units = [([i], [names[i]], fmt, None, content) for i in picked]
+                        elif picked:
+                            units = [(picked, [names[i] for i in picked], fmt, None, content)]
+                    except Exception:
+                        units = [(None, None, fmt, "unreadable_workbook", None)]
+                for unit in units:
+                    ready = out.add((fid, mno, mname) + unit)
+                    if ready is not None:
+                        yield ready
+        last = out.flush()
+        if last is not None:
+            yield last
+    return run
+
+
+def plan_units(members: DataFrame, wanted: DataFrame | None = None,
+               fanout_bytes: int = FANOUT_BYTES) -> DataFrame:
+    """Decode units (UNIT_SCHEMA) of each member: which of its sheets to decode, and how.
+
+    `wanted` (fetch_id, all_sheets, sheets) limits a file to the sheets its
+    sources select; without it every sheet is decoded. A member smaller than
+    `fanout_bytes` is one unit holding all its wanted sheets; a larger one
+    gives one unit per sheet, so its sheets are decoded by parallel tasks.
+    Members carrying an error, or that cannot be opened, give an error unit.
+    """
+    m = members.select("fetch_id", "member_no", "member_name", "error", "content")
+    if wanted is None:
+        m = m.withColumn("all_sheets", F.lit(True)).withColumn("sheets", F.lit(None).cast("array<int>"))
+    else:
+        m = m.join(wanted.select("fetch_id", "all_sheets", "sheets"), "fetch_id")
+    return m.mapInArrow(_units_with(fanout_bytes), UNIT_SCHEMA)
+
+
+def _decode_unit_batches(batches):
     out = _Batches(_GRID_ARROW)
     for batch in batches:
         d = batch.to_pydict()
-        for fid, mno, mname, sno, sname, fmt, error, content in zip(
-            d["fetch_id"], d["member_no"], d["member_name"], d["sheet_no"], d["sheet_name"],
+        for fid, mno, mname, snos, snames, fmt, error, content in zip(
+            d["fetch_id"], d["member_no"], d["member_name"], d["sheet_nos"], d["sheet_names"],
             d["format"], d["error"], d["content"],
         ):
+            rows = []
             if error is not None:
-                ready = out.add((fid, mno, mname, None, None, None, None, error))
-                if ready is not None:
-                    yield ready
-                continue
-            try:
-                wb = open_workbook(content, fmt)
-                for row_no, cells in wb.rows(sno):
-                    ready = out.add((fid, mno, mname, sno, sname, row_no, cells, None))
-                    if ready is not None:
-                        yield ready
-            except Exception:
-                ready = out.add((fid, mno, mname, None, None, None, None, "unreadable_workbook"))
+                rows = [(fid, mno, mname, None, None, None, None, error)]
+            else:
+                try:
+                    wb = open_workbook(content, fmt)
+                    for sno, sname in zip(snos, snames):
+                        for row_no, cells in wb.rows(sno):
+                            ready = out.add((fid, mno, mname, sno, sname, row_no, cells, None))
+                            if ready is not None:
+                                yield ready
+                except Exception:
+                    rows = [(fid, mno, mname, None, None, None, None, "unreadable_workbook")]
+            for row in rows:
+                ready = out.add(row)
                 if ready is not None:
                     yield ready
     last = out.flush()
@@ -160,51 +249,30 @@ def _decode_batches(batches):
         yield last
 
 
-def decode_sheets(sheets: DataFrame) -> DataFrame:
-    """Grid rows (GRID_SCHEMA) of the listed sheets, spread over tasks by sheet.
+def decode_units(units: DataFrame) -> DataFrame:
+    """Grid rows and error rows (GRID_SCHEMA) of decode units, spread over tasks.
 
-    Error rows of the listing pass through, so the chain from files to rows
-    is linear and every step runs once. A sheet that fails midway also
-    yields an error row; `without_failed` then removes every row of such a
-    member, so a member is all rows or one error.
-    """
-    n = max(sheets.sparkSession.sparkContext.defaultParallelism, 1)
-    spread = sheets.repartition(n, "fetch_id", "member_no", "sheet_no")
-    return spread.select(
-        "fetch_id", "member_no", "member_name", "sheet_no", "sheet_name", "format", "error", "content"
-    ).mapInArrow(_decode_batches, GRID_SCHEMA)
-
-
-def without_failed(decoded: DataFrame) -> DataFrame:
-    """Keep rows of members that decoded fully; failed members keep one error row."""
-    failed = decoded.where(F.col("error").isNotNull()).select("fetch_id", "member_no").distinct()
-    rows = decoded.where(F.col("error").isNull()).join(failed, ["fetch_id", "member_no"], "left_anti")
-    errors = decoded.where(F.col("error").isNotNull()).dropDuplicates(["fetch_id", "member_no"])
-    return rows.unionByName(errors)
-
-
-def read_workbooks(members: DataFrame) -> DataFrame:
-    """Every member's grid rows, or one error row per unreadable member.
-
-    `without_failed` reads its input twice, so callers that run this on many
-    files should stage `decode_sheets(list_sheets(members))` first.
+    A member failing midway also yields an error row; `without_failed` then
+    removes every row of that member.
     """
-    return without_failed(decode_sheets(list_sheets(members)))
+    n = max(units.sparkSession.sparkContext.defaultParallelism, 1)
+    spread = units.repartition(n, "fetch_id", "member_no", F.get("sheet_nos", 0))
+    return spread.mapInArrow(_decode_unit_batches, GRID_SCHEMA)
 
 
-def _cell_batches(batches):
+def _cell_unit_batches(batches):
     out = _Batches(_CELL_ARROW)
     for batch in batches:
         d = batch.to_pydict()
-        for fid, mno, sno, fmt, content in zip(
-            d["fetch_id"], d["member_no"], d["sheet_no"], d["format"], d["content"]
+        for fid, mno, snos, fmt, content in zip(
+            d["fetch_id"], d["member_no"], d["sheet_nos"], d["format"], d["content"]
         ):
             try:
                 wb = open_workbook(content, fmt)
-                rows = list(wb.typed_cells(sno))
+                rows = [(sno, row) for sno in snos for row in wb.typed_cells(sno)]
             except Exception:
                 continue
-            for row_no, cells in rows:
+            for sno, (row_no, cells) in rows:
                 for col, kind, text in cells:
                     ready = out.add((fid, mno, sno, row_no, col, kind, text))
                     if ready is not None:
@@ -214,10 +282,10 @@ def _cell_batches(batches):
         yield last
 
 
-def typed_cells(sheets: DataFrame) -> DataFrame:
-    """One row per cell with a value (CELL_SCHEMA) of the listed sheets."""
-    good = sheets.where(F.col("error").isNull() & F.col("content").isNotNull())
-    n = max(sheets.sparkSession.sparkContext.defaultParallelism, 1)
-    return good.repartition(n, "fetch_id", "member_no", "sheet_no").select(
-        "fetch_id", "member_no", "sheet_no", "format", "content"
-    ).mapInArrow(_cell_batches, CELL_SCHEMA)
+def typed_cells_of_units(units: DataFrame) -> DataFrame:
+    """One row per cell with a value (CELL_SCHEMA) of the decode units without error."""
+    good = units.where(F.col("error").isNull())
+    n = max(units.sparkSession.sparkContext.defaultParallelism, 1)
+    return good.repartition(n, "fetch_id", "member_no", F.get("sheet_nos", 0)).select(
+        "fetch_id", "member_no", "sheet_nos", "format", "content"
+    ).mapInArrow(_cell_unit_batches, CELL_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetlake.sources.archives import expand_archives
 from sheetlake.sources.fetches import attachment_names, route_files
-from sheetlake.sources.workbooks import decode_sheets, list_sheets, without_failed
+from sheetlake.sources.workbooks import decode_units, plan_units, without_failed
 
 FETCH_SCHEMA = (
     "fetch_id bigint, run_id bigint, url string, fetched_at timestamp, status int, "
@@ -28,7 +28,7 @@ def decode_batch(fetches: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("row_no"), F.lit(None).cast("array<string>").alias("cells"),
         "error",
     )
-    decoded = decode_sheets(list_sheets(members.where(F.col("error").isNull())))
+    decoded = decode_units(plan_units(members.where(F.col("error").isNull())))
     return decoded.unionByName(archive_errors)
 
 

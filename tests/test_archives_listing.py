@@ -94,3 +94,22 @@ def test_no_container_and_new_links(spark):
     only_broken = _pages(spark, [(200, "<p>no links</p>")])
     (row,) = listing.discover_links(specs, only_broken).collect()
     assert row.error == "no_container" and row.href is None
+
+
+def test_fanned_out_decoding_matches_grouped(spark):
+    from sheetlake.sources.workbooks import decode_units, plan_units
+
+    book = xlsx_bytes([("A", {0: {0: "a0"}, 2: {1: "a2"}}), ("B", {1: {0: "b1"}}), ("C", {0: {0: "c0"}})])
+    members = spark.createDataFrame([(7, 0, None, None, book)],
+                                    "fetch_id bigint, member_no int, member_name string, error string, content binary")
+    wanted = spark.createDataFrame([(7, False, [0, 2])], "fetch_id bigint, all_sheets boolean, sheets array<int>")
+    grouped = plan_units(members, wanted)
+    fanned = plan_units(members, wanted, fanout_bytes=0)
+    assert [r.sheet_nos for r in grouped.collect()] == [[0, 2]]
+    assert sorted(r.sheet_nos[0] for r in fanned.collect()) == [0, 2]
+
+    def rows(units):
+        return sorted((r.sheet_no, r.sheet_name, r.row_no, tuple(r.cells)) for r in decode_units(units).collect())
+
+    assert rows(grouped) == rows(fanned) == [
+        (0, "A", 0, ("a0",)), (0, "A", 1, ()), (0, "A", 2, (None, "a2")), (2, "C", 0, ("c0",))]
