@@ -33,6 +33,70 @@ LEFT JOIN (SELECT url, max(fetched_at) AS last_ok FROM fetched_files WHERE statu
 WHERE f.status NOT BETWEEN 200 AND 299
 """
 
+# Reference SQL (DuckDB) for `attachment_names`: header parameters split at ';'
+# outside quotes, the first filename* (else filename) wins, else the URL.
+ATTACHMENT_NAMES_SQL = r"""
+WITH ok AS (
+  SELECT fetch_id, url, content_disposition FROM fetched_files WHERE status = 200
+), parts AS (
+  SELECT fetch_id,
+         regexp_extract_all(coalesce(content_disposition, ''),
+                            '((?:[^;"]|"(?:[^"\\]|\\.)*"?)+)', 1) AS parts
+  FROM ok
+), segments AS (
+  SELECT fetch_id, generate_subscripts(parts, 1) AS pos, unnest(parts) AS part FROM parts
+), params AS (
+  SELECT fetch_id, pos, lower(trim(split_part(part, '=', 1))) AS name,
+         trim(substr(part, strpos(part, '=') + 1)) AS value
+  FROM segments WHERE strpos(part, '=') > 0
+), chosen AS (
+  SELECT fetch_id,
+         arg_min(value, pos) FILTER (WHERE name = 'filename*') AS extended,
+         arg_min(value, pos) FILTER (WHERE name = 'filename') AS plain
+  FROM params GROUP BY fetch_id
+)
+SELECT o.fetch_id,
+       CASE WHEN c.extended IS NOT NULL
+              THEN url_decode(regexp_replace(c.extended, '^[^'']*''[^'']*''', ''))
+            WHEN c.plain IS NOT NULL AND length(c.plain) >= 2
+                 AND starts_with(c.plain, '"') AND ends_with(c.plain, '"')
+              THEN regexp_replace(substr(c.plain, 2, length(c.plain) - 2), '\\(.)', '\1', 'g')
+            WHEN c.plain IS NOT NULL THEN c.plain
+            ELSE url_decode(regexp_replace(regexp_extract(o.url, '^[^?#]*', 0), '^.*/', ''))
+       END AS file_name,
+       CASE WHEN c.extended IS NOT NULL THEN 'filename*'
+            WHEN c.plain IS NOT NULL THEN 'filename' ELSE 'url' END AS source
+FROM ok o LEFT JOIN chosen c ON c.fetch_id = o.fetch_id
+"""
+
+# Reference SQL (DuckDB) for `attachment_names_strict`: two greedy patterns over
+# the percent-decoded header.
+ATTACHMENT_NAMES_STRICT_SQL = r"""
+SELECT fetch_id,
+       CASE WHEN regexp_matches(decoded, '(?s)UTF-8''''.*;')
+              THEN regexp_extract(decoded, '(?s)UTF-8''''(.*);', 1)
+            WHEN regexp_matches(decoded, '(?s)filename=".*"')
+              THEN regexp_extract(decoded, '(?s)filename="(.*)"', 1)
+       END AS file_name
+FROM (SELECT fetch_id, url_decode(content_disposition) AS decoded
+      FROM fetched_files WHERE status = 200)
+"""
+
+# Reference SQL (DuckDB) for `route_files`: the last extension of the name's
+# last path segment, compared case-sensitively.
+ROUTE_FILES_SQL = r"""
+SELECT fetch_id, file_name, extension,
+       CASE WHEN extension IN ('.xls', '.xlsx') THEN 'workbook'
+            WHEN extension IN ('.zip', '.rar') THEN 'archive' ELSE 'rejected' END AS class
+FROM (
+  SELECT fetch_id, file_name,
+         CASE WHEN regexp_matches(segment, '(?s)^.*[^.].*\.[^.]*$')
+              THEN regexp_extract(segment, '(\.[^.]*)$', 1) END AS extension
+  FROM (SELECT fetch_id, file_name, regexp_replace(file_name, '(?s)^.*/', '') AS segment
+        FROM (""" + ATTACHMENT_NAMES_SQL + """))
+)
+"""
+
 
 def current_fetches(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
     """For each manifest source with a url, the latest successful fetch of that url.

@@ -8,7 +8,12 @@ import pytest
 
 from sheetlake import jobs
 from sheetlake.operators.audit import RUN_SUMMARY_SQL, SEVERITY_COUNTS_SQL
-from sheetlake.sources.fetches import FAILED_FETCHES_SQL
+from sheetlake.sources.fetches import (
+    ATTACHMENT_NAMES_SQL,
+    ATTACHMENT_NAMES_STRICT_SQL,
+    FAILED_FETCHES_SQL,
+    ROUTE_FILES_SQL,
+)
 from sheetlake.sources.manifest import NATIONAL_TEXT_COLUMNS_SQL
 
 TABLES = ("load_specs", "listing_pages", "fetched_files", "sheet_rows", "run_log")
@@ -17,7 +22,11 @@ CASES = {
     "severity_counts": SEVERITY_COUNTS_SQL,
     "run_summary": RUN_SUMMARY_SQL,
     "failed_fetches": FAILED_FETCHES_SQL,
+    "attachment_names": ATTACHMENT_NAMES_SQL,
+    "attachment_names_strict": ATTACHMENT_NAMES_STRICT_SQL,
+    "route_files": ROUTE_FILES_SQL,
 }
+NAMING = ("attachment_names", "attachment_names_strict", "route_files")
 
 
 def _norm(value):
@@ -32,12 +41,51 @@ def _rows(rows):
     return sorted(tuple(_norm(v) for v in r) for r in rows)
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf01, name):
+def _compare(spark, folder, name):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf01, t)}.parquet')")
-    df = getattr(jobs, name)(spark, sf01)
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    df = getattr(jobs, name)(spark, folder)
     want = con.execute(f"SELECT {', '.join(df.columns)} FROM ({CASES[name]})").fetchall()
-    assert _rows(df.collect()) == _rows(want)
+    got = df.collect()
+    assert _rows(got) == _rows(want)
+    return got
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, sf01, name):
+    _compare(spark, sf01, name)
+
+
+# Made-up download records whose headers exercise quoting, escapes, parameter
+# case, percent-decoding, repeated parameters and names with odd dots.
+HEADERS = [
+    'attachment; filename="a;b.xlsx"',
+    'attachment; filename="say \\"hi\\".xls"; size=10',
+    "attachment; FILENAME*=UTF-8''%D0%B0%D0%B1.zip; filename=\"fallback.xls\"",
+    "attachment; filename*=utf-8'ru'report%20one.XLSX;",
+    'attachment; filename=plain+token.rar',
+    'attachment; filename="50%off.xls"',
+    'inline',
+    'attachment; filename="..xls"',
+    'attachment; filename="dir/sub/book.tar.zip"',
+    'attachment; filename=first.xls; filename=second.zip',
+    "attachment; filename*=UTF-8''a.xls; filename*=UTF-8''b.zip",
+    'attachment; filename="x.xls"; name="y"',
+    None,
+]
+
+
+def test_naming_matches_reference_sql_on_odd_headers(spark, tmp_path):
+    from folder import at, write_folder
+
+    fetches = [
+        (i, 1, f"https://example.test/files/doc%20{i}.xlsx?id={i}", at(i), 200, "application/octet-stream",
+         header, None, None)
+        for i, header in enumerate(HEADERS)
+    ]
+    fetches.append((99, 1, "https://example.test/files/gone.xls", at(99), 404, "text/html", None, None, None))
+    folder = write_folder(spark, str(tmp_path / "in"), fetches=fetches)
+    for name in NAMING:
+        assert len(_compare(spark, folder, name)) == len(HEADERS)
