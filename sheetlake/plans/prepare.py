@@ -21,6 +21,7 @@ spans a whole table.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,6 +41,10 @@ SHEET_KEY = ["table_name", "source_no", "fetch_id", "member_no", "sheet_no"]
 GRID_KEY = ["fetch_id", "member_no", "sheet_no", "row_no"]
 TABLE_ROW = ["table_name", "source_no", "member_no", "sheet_no", "row_no", "values"]
 
+# Rows of a sheet are shuffled and numbered in blocks of 2**16 rows, so no task
+# holds more than one block of a sheet, however many rows the sheet has.
+BLOCK_ROWS_LOG2 = 16
+
 
 def pos_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in POS])
@@ -55,9 +60,11 @@ class LoadPlan:
 
     def __init__(self, spark: SparkSession, inputs: Inputs, work_dir: str | None = None,
                  tokens=T.DEFAULT_NULL_TOKENS, token_mode: str = "cell",
-                 decode_bodies: bool = True, staged_rows: DataFrame | None = None):
+                 decode_bodies: bool = True, staged_rows: DataFrame | None = None,
+                 block_rows_log2: int = BLOCK_ROWS_LOG2):
         """`decode_bodies=False` loads staged content only (kept bodies are ignored);
-        `staged_rows` replaces the folder's sheet_rows (a stream's staged grid)."""
+        `staged_rows` replaces the folder's sheet_rows (a stream's staged grid);
+        a sheet's rows are handled in blocks of 2**`block_rows_log2` rows."""
         self.spark = spark
         self.inputs = inputs
         self.work_dir = work_dir or scratch_dir(spark, "load")
@@ -65,6 +72,7 @@ class LoadPlan:
         self.token_mode = token_mode
         self.decode_bodies = decode_bodies
         self._staged_override = staged_rows
+        self.block_rows_log2 = block_rows_log2
 
     # -- specs and sources ---------------------------------------------------
 
@@ -195,13 +203,15 @@ class LoadPlan:
     def grid(self) -> DataFrame:
         """Staged and decoded grid rows, each physical row once.
 
-        Shuffled by (fetch_id, member_no, sheet_no): the repeat removal and all
-        later per-sheet windows share this one exchange. Repeated staged rows
-        are exact copies, so removing them is a `distinct` over all columns,
-        a hash aggregation with no buffer (dropping duplicates by key would
-        carry the cell arrays in the aggregation buffer and sort instead).
+        Shuffled by (fetch_id, member_no, sheet_no, block): the repeat removal
+        and the numbering within blocks share this one exchange, and a sheet
+        with many rows is spread over as many tasks as it has blocks. Repeated
+        staged rows are exact copies (so they share a block), and removing them
+        is a `distinct` over all columns, a hash aggregation with no buffer
+        (dropping duplicates by key would carry the cell arrays in the
+        aggregation buffer and sort instead).
         """
-        return self.grid_with_repeats.repartition("fetch_id", "member_no", "sheet_no").distinct()
+        return self.grid_with_repeats.repartition("fetch_id", "member_no", "sheet_no", "block").distinct()
 
     @cached_property
     def grid_with_repeats(self) -> DataFrame:
@@ -212,16 +222,23 @@ class LoadPlan:
         grid's shuffle.
         """
         cols = ["fetch_id", "member_no", "member_name", "sheet_no", "sheet_name", "row_no", "cells"]
-        return self.staged_rows.select(*cols).unionByName(self.decoded_rows.select(*cols))
+        rows = self.staged_rows.select(*cols).unionByName(self.decoded_rows.select(*cols))
+        return rows.withColumn("block", self.row_block())
+
+    def row_block(self) -> F.Column:
+        """The block of a row within its sheet: row_no shifted right by the block size."""
+        return F.shiftright(F.col("row_no"), self.block_rows_log2)
 
     # -- row stages ------------------------------------------------------------
 
     def table_grid_of(self, grid: DataFrame) -> DataFrame:
         """select_sheets over `grid`: each loadable source's rows, all sheets or the selected one."""
+        if "block" not in grid.columns:
+            grid = grid.withColumn("block", self.row_block())
         joined = grid.join(self.loadable, "fetch_id")
         kept = joined.where(F.col("sheet").isNull() | (F.col("sheet") == F.col("sheet_no")))
         return kept.select(
-            "table_name", "source_no", "fetch_id", "member_no", "sheet_no", "row_no", "cells",
+            "table_name", "source_no", "fetch_id", "member_no", "sheet_no", "block", "row_no", "cells",
             "member_name", "sheet_name", "skip_row", "last_row",
         )
 
@@ -266,23 +283,25 @@ class LoadPlan:
     def stacked(self) -> DataFrame:
         """stack_sources: kept rows numbered 0.. per table in pos order.
 
-        ordinal = rows of earlier sheets (a running sum over per-sheet counts)
-        + the row's number within its sheet (a window over one sheet, which
-        needs no shuffle beyond the grid's). Per-sheet counts are distinct
-        row numbers over the rows with repeats, so they skip the grid
-        shuffle; the offsets (one row per sheet) are broadcast after a size
-        check.
+        ordinal = rows of earlier blocks of the table (a running sum over
+        per-block counts, blocks in position order) + the row's number within
+        its block (a window over one block of one sheet, which needs no
+        shuffle beyond the grid's and is bounded by the block size). Per-block
+        counts are distinct row numbers over the rows with repeats, so they
+        skip the grid shuffle; the offsets (one row per block) are broadcast
+        after a size check.
         """
+        block_key = [*SHEET_KEY, "block"]
         with_repeats = self.ranged_of(self.table_grid_of(self.grid_with_repeats))
-        counts = with_repeats.groupBy(*SHEET_KEY).agg(F.countDistinct("row_no").alias("n"))
-        before = Window.partitionBy("table_name").orderBy("source_no", "member_no", "sheet_no") \
+        counts = with_repeats.groupBy(*block_key).agg(F.countDistinct("row_no").alias("n"))
+        before = Window.partitionBy("table_name").orderBy("source_no", "member_no", "sheet_no", "block") \
             .rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(*SHEET_KEY, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-        offsets = stage(offsets, f"{self.work_dir}/sheet_offsets")
-        in_sheet = Window.partitionBy(*SHEET_KEY).orderBy("row_no")
-        numbered = self.ranged.withColumn("in_sheet", F.row_number().over(in_sheet) - 1)
-        return numbered.join(small_side(offsets), SHEET_KEY).select(
-            "table_name", (F.col("offset") + F.col("in_sheet")).cast("bigint").alias("ordinal"),
+        offsets = counts.select(*block_key, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+        offsets = stage(offsets, f"{self.work_dir}/block_offsets")
+        in_block = Window.partitionBy(*block_key).orderBy("row_no")
+        numbered = self.ranged.withColumn("in_block", F.row_number().over(in_block) - 1)
+        return numbered.join(small_side(offsets), block_key).select(
+            "table_name", (F.col("offset") + F.col("in_block")).cast("bigint").alias("ordinal"),
             "source_no", "member_no", "sheet_no", "row_no", "cells",
         )
 
@@ -320,13 +339,30 @@ class LoadPlan:
         )
         return kept.select(*TABLE_ROW)
 
-    def cut_sheet_scope(self, cleaned: DataFrame) -> DataFrame:
-        """Rows of each sheet strictly before that sheet's first row with key ''."""
-        keyed = cleaned.join(self.specs.select("table_name", "key_idx"), "table_name")
-        first_blank = F.min(
-            F.when(F.get(F.col("values"), F.col("key_idx")) == "", F.col("row_no"))
-        ).over(Window.partitionBy(*SHEET_KEY))
-        kept = keyed.withColumn("cut", first_blank).where(
+    def first_blank_per_sheet(self, mode: str | None = None, tokens=None) -> DataFrame:
+        """SHEET_KEY, cut: row_no of each sheet's first row whose key is ''.
+
+        An aggregate over the rows with repeats (partial minima per task, one
+        row per sheet after the exchange), so a large sheet is never gathered
+        into one task and the grid is not shuffled for it.
+        """
+        mode = mode or self.token_mode
+        rows = self.clean_values(
+            self.bound_of(self.ranged_of(self.table_grid_of(self.grid_with_repeats))), mode, tokens
+        )
+        keyed = rows.join(self.specs.select("table_name", "key_idx"), "table_name")
+        blank = keyed.where(F.get(F.col("values"), F.col("key_idx")) == "")
+        return blank.groupBy(*SHEET_KEY).agg(F.min("row_no").alias("cut"))
+
+    def cut_sheet_scope(self, cleaned: DataFrame, mode: str | None = None, tokens=None) -> DataFrame:
+        """Rows of each sheet strictly before that sheet's first row with key ''.
+
+        The per-sheet cuts (one row per sheet with a blank key) are staged and
+        broadcast after a size check; beyond it the join is shuffled, and AQE
+        splits a sheet that carries a large share of the rows.
+        """
+        cuts = stage(self.first_blank_per_sheet(mode, tokens), f"{self.work_dir}/sheet_cuts_{uuid.uuid4().hex}")
+        kept = cleaned.join(small_side(cuts), SHEET_KEY, "left").where(
             F.col("cut").isNull() | (F.col("row_no") < F.col("cut"))
         )
         return kept.select(*TABLE_ROW)

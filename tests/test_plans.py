@@ -28,10 +28,15 @@ def test_row_stages_shape(spark, sf001):
         assert python_node not in prepared
     # The grid is shuffled once, by file, member and sheet; nothing else moves whole rows.
     assert len(GRID_EXCHANGE.findall(prepared)) == 1
+    # The per-sheet cut is an aggregate joined back, not a window over a whole sheet.
     per_sheet = _plan_text(plan.cut_per_sheet)
     assert len(GRID_EXCHANGE.findall(per_sheet)) == 1
-    assert "Window" in per_sheet
-    assert "SortAggregate" not in per_sheet.split("Window")[1].split("Exchange")[0]
+    assert "Window" not in per_sheet
+    # Rows are numbered within blocks of a sheet, on the grid's own exchange.
+    stacked = _plan_text(plan.stacked)
+    assert len(GRID_EXCHANGE.findall(stacked)) == 1
+    windows = [line for line in stacked.splitlines() if "Window [" in line]
+    assert windows and all("block" in line for line in windows)
 
 
 def test_no_window_spans_a_table(spark, sf001):

@@ -179,3 +179,12 @@ def test_failed_table_keeps_previous_target(spark, plan):
 def test_stack_ordinals_are_dense(plan):
     ords = [r.ordinal for r in plan.stacked.where(F.col("table_name") == "T_TWO").orderBy("ordinal").collect()]
     assert ords == list(range(len(ords)))
+
+
+def test_small_row_blocks_give_the_same_rows(spark, plan):
+    # Blocks of two rows split every sheet (banner rows included) into several blocks.
+    small = LoadPlan(spark, plan.inputs, block_rows_log2=1)
+    for stage_name in ("stacked", "cut", "cut_per_sheet", "prepared"):
+        want = sorted(getattr(plan, stage_name).collect(), key=repr)
+        got = sorted(getattr(small, stage_name).collect(), key=repr)
+        assert got == want, stage_name
