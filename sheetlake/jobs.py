@@ -306,6 +306,10 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audit.run_summary(Inputs(spark, folder).run_log)
 
 
+def table_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.table_run_outcomes(Inputs(spark, folder).run_log)
+
+
 # -- loads ---------------------------------------------------------------------------
 
 def run_load(spark: SparkSession, folder: str, mode: str = "refresh",

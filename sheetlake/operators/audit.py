@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlake.operators.columns import value_of, with_structure
@@ -83,6 +83,77 @@ def run_summary(run_log: DataFrame) -> DataFrame:
     )
 
 
+# The loader's per-table log texts (after the 'TABLE: ' prefix) that mark a
+# download, a cleared target, a stored table and a count check that failed.
+DOWNLOAD_TEXT = "Downloading "
+CLEARED_TEXT = "Table cleared!"
+STORED_TEXT = "Successfully stored in database!"
+MISMATCH_TEXT = "Row count mismatch"
+
+# Reference SQL (DuckDB, tables as views) for `table_run_outcomes`.
+TABLE_RUN_OUTCOMES_SQL = """
+WITH once AS (
+  SELECT DISTINCT event_id, run_id, logged_at, level, table_name,
+         CASE WHEN starts_with(message, table_name || ': ')
+              THEN substr(message, length(table_name) + 3) ELSE message END AS text
+  FROM run_log WHERE table_name IS NOT NULL
+), agg AS (
+  SELECT run_id, table_name, min(logged_at) AS started_at, max(logged_at) AS ended_at,
+         count(*) FILTER (WHERE starts_with(text, 'Downloading ')) AS downloads,
+         bool_or(text = 'Table cleared!') AS cleared,
+         bool_or(text = 'Successfully stored in database!') AS stored,
+         bool_or(starts_with(text, 'Row count mismatch')) AS count_mismatch,
+         count(*) FILTER (WHERE level = 'ERROR') AS error_count,
+         count(*) FILTER (WHERE level = 'WARNING') AS warning_count
+  FROM once GROUP BY run_id, table_name
+), judged AS (
+  SELECT *, CASE WHEN count_mismatch THEN 'count_mismatch'
+                 WHEN NOT stored THEN 'not_stored'
+                 WHEN error_count > 0 THEN 'stored_with_errors'
+                 ELSE 'stored' END AS outcome
+  FROM agg
+)
+SELECT *, lag(outcome) OVER (PARTITION BY table_name ORDER BY run_id) AS previous_outcome
+FROM judged
+"""
+
+
+def table_run_outcomes(run_log: DataFrame) -> DataFrame:
+    """Per logged run and table: downloads, clear, store and count check, from the log.
+
+    Records sharing an event_id are copies and count once. outcome is
+    'count_mismatch' when the count check after the load failed (the loader
+    then logs no stored record), else 'not_stored' without a stored record,
+    else 'stored_with_errors' with any other error, else 'stored';
+    previous_outcome is the table's outcome in its previous logged
+    run, so a table that stops loading stands out. The per-table comparison
+    is a window over one row per run of a table, after the aggregation.
+    """
+    prefix = F.concat(F.col("table_name"), F.lit(": "))
+    text = F.when(F.col("message").startswith(prefix),
+                  F.expr("substring(message, length(table_name) + 3)")).otherwise(F.col("message"))
+    once = run_log.where(F.col("table_name").isNotNull()).distinct().withColumn("text", text)
+    agg = once.groupBy("run_id", "table_name").agg(
+        F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"),
+        F.count_if(F.col("text").startswith(DOWNLOAD_TEXT)).alias("downloads"),
+        F.bool_or(F.col("text") == CLEARED_TEXT).alias("cleared"),
+        F.bool_or(F.col("text") == STORED_TEXT).alias("stored"),
+        F.bool_or(F.col("text").startswith(MISMATCH_TEXT)).alias("count_mismatch"),
+        F.count_if(F.col("level") == "ERROR").alias("error_count"),
+        F.count_if(F.col("level") == "WARNING").alias("warning_count"),
+    )
+    outcome = (
+        F.when(F.col("count_mismatch"), F.lit("count_mismatch"))
+        .when(~F.col("stored"), F.lit("not_stored"))
+        .when(F.col("error_count") > 0, F.lit("stored_with_errors"))
+        .otherwise(F.lit("stored"))
+    )
+    judged = agg.withColumn("outcome", outcome)
+    return judged.withColumn(
+        "previous_outcome", F.lag("outcome").over(Window.partitionBy("table_name").orderBy("run_id"))
+    )
+
+
 def cell_profile(rows: DataFrame, specs: DataFrame, n_tables: int) -> DataFrame:
     """Per table and column: filled cells, distinct values and longest value (code points)."""
     cells = rows.select("table_name", F.posexplode("values").alias("col_no", "v"))

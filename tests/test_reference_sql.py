@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from sheetlake import jobs
-from sheetlake.operators.audit import RUN_SUMMARY_SQL, SEVERITY_COUNTS_SQL
+from sheetlake.operators.audit import RUN_SUMMARY_SQL, SEVERITY_COUNTS_SQL, TABLE_RUN_OUTCOMES_SQL
 from sheetlake.sources.fetches import (
     ATTACHMENT_NAMES_SQL,
     ATTACHMENT_NAMES_STRICT_SQL,
@@ -25,6 +25,7 @@ CASES = {
     "attachment_names": ATTACHMENT_NAMES_SQL,
     "attachment_names_strict": ATTACHMENT_NAMES_STRICT_SQL,
     "route_files": ROUTE_FILES_SQL,
+    "table_run_outcomes": TABLE_RUN_OUTCOMES_SQL,
 }
 NAMING = ("attachment_names", "attachment_names_strict", "route_files")
 
@@ -89,3 +90,34 @@ def test_naming_matches_reference_sql_on_odd_headers(spark, tmp_path):
     folder = write_folder(spark, str(tmp_path / "in"), fetches=fetches)
     for name in NAMING:
         assert len(_compare(spark, folder, name)) == len(HEADERS)
+
+
+def test_table_run_outcomes_on_made_up_log(spark, tmp_path):
+    from folder import at, write_folder
+
+    # Made-up log records: repeated records, records without a table, a message
+    # without the table prefix, and each outcome once.
+    log = [
+        (1, 1, at(1), "DEBUG", "loader", "T_A", "T_A: Downloading a.xlsx"),
+        (2, 1, at(2), "INFO", "loader", "T_A", "T_A: Table cleared!"),
+        (3, 1, at(3), "INFO", "loader", "T_A", "T_A: Successfully stored in database!"),
+        (3, 1, at(3), "INFO", "loader", "T_A", "T_A: Successfully stored in database!"),
+        (4, 1, at(4), "ERROR", "loader", "T_B", "T_B: Length mismatch: Expected axis has 9 elements"),
+        (5, 1, at(5), "INFO", "loader", None, "task completed"),
+        (6, 2, at(6), "INFO", "loader", "T_A", "T_A: Successfully stored in database!"),
+        (7, 2, at(7), "ERROR", "loader", "T_A", "T_A: Row count mismatch, something went wrong."),
+        (8, 2, at(8), "INFO", "loader", "T_B", "Successfully stored in database!"),
+        (9, 2, at(9), "WARNING", "loader", "T_B", "T_B: Could not delete archive"),
+        (10, 2, at(10), "ERROR", "loader", "T_B", "T_B: Did not recognize downloaded file extension: x.pdf"),
+        (11, 3, at(11), "INFO", "loader", "T_B", "T_B: Successfully stored in database!"),
+    ]
+    folder = write_folder(spark, str(tmp_path / "in"), log=log)
+    got = {(r.run_id, r.table_name): (r.outcome, r.previous_outcome, r.downloads, r.error_count)
+           for r in _compare(spark, folder, "table_run_outcomes")}
+    assert got == {
+        (1, "T_A"): ("stored", None, 1, 0),
+        (1, "T_B"): ("not_stored", None, 0, 1),
+        (2, "T_A"): ("count_mismatch", "stored", 0, 1),
+        (2, "T_B"): ("stored_with_errors", "not_stored", 0, 1),
+        (3, "T_B"): ("stored", "stored_with_errors", 0, 0),
+    }
