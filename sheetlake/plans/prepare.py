@@ -9,14 +9,15 @@ DataFrame:
       -> table grid (select_sheets) -> row_range -> stack -> bind
       -> blank tokens -> cut at first blank key -> prepared rows
 
-Partitioning: the grid is shuffled once, by (fetch_id, member_no, sheet_no).
-That shuffle removes repeated staged rows and also serves the per-sheet
-windows (row numbers, per-sheet cut), whose partition keys contain it. A
-sheet holds at most 1,048,576 rows (the format's limit), so no task holds more
-than a few sheets however skewed the files are. Per-source and per-table side
-tables are broadcast only behind a row bound; the table-scope cut is an
-aggregate (one row per table) joined back by broadcast, so no window ever
-spans a whole table.
+Partitioning: the grid is shuffled once, by (fetch_id, member_no, sheet_no,
+block), a block being 2**16 consecutive row numbers of a sheet. That shuffle
+removes repeated staged rows and also serves the numbering of rows within
+blocks, whose window keys contain it, so no task holds more than one block of
+a sheet however skewed the files and sheets are. Block offsets and the cuts
+(first blank key per table or per sheet) are aggregates over the rows with
+repeats, joined back after a size check, so no window spans a whole sheet or
+table. Per-source and per-table side tables are broadcast only behind a row
+bound.
 """
 
 from __future__ import annotations
