@@ -76,6 +76,10 @@ def failed_fetches(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_ops.failed_fetches(Inputs(spark, folder).fetches)
 
 
+def source_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return fetch_ops.source_changes(Inputs(spark, folder).fetches)
+
+
 def attachment_names(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_ops.attachment_names(Inputs(spark, folder).fetches)
 

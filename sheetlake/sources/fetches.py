@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.names import extension, file_class, strict_attachment_name, with_attachment_name
+from sheetlake.session import small_side
 
 # Seconds a download may take before it is abandoned.
 DEFAULT_TIMEOUT = 60.0
@@ -158,6 +159,61 @@ def failed_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB, tables as views) for `source_changes`.
+SOURCE_CHANGES_SQL = """
+WITH ok AS (
+  SELECT url, fetch_id, fetched_at, content_length,
+         CASE WHEN body IS NOT NULL THEN sha256(body) END AS digest,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rank,
+         count(*) OVER (PARTITION BY url) AS successes
+  FROM fetched_files WHERE status = 200
+), latest AS (SELECT * FROM ok WHERE rank = 1), previous AS (SELECT * FROM ok WHERE rank = 2)
+SELECT l.url, l.successes, l.fetch_id AS latest_fetch_id, l.fetched_at AS latest_fetched_at,
+       p.fetch_id AS previous_fetch_id, p.fetched_at AS previous_fetched_at,
+       l.content_length AS latest_length, p.content_length AS previous_length,
+       l.content_length IS NOT DISTINCT FROM p.content_length AND p.fetch_id IS NOT NULL AS same_length,
+       CASE WHEN l.digest IS NOT NULL AND p.digest IS NOT NULL THEN l.digest = p.digest END AS same_body
+FROM latest l LEFT JOIN previous p ON p.url = l.url
+"""
+
+
+def source_changes(fetches: DataFrame) -> DataFrame:
+    """Per URL with a successful fetch: its latest and previous successful fetch compared.
+
+    Order is (fetched_at, fetch_id). same_length compares content_length
+    (null equal to null; false without a previous fetch); same_body compares
+    SHA-256 digests of the bodies and is null unless both bodies are kept.
+    Digests are taken in the scan, so no body is shuffled. Both picks are
+    maxima over structs (combined map-side, so a URL fetched very often
+    costs no single task more than its share), and the per-URL latest
+    picks are joined back by broadcast only after a size check.
+    """
+    ok = fetches.where(F.col("status") == 200).select(
+        "url", "fetch_id", "fetched_at", "content_length",
+        F.when(F.col("body").isNotNull(), F.sha2(F.col("body"), 256)).alias("digest"),
+    )
+    newest = F.max(F.struct("fetched_at", "fetch_id", "content_length", "digest"))
+    latest = ok.groupBy("url").agg(F.count("*").alias("successes"), newest.alias("latest"))
+    marks = latest.select("url", F.col("latest.fetched_at").alias("l_at"), F.col("latest.fetch_id").alias("l_id"))
+    earlier = ok.join(small_side(marks), "url").where(
+        F.struct("fetched_at", "fetch_id") < F.struct("l_at", "l_id")
+    )
+    previous = earlier.groupBy("url").agg(newest.alias("previous"))
+    both = latest.join(previous, "url", "left")
+    return both.select(
+        "url", "successes",
+        F.col("latest.fetch_id").alias("latest_fetch_id"), F.col("latest.fetched_at").alias("latest_fetched_at"),
+        F.col("previous.fetch_id").alias("previous_fetch_id"),
+        F.col("previous.fetched_at").alias("previous_fetched_at"),
+        F.col("latest.content_length").alias("latest_length"),
+        F.col("previous.content_length").alias("previous_length"),
+        (F.col("latest.content_length").eqNullSafe(F.col("previous.content_length"))
+         & F.col("previous").isNotNull()).alias("same_length"),
+        F.when(F.col("latest.digest").isNotNull() & F.col("previous.digest").isNotNull(),
+               F.col("latest.digest") == F.col("previous.digest")).alias("same_body"),
+    )
+
+
 def dry_run_sources(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each source's current fetch, file name and class, touching nothing.
 

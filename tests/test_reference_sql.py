@@ -13,6 +13,7 @@ from sheetlake.sources.fetches import (
     ATTACHMENT_NAMES_STRICT_SQL,
     FAILED_FETCHES_SQL,
     ROUTE_FILES_SQL,
+    SOURCE_CHANGES_SQL,
 )
 from sheetlake.sources.manifest import NATIONAL_TEXT_COLUMNS_SQL
 
@@ -26,6 +27,7 @@ CASES = {
     "attachment_names_strict": ATTACHMENT_NAMES_STRICT_SQL,
     "route_files": ROUTE_FILES_SQL,
     "table_run_outcomes": TABLE_RUN_OUTCOMES_SQL,
+    "source_changes": SOURCE_CHANGES_SQL,
 }
 NAMING = ("attachment_names", "attachment_names_strict", "route_files")
 
@@ -121,3 +123,32 @@ def test_table_run_outcomes_on_made_up_log(spark, tmp_path):
         (2, "T_B"): ("stored_with_errors", "not_stored", 0, 1),
         (3, "T_B"): ("stored", "stored_with_errors", 0, 0),
     }
+
+
+def test_source_changes_on_made_up_fetches(spark, tmp_path):
+    from folder import at, write_folder
+
+    # Made-up fetch records: a url fetched three times (same bytes twice), one with a
+    # failed attempt in between, one fetched once, one with equal times, and bodies dropped.
+    u = "https://files.example.org/"
+    fetches = [
+        (1, 1, u + "a.xlsx", at(1), 200, "x", None, 10, b"old"),
+        (2, 2, u + "a.xlsx", at(2), 200, "x", None, 10, b"same"),
+        (3, 3, u + "a.xlsx", at(3), 200, "x", None, 10, b"same"),
+        (4, 1, u + "b.xlsx", at(1), 200, "x", None, 5, b"b1"),
+        (5, 2, u + "b.xlsx", at(2), 500, "x", None, None, None),
+        (6, 3, u + "b.xlsx", at(3), 200, "x", None, 6, b"b2"),
+        (7, 1, u + "c.xlsx", at(1), 200, "x", None, None, None),
+        (8, 1, u + "d.xlsx", at(1), 200, "x", None, None, None),
+        (9, 2, u + "d.xlsx", at(1), 200, "x", None, None, None),
+        (10, 1, u + "e.xlsx", at(1), 404, "x", None, None, None),
+    ]
+    folder = write_folder(spark, str(tmp_path / "in"), fetches=fetches)
+    got = {r.url.rsplit("/", 1)[1]: (r.successes, r.latest_fetch_id, r.previous_fetch_id, r.same_length, r.same_body)
+           for r in _compare(spark, folder, "source_changes")}
+    assert got == {
+        "a.xlsx": (3, 3, 2, True, True),
+        "b.xlsx": (2, 6, 4, False, False),
+        "c.xlsx": (1, 7, None, False, None),
+        "d.xlsx": (2, 9, 8, True, None),
+    }
