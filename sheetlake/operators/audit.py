@@ -106,7 +106,7 @@ WITH once AS (
          count(*) FILTER (WHERE level = 'ERROR') AS error_count,
          count(*) FILTER (WHERE level = 'WARNING') AS warning_count
   FROM once GROUP BY run_id, table_name
-), judged AS (
+), classed AS (
   SELECT *, CASE WHEN count_mismatch THEN 'count_mismatch'
                  WHEN NOT stored THEN 'not_stored'
                  WHEN error_count > 0 THEN 'stored_with_errors'
@@ -114,7 +114,7 @@ WITH once AS (
   FROM agg
 )
 SELECT *, lag(outcome) OVER (PARTITION BY table_name ORDER BY run_id) AS previous_outcome
-FROM judged
+FROM classed
 """
 
 
@@ -148,8 +148,8 @@ def table_run_outcomes(run_log: DataFrame) -> DataFrame:
         .when(F.col("error_count") > 0, F.lit("stored_with_errors"))
         .otherwise(F.lit("stored"))
     )
-    judged = agg.withColumn("outcome", outcome)
-    return judged.withColumn(
+    classed = agg.withColumn("outcome", outcome)
+    return classed.withColumn(
         "previous_outcome", F.lag("outcome").over(Window.partitionBy("table_name").orderBy("run_id"))
     )
 
