@@ -152,3 +152,22 @@ def test_source_changes_on_made_up_fetches(spark, tmp_path):
         "c.xlsx": (1, 7, None, False, None),
         "d.xlsx": (2, 9, 8, True, None),
     }
+
+
+def test_naming_matches_reference_sql_on_random_headers(spark, tmp_path):
+    import random
+
+    from folder import at, write_folder
+
+    # Made-up headers assembled at random from pieces that stress quoting, escapes,
+    # parameter names and percent-decoding (seeded, so the same headers every run).
+    rng = random.Random(7)
+    pieces = ["attachment", "; ", ";", "filename=", "FileName=", "filename*=", "UTF-8''", "utf-8'en'", '"',
+              '\\"', "\\", "a", "b.xlsx", ".xls", ".zip", "%20", "%D0%B0", "%zz", "%", "+", "=", " ", "*", "'",
+              ".", "..", "/", "x y"]
+    headers = [None] + ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 9))) for _ in range(300)]
+    urls = ["https://h.example/p/a%20b.xlsx?q=1", "https://h.example/", "https://h.example/x/..xls#f"]
+    fetches = [(i, 1, urls[i % len(urls)], at(i), 200, "x", h, None, None) for i, h in enumerate(headers)]
+    folder = write_folder(spark, str(tmp_path / "in"), fetches=fetches)
+    for name in NAMING:
+        assert len(_compare(spark, folder, name)) == len(headers)
