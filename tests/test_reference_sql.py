@@ -171,3 +171,21 @@ def test_naming_matches_reference_sql_on_random_headers(spark, tmp_path):
     folder = write_folder(spark, str(tmp_path / "in"), fetches=fetches)
     for name in NAMING:
         assert len(_compare(spark, folder, name)) == len(headers)
+
+
+def test_source_changes_matches_reference_sql_on_random_fetches(spark, tmp_path):
+    import random
+
+    from folder import at, write_folder
+
+    # Made-up fetch records drawn at random: few urls and times (so ties occur),
+    # failed statuses, missing lengths and bodies, and repeated bytes.
+    rng = random.Random(11)
+    fetches = [
+        (i, 1, f"https://files.example.org/f{rng.randint(0, 9)}.xlsx", at(rng.randint(0, 5)),
+         rng.choice([200, 200, 200, 404, 500]), "x", None, rng.choice([None, 10, 11]),
+         rng.choice([None, b"a", b"b", b"a"]))
+        for i in range(250)
+    ]
+    folder = write_folder(spark, str(tmp_path / "in"), fetches=fetches)
+    assert len(_compare(spark, folder, "source_changes")) > 0
