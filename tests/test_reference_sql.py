@@ -189,3 +189,26 @@ def test_source_changes_matches_reference_sql_on_random_fetches(spark, tmp_path)
     ]
     folder = write_folder(spark, str(tmp_path / "in"), fetches=fetches)
     assert len(_compare(spark, folder, "source_changes")) > 0
+
+
+def test_table_run_outcomes_matches_reference_sql_on_random_log(spark, tmp_path):
+    import random
+
+    from folder import at, write_folder
+
+    # Made-up log records drawn at random; some are repeated as exact copies, some
+    # lack the table prefix or a table.
+    rng = random.Random(13)
+    texts = ["Downloading a.xlsx", "Table cleared!", "Successfully stored in database!",
+             "Row count mismatch, something went wrong.", "Could not delete archive", "Pre-processing..."]
+    levels = {"Row count mismatch, something went wrong.": "ERROR", "Could not delete archive": "WARNING"}
+    log = []
+    for event_id in range(300):
+        table = rng.choice(["T_A", "T_B", "T_C", None])
+        text = rng.choice(texts)
+        message = f"{table}: {text}" if table and rng.random() < 0.9 else text
+        level = levels.get(text, rng.choice(["INFO", "DEBUG", "ERROR"]))
+        record = (event_id, rng.randint(1, 6), at(event_id), level, "loader", table, message)
+        log += [record] * rng.choice([1, 1, 2])
+    folder = write_folder(spark, str(tmp_path / "in"), log=log)
+    assert len(_compare(spark, folder, "table_run_outcomes")) > 0
