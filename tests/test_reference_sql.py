@@ -189,6 +189,7 @@ def test_source_changes_matches_reference_sql_on_random_fetches(spark, tmp_path)
     ]
     folder = write_folder(spark, str(tmp_path / "in"), fetches=fetches)
     assert len(_compare(spark, folder, "source_changes")) > 0
+    assert len(_compare(spark, folder, "failed_fetches")) > 0
 
 
 def test_table_run_outcomes_matches_reference_sql_on_random_log(spark, tmp_path):
