@@ -213,3 +213,5 @@ def test_table_run_outcomes_matches_reference_sql_on_random_log(spark, tmp_path)
         log += [record] * rng.choice([1, 1, 2])
     folder = write_folder(spark, str(tmp_path / "in"), log=log)
     assert len(_compare(spark, folder, "table_run_outcomes")) > 0
+    assert len(_compare(spark, folder, "severity_counts")) > 0
+    assert len(_compare(spark, folder, "run_summary")) > 0
