@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from sheetlake.session import scratch_dir, stage
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 19  # a task needs about a hundred times this much memory
 BUCKET_BYTES = 16 << 20  # text per suffix bucket
 SAMPLE_BYTES = 24
 _LAST = np.iinfo(np.int64).max  # stands for a missing id
@@ -185,7 +185,7 @@ def _answer(dealt: DataFrame, settle: Callable[[np.ndarray, np.ndarray], np.ndar
 
 
 def _pack_blocks(docs: DataFrame) -> DataFrame:
-    """`docs(id, text)` as rows of a few megabytes: block, ids, ends and compressed text."""
+    """`docs(id, text)` as rows of about BLOCK_BYTES: block, ids, ends and compressed text."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int | None] = []
