@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
-SLICE_BYTES = 4 << 20  # text whose ids are held as arrays at once
+CACHED_WORDS = 600_000
+SLICE_BYTES = 8 << 20  # text whose ids are held as arrays at once
 # A space and more white space after it, which one token may hold together.
 _SPACE_RUN = r" [\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
