@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 WORKBOOK_EXTENSIONS = (".xls", ".xlsx")
 ARCHIVE_EXTENSIONS = (".zip", ".rar")
 
-# One header parameter: text up to a ';' that is not inside a quoted string.
-_PARAMETER = '((?:[^;"]|"(?:[^"\\\\]|\\\\.)*"?)+)'
+# One header parameter: text up to a ';' that is not inside a quoted string. Possessive,
+# so that a header of any length is matched in a loop and not by recursion.
+_PARAMETER = '((?:[^;"]++|"(?:[^"\\\\]|\\\\.)*+"?)++)'
 # The last extension of a path segment that has a non-dot character before it.
 _EXTENSION = "(?s)^.*[^.].*(\\.[^.]*)$"
 

@@ -38,9 +38,10 @@ _UNSAFE_CHAR = f"[^{_SAFE}]"
 # Runs of characters that stay (the backslash excluded) or must be escaped.
 _ESCAPE_RUNS = f"([{_SAFE}&&[^\\\\]]+|[^{_SAFE}]+|\\\\+)"
 _KEEP_RUN = f"^[{_SAFE}&&[^\\\\]]+$"
-# Runs of escape groups (backslash and four hex digits), or of other text.
-_UNESCAPE_RUNS = "((?:\\\\[0-9A-Fa-f]{4})+|(?:[^\\\\]|\\\\(?![0-9A-Fa-f]{4}))+)"
-_ESCAPE_RUN = "^(?:\\\\[0-9A-Fa-f]{4})+$"
+# Runs of escape groups (backslash and four hex digits), or of other text. Possessive,
+# so that a run of any length is matched in a loop and not by recursion.
+_UNESCAPE_RUNS = "((?:\\\\[0-9A-Fa-f]{4})++|(?:[^\\\\]++|\\\\(?![0-9A-Fa-f]{4}))++)"
+_ESCAPE_RUN = "^(?:\\\\[0-9A-Fa-f]{4})++$"
 
 
 def blank_tokens(value: Column, tokens=DEFAULT_NULL_TOKENS) -> Column:

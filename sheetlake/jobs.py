@@ -26,8 +26,12 @@ from sheetlake.sources.archives import expand_archives as _expand
 ROW_OUT = ["table_name", "source_no", "member_no", "sheet_no", "row_no", "values"]
 
 
-def plan_for(spark: SparkSession, folder: str, **kwargs) -> LoadPlan:
-    return LoadPlan(spark, Inputs(spark, folder), **kwargs)
+def plan_for(spark: SparkSession, folder: str, tables=None, **kwargs) -> LoadPlan:
+    """The plan of all declared tables, or of those for which the condition `tables` holds."""
+    inputs = Inputs(spark, folder)
+    if tables is not None:
+        inputs.specs = inputs.specs.where(tables)
+    return LoadPlan(spark, inputs, **kwargs)
 
 
 # -- specs, listing pages and sources -------------------------------------------
@@ -317,9 +321,9 @@ def table_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 # -- loads ---------------------------------------------------------------------------
 
 def run_load(spark: SparkSession, folder: str, mode: str = "refresh",
-             runs: int = 1) -> tuple[LoadPlan, ParquetTargets, LoadResult]:
-    """Load every table into fresh, empty Parquet targets `runs` times."""
-    p = plan_for(spark, folder)
+             runs: int = 1, tables=None) -> tuple[LoadPlan, ParquetTargets, LoadResult]:
+    """Load every table, or those of the condition `tables`, into fresh Parquet targets `runs` times."""
+    p = plan_for(spark, folder, tables)
     targets = ParquetTargets(spark, scratch_dir(spark, "targets"))
     result = None
     for _ in range(runs):
@@ -333,9 +337,8 @@ def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_where(spark: SparkSession, folder: str, condition) -> DataFrame:
-    p, targets, _ = run_load(spark, folder)
-    names = p.inputs.specs.where(condition).select("table_name")
-    return stored_content(p, targets).join(F.broadcast(names), "table_name").select(*ROW_OUT)
+    p, targets, _ = run_load(spark, folder, tables=condition)
+    return stored_content(p, targets).select(*ROW_OUT)
 
 
 def load_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,12 +359,8 @@ def append_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _one_table(spark: SparkSession, folder: str, table_name: str, mode: str, runs: int) -> DataFrame:
-    p = plan_for(spark, folder)
-    targets = ParquetTargets(spark, scratch_dir(spark, "targets"))
-    rows = p.prepared.where(F.col("table_name") == table_name)
-    for _ in range(runs):
-        load_tables(p, _Only(targets, table_name), mode=mode, prepared=rows)
-    content = stored_content(p, targets).where(F.col("table_name") == table_name)
+    p, targets, _ = run_load(spark, folder, mode, runs, F.col("table_name") == table_name)
+    content = stored_content(p, targets)
     return with_copies(content) if mode == "append" else content
 
 
@@ -369,28 +368,6 @@ def _zero(column: str):
     return F.coalesce(F.col(column), F.lit(0)).cast("bigint")
 
 
-class _Only:
-    """Targets restricted to one table: other tables read as absent and are not written."""
-
-    def __init__(self, targets, table_name: str):
-        self.targets = targets
-        self.table_name = table_name
-
-    def count(self, table):
-        return self.targets.count(table) if table == self.table_name else 0
-
-    def read(self, table):
-        return self.targets.read(table) if table == self.table_name else None
-
-    def refresh(self, stored, table):
-        if table == self.table_name:
-            self.targets.refresh(stored, table)
-
-    def append(self, stored, table):
-        if table == self.table_name:
-            self.targets.append(stored, table)
-
-
 def append_table(spark: SparkSession, folder: str, table_name: str = "TX_WRONG_ADDRESS") -> DataFrame:
     return _one_table(spark, folder, table_name, "append", 2)
 

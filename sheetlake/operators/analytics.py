@@ -18,7 +18,7 @@ REGISTER_TABLE = "RG_COMPANIES"
 ACTIVITY_CLASSIFIER = "CL_OKED"
 
 # An optional '-', digits, and optionally '.' and digits.
-_DECIMAL = "^-?[0-9]+(\\.[0-9]+)?$"
+_DECIMAL = "^-?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def decimal_or_null(value) -> F.Column:

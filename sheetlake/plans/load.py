@@ -36,6 +36,7 @@ class TableOutcome:
     stored: int
     written: bool
     status: str
+    error: str | None = None
 
 
 @dataclass
@@ -66,7 +67,8 @@ def load_tables(plan: LoadPlan, targets, mode: str = "refresh", allow_empty: boo
 
     Refresh truncates and refills a table; an empty prepared table is refused
     unless `allow_empty`. Append adds rows and checks the change in stored
-    count against the prepared count. A failed table's target is untouched.
+    count against the prepared count. A failed table's target is untouched. An
+    error while one table is written fails that table alone.
     Tables are independent, so up to `parallel` of them are written at once
     (each write is its own Spark job over its table's staged partition).
     """
@@ -92,8 +94,14 @@ def load_tables(plan: LoadPlan, targets, mode: str = "refresh", allow_empty: boo
         change = after - (before if mode == "append" else 0)
         return TableOutcome(table, n, before, after, True, "success" if change == n else "mismatch")
 
+    def attempt(table: str) -> TableOutcome:
+        try:
+            return one(table)
+        except Exception as error:  # whatever a store or its data raises concerns this table only
+            return TableOutcome(table, counts.get(table, 0), 0, 0, False, "failed", str(error)[:500])
+
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        outcomes = list(pool.map(one, sorted(structures)))
+        outcomes = list(pool.map(attempt, sorted(structures)))
     spark = plan.spark
     reconcile = spark.createDataFrame(
         [(o.table_name, o.prepared, o.stored, o.status) for o in outcomes],
@@ -107,7 +115,8 @@ def _load_events(spark, outcomes: list[TableOutcome], mode: str) -> DataFrame:
     rows = []
     for o in outcomes:
         if o.status == "failed":
-            rows.append((o.table_name, "load", "ERROR", "table failed; target left untouched"))
+            rows.append((o.table_name, "load", "ERROR", 
+                         f"write failed: {o.error}" if o.error else "table failed; target left untouched"))
         elif o.status == "refused_empty":
             rows.append((o.table_name, "load", "WARNING", "no rows after the cut; refresh refused"))
         elif o.status == "mismatch":

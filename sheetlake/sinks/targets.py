@@ -6,8 +6,8 @@ provenance columns that locate each row in its source file. Three stores are
 supported: Parquet folders, catalog tables and JDBC tables. Writes match
 columns by name.
 
-Refresh keeps the table definition: Parquet and catalog tables are
-overwritten in one job commit, JDBC tables are truncated (not dropped) and
+Refresh keeps the table definition: Parquet targets get a new version, catalog
+tables are overwritten in one job commit, JDBC tables are truncated (not dropped) and
 refilled. An append is one write job, committed as a whole by Spark's file
 commit protocol (job-level rename) or, for JDBC, per partition.
 """
@@ -51,32 +51,46 @@ def from_stored(stored: DataFrame, table_name: str, structure: list[str]) -> Dat
 
 
 class ParquetTargets:
-    """One Parquet folder per target table under `root`."""
+    """One folder per target table under `root`, with a Parquet folder per version.
+
+    A refresh writes the next version; it becomes the table's content once Spark
+    has committed the whole write, so a failed refresh leaves the old rows.
+    Earlier versions stay and can be read by number.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def path(self, table: str, version: int) -> str:
+        return f"{self.root}/{table}/version={version}"
 
-    def exists(self, table: str) -> bool:
+    def versions(self, table: str, committed: bool = True) -> list[int]:
+        """Version numbers of a table, ascending; by default those written completely."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        done = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/version=*" + ("/_SUCCESS" if committed else ""))
+        fs = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(int(f.getPath().toString().rpartition("version=")[2].partition("/")[0]) for f in fs.globStatus(done) or [])
 
-    def read(self, table: str) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(table)) if self.exists(table) else None
+    def exists(self, table: str) -> bool:
+        return bool(self.versions(table))
+
+    def read(self, table: str, version: int | None = None) -> DataFrame | None:
+        """The rows of the latest version, or of a given one; None before the first load."""
+        found = self.versions(table)
+        return self.spark.read.parquet(self.path(table, version or found[-1])) if found else None
 
     def refresh(self, stored: DataFrame, table: str) -> None:
-        stored.write.mode("overwrite").parquet(self.path(table))
+        begun = self.versions(table, committed=False)
+        stored.write.parquet(self.path(table, begun[-1] + 1 if begun else 1))
 
     def append(self, stored: DataFrame, table: str) -> None:
         current = self.read(table)
         if current is not None:
             stored = stored.select(*[F.col(f"`{c}`") for c in current.columns])
-        stored.write.mode("append").parquet(self.path(table))
+            stored.write.mode("append").parquet(self.path(table, self.versions(table)[-1]))
+        else:
+            self.refresh(stored, table)
 
     def count(self, table: str) -> int:
         current = self.read(table)

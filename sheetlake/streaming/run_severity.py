@@ -13,36 +13,27 @@ LOG_SCHEMA = (
 )
 
 
-def severity_stream(log: DataFrame, levels=DEFAULT_LEVELS, repeat_horizon: str = "30 days") -> DataFrame:
-    """Streaming (run_id, level, events) counts, each event_id counted once.
-
-    Repeats are dropped with `dropDuplicatesWithinWatermark`: a repeated record
-    carries the same logged_at, so the dedup state for an id lives only until
-    the watermark passes `repeat_horizon` beyond it. Late records (logged_at
-    earlier than records already seen) are counted as long as they arrive
-    within the horizon.
-    """
-    once = log.withWatermark("logged_at", repeat_horizon).dropDuplicatesWithinWatermark(["event_id"])
-    chosen = once.where(F.col("level").isin(*levels))
-    return chosen.groupBy("run_id", "level").agg(F.count("*").alias("events"))
+RECORD_SCHEMA = "event_id bigint, run_id bigint, level string"
 
 
 def run_severity(spark: SparkSession, source: str, out: str, checkpoint: str,
                  levels=DEFAULT_LEVELS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the count stream over the files available at `source`, then read the counts.
+    """Take in the log files new at `source`, then count (run_id, level, events) over all so far.
 
-    Uses complete output mode: every micro-batch rewrites the (small) table of
-    counts at `out`, so a replayed batch leaves the same result.
+    Each micro-batch adds its records of the chosen levels to `out`, in a folder
+    of its own that a replayed batch overwrites. Counting takes every event_id
+    once, so a record counts however late it arrives and however often.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = severity_stream(reader.parquet(source), levels)
+    chosen = reader.parquet(source).where(F.col("level").isin(*levels)).select("event_id", "run_id", "level")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(write)
+    query = (chosen.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema("run_id bigint, level string, events bigint").parquet(out)
+    records = spark.read.schema(RECORD_SCHEMA).parquet(out)
+    return records.dropDuplicates(["event_id"]).groupBy("run_id", "level").agg(F.count("*").alias("events"))

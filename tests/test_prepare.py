@@ -1,6 +1,5 @@
 """The preparation plan and loads on a small folder built here (all values made up)."""
 
-import os
 import tempfile
 
 import pytest
@@ -151,7 +150,7 @@ def test_refresh_twice_is_idempotent(spark, plan):
     assert outcomes["T_MISSING"] == "failed"
     assert outcomes["T_LEAD"] == "refused_empty"
     assert outcomes["T_ONE"] == "success"
-    assert not os.path.exists(targets.path("T_MISSING"))
+    assert not targets.exists("T_MISSING")
     fresh = stored_content(plan, targets)
     (row,) = fresh.where(F.col("table_name") == "T_MIXED").where(F.col("values")[0] == "k2").limit(1).collect()
     assert row.values[1] is None  # '' is stored as null
@@ -176,6 +175,24 @@ def test_failed_table_keeps_previous_target(spark, plan):
     assert [r.Key for r in targets.read("T_MISSING").collect()] == ["old"]
 
 
+def test_one_table_that_cannot_be_written_fails_alone(spark, plan):
+    class OneBroken(ParquetTargets):
+        def refresh(self, stored, table):
+            if table == "T_ONE":
+                stored = stored.withColumn("Key", F.raise_error(F.lit("disk full")))
+            super().refresh(stored, table)
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    load_tables(plan, ParquetTargets(spark, root))
+    before = stored_content(plan, ParquetTargets(spark, root)).count()
+    result = load_tables(plan, OneBroken(spark, root))
+    outcomes = {o.table_name: o for o in result.outcomes}
+    assert outcomes["T_ONE"].status == "failed" and "disk full" in outcomes["T_ONE"].error
+    assert outcomes["T_MIXED"].status == "success"
+    assert result.events.where("table_name = 'T_ONE' and level = 'ERROR' and message like 'write failed%'").count() == 1
+    assert stored_content(plan, ParquetTargets(spark, root)).count() == before
+
+
 def test_stack_ordinals_are_dense(plan):
     ords = [r.ordinal for r in plan.stacked.where(F.col("table_name") == "T_TWO").orderBy("ordinal").collect()]
     assert ords == list(range(len(ords)))

@@ -41,7 +41,8 @@ def test_run_severity_stream_matches_batch(spark):
     log = [(i, i % 3, t0 + dt.timedelta(minutes=i), levels[i % 5], "loader", None, "made-up")
            for i in range(60)]
     log += log[:10]  # repeated records
-    log += [(100, 1, t0 - dt.timedelta(minutes=5), "ERROR", "loader", None, "late")]  # logged late
+    log += [(100, 1, t0 - dt.timedelta(minutes=5), "ERROR", "loader", None, "late"),  # logged late
+            (101, 1, t0 - dt.timedelta(days=60), "ERROR", "loader", None, "very late")]
     src = _split(spark, list(log), LOG_SCHEMA, 4, f"{work}/parts")
     import os
     os.makedirs(f"{work}/in")

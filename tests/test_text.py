@@ -80,3 +80,15 @@ def test_national_flags(spark):
     assert rows[0].f == [True, False, False, True]
     assert rows[1].f == [True, True, False]
     assert rows[2].f == [True]
+
+
+def test_cells_and_headers_of_any_length(spark):
+    from sheetlake.functions.names import with_attachment_name
+
+    text = "plain text, " * 2800 + "\\0416" * 2000 + "\\" * 3000
+    row = spark.createDataFrame([(text, 'attachment; x="' + "a;" * 9000 + '"; filename="b.xlsx"', "http://a/c")],
+                                "text string, content_disposition string, url string")
+    assert row.select(T.unescape_unicode(F.col("text"))).first()[0] == (
+        "plain text, " * 2800 + "\u0416" * 2000 + "\\" * 3000)
+    assert row.select(T.unescape_unicode(T.escape_unicode(F.col("text")))).first()[0] == text
+    assert with_attachment_name(row).first().file_name == "b.xlsx"
