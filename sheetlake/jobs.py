@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.functions import text as T
-from sheetlake.inputs import Inputs
+from sheetlake.inputs import Inputs, read_table
 from sheetlake.operators import analytics, audit, clean
 from sheetlake.plans import checks
 from sheetlake.plans.load import LoadResult, load_tables, stored_content, table_counts as _table_counts, with_copies
@@ -306,6 +306,10 @@ def taxpayer_list_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- run log -------------------------------------------------------------------------
 
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.load_history(Inputs(spark, folder).run_log, read_table(spark, folder, "row_counts"))
+
+
 def severity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.severity_counts(Inputs(spark, folder).run_log)
 

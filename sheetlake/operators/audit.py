@@ -187,3 +187,49 @@ def approx_distinct_bins(rows: DataFrame, specs: DataFrame, n_tables: int,
         F.approx_count_distinct(F.when(F.col("bin") != "", F.col("bin")), relative_error)
         .cast("double").alias("distinct_bins")
     )
+
+
+# Reference SQL (DuckDB, tables as views) for `load_history`.
+LOAD_HISTORY_SQL = """
+WITH counted AS (
+  SELECT run_id, table_name,
+         arg_max(row_count, (counted_at, count_id)) FILTER (WHERE stage = 'prepared') AS prepared,
+         arg_max(row_count, (counted_at, count_id)) FILTER (WHERE stage = 'stored') AS stored
+  FROM row_counts WHERE row_count IS NOT NULL GROUP BY run_id, table_name
+), runs AS (
+  SELECT l.run_id, l.table_name, prepared, stored,
+         last_value(stored IGNORE NULLS) OVER (
+           PARTITION BY l.table_name ORDER BY l.run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+         ) AS previous_stored
+  FROM (SELECT DISTINCT run_id, table_name FROM run_log WHERE table_name IS NOT NULL) l
+  LEFT JOIN counted c ON c.run_id = l.run_id AND c.table_name = l.table_name
+)
+SELECT *, stored - previous_stored AS change,
+       (stored - previous_stored)::DOUBLE / nullif(previous_stored, 0) AS change_ratio
+FROM runs
+"""
+
+
+def load_history(run_log: DataFrame, row_counts: DataFrame) -> DataFrame:
+    """Prepared and stored rows per logged run and table, with the change since the run before.
+
+    The latest count of a stage that did not fail is taken. Runs without a
+    stored count are passed over when looking for the previous one.
+    """
+    latest = lambda stage: F.max_by(
+        F.when(F.col("stage") == stage, F.col("row_count")),
+        F.when(F.col("stage") == stage, F.struct("counted_at", "count_id")),
+    ).alias(stage)
+    counted = row_counts.where(F.col("row_count").isNotNull()).groupBy("run_id", "table_name").agg(
+        latest("prepared"), latest("stored")
+    )
+    runs = run_log.where(F.col("table_name").isNotNull()).select("run_id", "table_name").distinct()
+    earlier = Window.partitionBy("table_name").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("stored") - F.col("previous_stored")
+    return (
+        runs.join(counted, ["run_id", "table_name"], "left")
+        .withColumn("previous_stored", F.last("stored", ignorenulls=True).over(earlier))
+        .withColumn("change", change)
+        .withColumn("change_ratio", change.cast("double") / F.nullif(F.col("previous_stored"), F.lit(0)))
+        .select("run_id", "table_name", "prepared", "stored", "previous_stored", "change", "change_ratio")
+    )

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from sheetlake import jobs
-from sheetlake.operators.audit import RUN_SUMMARY_SQL, SEVERITY_COUNTS_SQL, TABLE_RUN_OUTCOMES_SQL
+from sheetlake.operators.audit import LOAD_HISTORY_SQL, RUN_SUMMARY_SQL, SEVERITY_COUNTS_SQL, TABLE_RUN_OUTCOMES_SQL
 from sheetlake.sources.fetches import (
     ATTACHMENT_NAMES_SQL,
     ATTACHMENT_NAMES_STRICT_SQL,
@@ -17,7 +17,7 @@ from sheetlake.sources.fetches import (
 )
 from sheetlake.sources.manifest import NATIONAL_TEXT_COLUMNS_SQL
 
-TABLES = ("load_specs", "listing_pages", "fetched_files", "sheet_rows", "run_log")
+TABLES = ("load_specs", "listing_pages", "fetched_files", "sheet_rows", "run_log", "row_counts")
 CASES = {
     "national_text_columns": NATIONAL_TEXT_COLUMNS_SQL,
     "severity_counts": SEVERITY_COUNTS_SQL,
@@ -28,6 +28,7 @@ CASES = {
     "route_files": ROUTE_FILES_SQL,
     "table_run_outcomes": TABLE_RUN_OUTCOMES_SQL,
     "source_changes": SOURCE_CHANGES_SQL,
+    "load_history": LOAD_HISTORY_SQL,
 }
 NAMING = ("attachment_names", "attachment_names_strict", "route_files")
 
@@ -48,7 +49,8 @@ def _compare(spark, folder, name):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+        if os.path.exists(os.path.join(folder, f"{t}.parquet")):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     df = getattr(jobs, name)(spark, folder)
     want = con.execute(f"SELECT {', '.join(df.columns)} FROM ({CASES[name]})").fetchall()
     got = df.collect()
