@@ -122,8 +122,8 @@ def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Land the current files, then list the workbooks each table will read."""
     p = plan_for(spark, folder)
     current = fetch_ops.current_fetches(p.manifest, p.inputs.fetches)
-    staging.land_files(current, p.inputs.fetches, scratch_dir(spark, "landing"))
-    return checks.stage_sources(p)
+    landed = staging.land_files(current, p.inputs.fetches, scratch_dir(spark, "landing"))
+    return checks.stage_sources(p, landed)
 
 
 # -- archives and workbooks (every kept body) ----------------------------------
@@ -134,7 +134,7 @@ def _all_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
-    return _all_members(spark, folder).drop("content")
+    return _all_members(spark, folder).drop("content", "packed")
 
 
 def _all_sheets(spark: SparkSession, folder: str) -> DataFrame:

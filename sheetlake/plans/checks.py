@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.names import extension
-from sheetlake.plans.prepare import LoadPlan, bounded_broadcast
+from sheetlake.plans.prepare import SHEET_KEY, LoadPlan, bounded_broadcast, pos_struct
+from sheetlake.session import small_side, stage
+from sheetlake.sources.archives import expand_archives
 
 OPTION_LISTS = ("sheet", "skip_row", "last_row")
 
@@ -34,26 +36,30 @@ def rejected_files(plan: LoadPlan) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def stage_sources(plan: LoadPlan) -> DataFrame:
+def stage_sources(plan: LoadPlan, landed: DataFrame) -> DataFrame:
     """The workbooks each table will read, with the source's options.
 
-    A workbook is member 0; an archive with a kept body gives its workbook
-    members; an archive already staged gives the members present in
+    A workbook is member 0; an archive with a kept body, read from the
+    `landed` files, gives its workbook members; an archive without one gives the members present in
     sheet_rows. Rejected files, unreadable archives and sources without a
     fetch give no row. kind is 'xlsx' or 'xls' from the member name's last
     extension, else the file name's.
     """
     sf = plan.source_files.where(F.col("fetch_id").isNotNull() & (F.col("class") != "rejected"))
-    base = sf.select("table_name", "source_no", "fetch_id", "file_name", "class", "has_body",
+    base = sf.select("table_name", "source_no", "fetch_id", "file_name", "extension", "class", "has_body",
                      "sheet", "skip_row", "last_row")
     workbooks = base.where(F.col("class") == "workbook").select(
         "*", F.lit(0).alias("member_no"), F.lit(None).cast("string").alias("member_name")
     )
-    kept = plan.members.where(F.col("error").isNull()).select("fetch_id", "member_no", "member_name")
     staged = plan.staged_rows.select("fetch_id", "member_no", "member_name").dropDuplicates(
         ["fetch_id", "member_no"]
     )
     archives = base.where(F.col("class") == "archive")
+    bodies = landed.select("table_name", "source_no", F.col("content").alias("body")).join(
+        bounded_broadcast(archives, plan.n_sources), ["table_name", "source_no"]
+    )
+    kept = expand_archives(bodies).where(F.col("error").isNull()).select(
+        "fetch_id", "member_no", "member_name").distinct()
     from_kept = archives.where(F.col("has_body")).join(kept, "fetch_id")
     from_staged = archives.where(~F.col("has_body")).join(staged, "fetch_id")
     rows = workbooks.unionByName(from_kept).unionByName(from_staged)
@@ -79,15 +85,23 @@ def width_mismatches(plan: LoadPlan) -> DataFrame:
 
 
 def trim_report(plan: LoadPlan) -> DataFrame:
-    """Per table: rows before the cut, after the table-scope and per-sheet cuts, and the cut row."""
-    before = plan.cleaned.groupBy("table_name").agg(F.count("*").alias("rows_before"))
-    before = before.join(plan.first_blank(), "table_name", "left")
-    after = plan.cut.groupBy("table_name").agg(F.count("*").alias("rows_after"))
-    per_sheet = plan.cut_per_sheet.groupBy("table_name").agg(F.count("*").alias("rows_after_per_sheet"))
-    return before.join(after, "table_name", "left").join(per_sheet, "table_name", "left").select(
-        "table_name", "rows_before",
-        F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
-        F.coalesce("rows_after_per_sheet", F.lit(0)).alias("rows_after_per_sheet"),
+    """Per table: rows before the cut, after the table-scope and per-sheet cuts, and the cut row.
+
+    Both cuts come from each sheet's first blank key, so the rows are read once
+    to find the cuts and once to count.
+    """
+    by_sheet = stage(plan.first_blank_per_sheet(), f"{plan.work_dir}/trim_cuts")
+    by_table = by_sheet.withColumnRenamed("cut", "row_no").groupBy("table_name").agg(F.min(pos_struct()).alias("cut"))
+    rows = plan.cleaned.join(small_side(by_sheet.withColumnRenamed("cut", "sheet_cut")), SHEET_KEY, "left").join(
+        bounded_broadcast(by_table, plan.n_tables), "table_name", "left"
+    )
+    return rows.groupBy("table_name").agg(
+        F.count("*").alias("rows_before"),
+        F.count_if(F.col("cut").isNull() | (pos_struct() < F.col("cut"))).alias("rows_after"),
+        F.count_if(F.col("sheet_cut").isNull() | (F.col("row_no") < F.col("sheet_cut"))).alias("rows_after_per_sheet"),
+        F.max("cut").alias("cut"),
+    ).select(
+        "table_name", "rows_before", "rows_after", "rows_after_per_sheet",
         F.col("cut.source_no").alias("cut_source_no"), F.col("cut.member_no").alias("cut_member_no"),
         F.col("cut.sheet_no").alias("cut_sheet_no"), F.col("cut.row_no").alias("cut_row_no"),
     )

@@ -9,7 +9,7 @@ DataFrame:
       -> table grid (select_sheets) -> row_range -> stack -> bind
       -> blank tokens -> cut at first blank key -> prepared rows
 
-Partitioning: the grid is shuffled once, by (fetch_id, member_no, sheet_no,
+Partitioning: the selected grid rows are shuffled once, by (fetch_id, member_no, sheet_no,
 block), a block being 2**16 consecutive row numbers of a sheet. That shuffle
 removes repeated staged rows and also serves the numbering of rows within
 blocks, whose window keys contain it, so no task holds more than one block of
@@ -185,42 +185,18 @@ class LoadPlan:
         """Every sheet of the files to decode, without bytes (for checks and listings)."""
         return list_sheets(expand_archives(self.files_to_decode))
 
-    @cached_property
-    def members(self) -> DataFrame:
-        """Members of the files to decode: fetch_id, member_no, member_name, error."""
-        listed = self.listed_sheets
-        ok = listed.where(F.col("member_no").isNotNull()).select(
-            "fetch_id", "member_no", "member_name", F.lit(None).cast("string").alias("error")
-        ).dropDuplicates(["fetch_id", "member_no"])
-        bad = listed.where(F.col("member_no").isNull()).select("fetch_id", "member_no", "member_name", "error")
-        return ok.unionByName(bad)
-
     @cached_property
     def file_errors(self) -> DataFrame:
         """fetch_id, error for files whose archive or workbook cannot be read."""
         return self.decoded.where(F.col("error").isNotNull()).select("fetch_id", "error").distinct()
 
-    @cached_property
-    def grid(self) -> DataFrame:
-        """Staged and decoded grid rows, each physical row once.
-
-        Shuffled by (fetch_id, member_no, sheet_no, block): the repeat removal
-        and the numbering within blocks share this one exchange, and a sheet
-        with many rows is spread over as many tasks as it has blocks. Repeated
-        staged rows are exact copies (so they share a block), and removing them
-        is a `distinct` over all columns, a hash aggregation with no buffer
-        (dropping duplicates by key would carry the cell arrays in the
-        aggregation buffer and sort instead).
-        """
-        return self.grid_with_repeats.repartition("fetch_id", "member_no", "sheet_no", "block").distinct()
-
     @cached_property
     def grid_with_repeats(self) -> DataFrame:
         """Staged and decoded grid rows, repeated staged rows included (no shuffle).
 
         Repeats are exact copies, so minima, maxima and distinct counts over
-        this frame equal those over `grid`; aggregates use it to skip the
-        grid's shuffle.
+        this frame equal those over each row once; aggregates use it to skip
+        the grid's shuffle.
         """
         cols = ["fetch_id", "member_no", "member_name", "sheet_no", "sheet_name", "row_no", "cells"]
         rows = self.staged_rows.select(*cols).unionByName(self.decoded_rows.select(*cols))
@@ -273,8 +249,20 @@ class LoadPlan:
 
     @cached_property
     def table_grid(self) -> DataFrame:
-        """select_sheets over the grid (repeats removed)."""
-        return self.table_grid_of(self.grid)
+        """select_sheets over the grid, each physical row once.
+
+        Rows of superseded files and of sheets that no source selects are
+        dropped before the shuffle, and so are those outside a source's row
+        range where only `ranged` is read. The shuffle is by (fetch_id,
+        member_no, sheet_no, block): the repeat removal and the numbering
+        within blocks share it, and a sheet with many rows is spread over as
+        many tasks as it has blocks. Repeated staged rows are exact copies (so
+        they share a block), and removing them is a `distinct` over all
+        columns, a hash aggregation with no buffer (dropping duplicates by key
+        would carry the cell arrays in the aggregation buffer and sort instead).
+        """
+        rows = self.table_grid_of(self.grid_with_repeats)
+        return rows.repartition("fetch_id", "member_no", "sheet_no", "block").distinct()
 
     @cached_property
     def ranged(self) -> DataFrame:

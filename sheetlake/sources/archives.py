@@ -20,12 +20,13 @@ from sheetlake.functions.names import WORKBOOK_EXTENSIONS
 
 MEMBER_SCHEMA = (
     "fetch_id bigint, member_no int, member_name string, bytes bigint, md5 string, "
-    "error string, content binary"
+    "error string, content binary, packed boolean"
 )
 
-# Members larger than this are refused: a Spark binary value holds at most 2 GiB.
+# A Spark binary value holds at most 2 GiB. The content of a larger member is its whole
+# archive instead, marked as packed; `member_bytes` gives the member.
 MAX_MEMBER_BYTES = 2**31 - 1
-# Flush an output batch once it holds this many content bytes.
+# An output batch holds at most this many content bytes, or one member.
 FLUSH_BYTES = 64 * 2**20
 
 try:
@@ -43,82 +44,97 @@ def member_extension(name: str) -> str | None:
     return segment[dot:]
 
 
-def _zip_members(body: bytes):
-    with zipfile.ZipFile(io.BytesIO(body)) as zf:
-        members = []
-        for no, info in enumerate(zf.infolist()):
-            if member_extension(info.filename) not in WORKBOOK_EXTENSIONS:
-                continue
-            if info.file_size > MAX_MEMBER_BYTES:
-                raise ValueError("member too large")
-            members.append((no, info.filename, zf.read(info)))
-        return members
+def _open_archive(ext: str | None, body: bytes):
+    if ext == ".zip":
+        return zipfile.ZipFile(io.BytesIO(body))
+    if ext == ".rar" and rarfile is not None:
+        return rarfile.RarFile(io.BytesIO(body))
+    raise ValueError("no decoder for this archive")
 
 
-def _rar_members(body: bytes):
-    if rarfile is None:
-        raise ValueError("no RAR decoder installed")
-    with rarfile.RarFile(io.BytesIO(body)) as rf:
-        members = []
-        for no, info in enumerate(rf.infolist()):
-            if member_extension(info.filename) in WORKBOOK_EXTENSIONS:
-                members.append((no, info.filename, rf.read(info)))
-        return members
+def _size_and_md5(stream) -> tuple[int, str]:
+    size, md5 = 0, hashlib.md5()
+    while chunk := stream.read(1 << 20):
+        size += len(chunk)
+        md5.update(chunk)
+    return size, md5.hexdigest()
 
 
-def expand_one(file_class: str, ext: str | None, body: bytes):
-    """(member_no, member_name, bytes, md5, error, content) rows of one file."""
+def _checked_members(ext: str | None, body: bytes):
+    """(archive, [(member_no, member, bytes, md5)]) of an archive whose workbook members all read well."""
+    archive = _open_archive(ext, body)
+    found = []
+    for no, member in enumerate(archive.infolist()):
+        if member_extension(member.filename) in WORKBOOK_EXTENSIONS:
+            with archive.open(member) as stream:
+                found.append((no, member, *_size_and_md5(stream)))
+    return archive, found
+
+
+def expand_one(file_class: str, ext: str | None, body: bytes, largest: int = MAX_MEMBER_BYTES):
+    """Rows (columns of MEMBER_SCHEMA after fetch_id) of one file, one member in memory at a time."""
     if file_class == "workbook":
-        return [(0, None, len(body), hashlib.md5(body).hexdigest(), None, body)]
+        yield 0, None, len(body), hashlib.md5(body).hexdigest(), None, body, False
+        return
     try:
-        if ext == ".zip":
-            members = _zip_members(body)
-        elif ext == ".rar":
-            members = _rar_members(body)
-        else:
-            raise ValueError("not an archive")
+        archive, found = _checked_members(ext, body)
     except Exception:
-        return [(None, None, None, None, "unreadable_archive", None)]
-    return [(no, name, len(data), hashlib.md5(data).hexdigest(), None, data)
-            for no, name, data in members]
-
-
-def _expand_batches(batches):
-    schema = _member_arrow_schema()
-    cols = {f.name: [] for f in schema}
-    held = 0
-    for batch in batches:
-        d = batch.to_pydict()
-        for fid, cls, ext, body in zip(d["fetch_id"], d["class"], d["extension"], d["body"]):
-            for row in expand_one(cls, ext, body):
-                for name, value in zip(schema.names, (fid,) + row):
-                    cols[name].append(value)
-                held += len(row[-1] or b"")
-                if held >= FLUSH_BYTES:
-                    yield pa.RecordBatch.from_pydict(cols, schema=schema)
-                    cols = {f.name: [] for f in schema}
-                    held = 0
-    if cols["fetch_id"]:
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+        yield None, None, None, None, "unreadable_archive", None, False
+        return
+    with archive:
+        for no, member, size, md5 in found:
+            packed = size > largest
+            yield no, member.filename, size, md5, None, body if packed else archive.read(member), packed
+
+
+def member_bytes(content: bytes, packed: bool, member_no: int) -> bytes:
+    """A member's own bytes, read from its archive where that carries it."""
+    if not packed:
+        return content
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        return archive.read(archive.infolist()[member_no])
+
+
+def _expand_with(largest: int):
+    def run(batches):
+        schema = _member_arrow_schema()
+        cols = {name: [] for name in schema.names}
+        held = 0
+        for batch in batches:
+            d = batch.to_pydict()
+            for fid, cls, ext, body in zip(d["fetch_id"], d["class"], d["extension"], d["body"]):
+                for row in expand_one(cls, ext, body, largest):
+                    size = len(row[5] or b"")
+                    if held and held + size > FLUSH_BYTES:
+                        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                        cols = {name: [] for name in schema.names}
+                        held = 0
+                    for name, value in zip(schema.names, (fid, *row)):
+                        cols[name].append(value)
+                    held += size
+        if cols["fetch_id"]:
+            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+    return run
 
 
 def _member_arrow_schema() -> pa.Schema:
     return pa.schema([
         ("fetch_id", pa.int64()), ("member_no", pa.int32()), ("member_name", pa.string()),
         ("bytes", pa.int64()), ("md5", pa.string()), ("error", pa.string()),
-        ("content", pa.binary()),
+        ("content", pa.binary()), ("packed", pa.bool_()),
     ])
 
 
-def expand_archives(files: DataFrame) -> DataFrame:
+def expand_archives(files: DataFrame, largest: int = MAX_MEMBER_BYTES) -> DataFrame:
     """Members of each routed file: columns of MEMBER_SCHEMA.
 
     `files` needs fetch_id, class ('workbook' or 'archive'), extension and a
     non-null body. Files are spread over tasks by fetch_id first, so one
-    task opens one archive at a time and big archives do not pile up.
+    task opens one archive at a time and big archives do not pile up. Members of
+    more than `largest` bytes are carried as their archive.
     """
     inputs = files.select("fetch_id", "class", "extension", "body").where(
         F.col("body").isNotNull() & F.col("class").isin("workbook", "archive")
     )
     n = max(files.sparkSession.sparkContext.defaultParallelism, 1)
-    return inputs.repartition(n, "fetch_id").mapInArrow(_expand_batches, MEMBER_SCHEMA)
+    return inputs.repartition(n, "fetch_id").mapInArrow(_expand_with(largest), MEMBER_SCHEMA)

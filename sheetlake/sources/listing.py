@@ -22,69 +22,123 @@ ANCHOR_SCHEMA = (
     "anchor_no int, href string, found boolean"
 )
 
-# Elements that never have content, so they are never pushed on the stack.
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
+# Groups of elements as HTML5 tree building names them.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SCOPE = frozenset("applet caption html marquee object table td template th".split())
+CLOSES_P = HEADINGS | frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form header hgroup hr li listing main menu nav ol p plaintext pre search section summary table "
+    "ul xmp".split()
 )
-# An opening tag of the key implicitly closes an open element of the listed names.
-IMPLIED_CLOSE = {
-    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "p": ("p",),
-    "option": ("option",), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
+SPECIAL = SCOPE | CLOSES_P | VOID | frozenset(
+    "body button colgroup frameset head iframe noembed noframes noscript script select style tbody "
+    "textarea tfoot thead title tr".split()
+)
+LIST_LIMITS = SPECIAL - {"address", "div", "p"}
+# Table parts and the elements they are placed in directly.
+TABLE_PARTS = {
+    "caption": {"table"}, "colgroup": {"table"}, "tbody": {"table"}, "thead": {"table"}, "tfoot": {"table"},
+    "tr": {"tbody", "thead", "tfoot", "table"},
+    "td": {"tr", "tbody", "thead", "tfoot", "table"}, "th": {"tr", "tbody", "thead", "tfoot", "table"},
 }
 
 
 class ContainerAnchors(HTMLParser):
     """Hrefs of the `a` elements inside the first element with a given tag and id.
 
-    Keeps a stack of open elements: an end tag closes the nearest open element
-    of its name and everything opened after it, and an unmatched end tag is
-    ignored, as HTML5 tree building does for these elements. A container that
-    is never closed runs to the end of the document.
+    Keeps the stack of open elements and closes them as HTML5 tree building
+    does: by end tags within their scope, and by start tags that imply an end.
+    A container that is never closed runs to the end of the document.
     """
 
     def __init__(self, tag: str, element_id: str):
         super().__init__(convert_charrefs=True)
         self.tag = tag.lower()
         self.element_id = element_id
-        self.stack: list[str] = []
-        self.depth: int | None = None
-        self.done = False
+        self.stack: list[tuple[str, bool]] = []  # name, whether it is the container
         self.found = False
+        self.done = False
         self.hrefs: list[str] = []
 
     def handle_starttag(self, tag, attrs):
+        if tag in TABLE_PARTS and self._nearest({"table"}, {"template"}) is None:
+            return  # outside a table these tags make no element
+        self._close_before(tag)
         if self.done:
             return
-        closes = IMPLIED_CLOSE.get(tag)
-        if closes and self.stack and self.stack[-1] in closes:
-            self._pop_to(len(self.stack) - 1)
-        if self.depth is None and tag == self.tag and dict(attrs).get("id") == self.element_id:
+        is_container = not self.found and tag == self.tag and dict(attrs).get("id") == self.element_id
+        if is_container:
             self.found = True
-            self.depth = len(self.stack)
-        elif self.depth is not None and tag == "a":
+            self.done = tag in VOID
+        elif self.found and tag == "a":
             href = dict(attrs).get("href")
             if href is not None:
                 self.hrefs.append(href)
-        if tag not in VOID_ELEMENTS:
-            self.stack.append(tag)
+        if tag not in VOID:
+            self.stack.append((tag, is_container))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS and self.stack and self.stack[-1] == tag:
-            self._pop_to(len(self.stack) - 1)
+        # Only in drawings and formulas does the slash close an element.
+        if self.stack and self.stack[-1][0] == tag and self._nearest({"svg", "math"}, set()) is not None:
+            self._close(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
-        if self.done:
+        if tag in ("html", "body"):
+            return  # what follows still belongs to the body
+        names, limits = {tag}, SPECIAL
+        if tag in TABLE_PARTS or tag == "table":
+            limits = {"table", "template"}
+        elif tag in HEADINGS:
+            names, limits = HEADINGS, SCOPE
+        elif tag == "p":
+            limits = SCOPE | {"button"}
+        elif tag == "li":
+            limits = SCOPE | {"ol", "ul"}
+        elif tag in SPECIAL or tag in FORMATTING:
+            limits = SCOPE
+        at = self._nearest(names, limits)
+        if at is None:
             return
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i] == tag:
-                self._pop_to(i)
-                return
-
-    def _pop_to(self, index: int):
-        del self.stack[index:]
-        if self.depth is not None and index <= self.depth:
-            self.done = True
+        if tag in FORMATTING and any(name in SPECIAL for name, _ in self.stack[at + 1:]):
+            self.done = self.done or self.stack[at][1]
+            del self.stack[at]  # the blocks opened in it stay open
+        else:
+            self._close(at)
+
+    def _close_before(self, tag: str):
+        """Close what a start tag ends."""
+        if tag in TABLE_PARTS:
+            self._close(self._nearest(TABLE_PARTS[tag], set()) + 1)
+        elif tag == "li":
+            self._close(self._nearest({"li"}, LIST_LIMITS))
+        elif tag in ("dd", "dt"):
+            self._close(self._nearest({"dd", "dt"}, LIST_LIMITS))
+        elif tag == "button":
+            self._close(self._nearest({"button"}, SCOPE))
+        elif tag == "a":
+            self.handle_endtag("a")
+        if tag in CLOSES_P:
+            self._close(self._nearest({"p"}, SCOPE | {"button"}))
+        open_name = self.stack[-1][0] if self.stack else None
+        if (tag in HEADINGS and open_name in HEADINGS) or (tag in ("option", "optgroup") and open_name == "option"):
+            self._close(len(self.stack) - 1)
+
+    def _nearest(self, names, limits) -> int | None:
+        """Place of the innermost open element of `names`, unless one of `limits` is further in."""
+        for at in range(len(self.stack) - 1, -1, -1):
+            if self.stack[at][0] in names:
+                return at
+            if self.stack[at][0] in limits:
+                return None
+        return None
+
+    def _close(self, at: int | None):
+        if at is not None:
+            self.done = self.done or any(is_container for _, is_container in self.stack[at:])
+            del self.stack[at:]
 
 
 def container_hrefs(html: str, tag: str, element_id: str) -> tuple[bool, list[str]]:

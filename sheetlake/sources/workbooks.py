@@ -1,7 +1,7 @@
 """Workbook decoding jobs: list sheets, decode sheets to grid rows, typed cells.
 
 `list_sheets` opens each member once to list its sheets. Decoding works on
-units (`plan_units`): a small member's wanted sheets are decoded together in
+units (`plan_units`): a small member's sheets are decoded together in
 one task, while a large member's sheets are fanned out to separate tasks, so
 a workbook with one sheet per region is decoded by many tasks at once. The format comes from the bytes (a zip holding the workbook
 part is .xlsx, the compound-file signature is .xls), never from the name.
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.sources import xls, xlsx
+from sheetlake.sources.archives import member_bytes
 
 SHEET_SCHEMA = (
     "fetch_id bigint, member_no int, member_name string, sheet_no int, sheet_name string, "
@@ -95,17 +96,18 @@ def _list_batches(batches):
     out = _Batches(_SHEET_ARROW, flush_rows=64)
     for batch in batches:
         d = batch.to_pydict()
-        for fid, mno, mname, error, content in zip(
-            d["fetch_id"], d["member_no"], d["member_name"], d["error"], d["content"]
+        for fid, mno, mname, error, content, packed in zip(
+            d["fetch_id"], d["member_no"], d["member_name"], d["error"], d["content"], d["packed"]
         ):
             if error is not None or content is None:
                 rows = [(fid, mno, mname, None, None, None, error or "unreadable_workbook")]
             else:
-                fmt = detect_format(content)
+                data = member_bytes(content, packed, mno)
+                fmt = detect_format(data)
                 try:
                     if fmt is None:
                         raise xlsx.NotAWorkbook("neither format")
-                    wb = open_workbook(content, fmt)
+                    wb = open_workbook(data, fmt)
                     rows = [(fid, mno, mname, i, name, fmt, None)
                             for i, (name, _) in enumerate(wb.sheets)]
                 except Exception:
@@ -119,16 +121,20 @@ def _list_batches(batches):
         yield last
 
 
+def _with_content(members: DataFrame) -> DataFrame:
+    packed = F.col("packed") if "packed" in members.columns else F.lit(False).alias("packed")
+    return members.select("fetch_id", "member_no", "member_name", "error", "content", packed)
+
+
 def list_sheets(members: DataFrame) -> DataFrame:
     """Sheets of each member in workbook order (SHEET_SCHEMA).
 
-    `members` needs fetch_id, member_no, member_name, error and content. A
-    member that is neither format or cannot be opened gives one row with
+    `members` needs fetch_id, member_no, member_name, error, content, and packed
+    if some contents are archives. A member that is neither format or cannot be opened gives one row with
     error 'unreadable_workbook'; a member that already carries an error (an
     unreadable archive) passes through with it.
     """
-    inputs = members.select("fetch_id", "member_no", "member_name", "error", "content")
-    return inputs.mapInArrow(_list_batches, SHEET_SCHEMA)
+    return _with_content(members).mapInArrow(_list_batches, SHEET_SCHEMA)
 
 
 def without_failed(decoded: DataFrame) -> DataFrame:
@@ -156,41 +162,42 @@ FANOUT_BYTES = 32 * 2**20
 
 UNIT_SCHEMA = (
     "fetch_id bigint, member_no int, member_name string, sheet_nos array<int>, "
-    "sheet_names array<string>, format string, error string, content binary"
+    "sheet_names array<string>, checked array<int>, format string, error string, "
+    "content binary, packed boolean"
 )
 _UNIT_ARROW = pa.schema([
     ("fetch_id", pa.int64()), ("member_no", pa.int32()), ("member_name", pa.string()),
     ("sheet_nos", pa.list_(pa.int32())), ("sheet_names", pa.list_(pa.string())),
-    ("format", pa.string()), ("error", pa.string()), ("content", pa.binary()),
+    ("checked", pa.list_(pa.int32())), ("format", pa.string()), ("error", pa.string()),
+    ("content", pa.binary()), ("packed", pa.bool_()),
 ])
 
 
 def _units_with(fanout_bytes: int):
     def run(batches):
-        out = _Batches(_UNIT_ARROW, flush_rows=16)
+        out = _Batches(_UNIT_ARROW, flush_rows=1)
         for batch in batches:
             d = batch.to_pydict()
-            for fid, mno, mname, error, content, every, chosen in zip(
+            for fid, mno, mname, error, content, packed, every, chosen in zip(
                 d["fetch_id"], d["member_no"], d["member_name"], d["error"], d["content"],
-                d["all_sheets"], d["sheets"],
+                d["packed"], d["all_sheets"], d["sheets"],
             ):
-                units = []
                 if error is not None or content is None:
-                    units = [(None, None, None, error or "unreadable_workbook", None)]
+                    units = [(None, None, None, None, error or "unreadable_workbook", None, False)]
                 else:
-                    fmt = detect_format(content)
+                    data = member_bytes(content, packed, mno)
+                    fmt = detect_format(data)
                     try:
                         if fmt is None:
                             raise xlsx.NotAWorkbook("neither format")
-                        names = [name for name, _ in open_workbook(content, fmt).sheets]
-                        wanted = set(chosen or [])
-                        picked = [i for i in range(len(names)) if every or i in wanted]
-                        if len(content) >= fanout_bytes and len(picked) > 1:
-                            units = [([i], [names[i]], fmt, None, content) for i in picked]
-                        elif picked:
-                            units = [(picked, [names[i] for i in picked], fmt, None, content)]
+                        names = [name for name, _ in open_workbook(data, fmt).sheets]
+                        picked = [i for i in range(len(names)) if every or i in (chosen or [])]
+                        others = [i for i in range(len(names)) if i not in picked]
+                        n = max(len(picked), 1) if len(data) >= fanout_bytes else 1
+                        units = [(picked[k::n], [names[i] for i in picked[k::n]], others[k::n], fmt, None,
+                                  content, packed) for k in range(n)]
                     except Exception:
-                        units = [(None, None, fmt, "unreadable_workbook", None)]
+                        units = [(None, None, None, fmt, "unreadable_workbook", None, False)]
                 for unit in units:
                     ready = out.add((fid, mno, mname) + unit)
                     if ready is not None:
@@ -206,12 +213,14 @@ def plan_units(members: DataFrame, wanted: DataFrame | None = None,
     """Decode units (UNIT_SCHEMA) of each member: which of its sheets to decode, and how.
 
     `wanted` (fetch_id, all_sheets, sheets) limits a file to the sheets its
-    sources select; without it every sheet is decoded. A member smaller than
+    sources select; without it every sheet is decoded. The other sheets are
+    `checked`: read, but without rows, since a workbook with an unreadable
+    sheet fails as a whole. A member smaller than
     `fanout_bytes` is one unit holding all its wanted sheets; a larger one
     gives one unit per sheet, so its sheets are decoded by parallel tasks.
     Members carrying an error, or that cannot be opened, give an error unit.
     """
-    m = members.select("fetch_id", "member_no", "member_name", "error", "content")
+    m = _with_content(members)
     if wanted is None:
         m = m.withColumn("all_sheets", F.lit(True)).withColumn("sheets", F.lit(None).cast("array<int>"))
     else:
@@ -223,16 +232,19 @@ def _decode_unit_batches(batches):
     out = _Batches(_GRID_ARROW)
     for batch in batches:
         d = batch.to_pydict()
-        for fid, mno, mname, snos, snames, fmt, error, content in zip(
+        for fid, mno, mname, snos, snames, checked, fmt, error, content, packed in zip(
             d["fetch_id"], d["member_no"], d["member_name"], d["sheet_nos"], d["sheet_names"],
-            d["format"], d["error"], d["content"],
+            d["checked"], d["format"], d["error"], d["content"], d["packed"],
         ):
             rows = []
             if error is not None:
                 rows = [(fid, mno, mname, None, None, None, None, error)]
             else:
                 try:
-                    wb = open_workbook(content, fmt)
+                    wb = open_workbook(member_bytes(content, packed, mno), fmt)
+                    for sno in checked:
+                        for _ in wb.rows(sno):
+                            pass
                     for sno, sname in zip(snos, snames):
                         for row_no, cells in wb.rows(sno):
                             ready = out.add((fid, mno, mname, sno, sname, row_no, cells, None))
@@ -264,19 +276,22 @@ def _cell_unit_batches(batches):
     out = _Batches(_CELL_ARROW)
     for batch in batches:
         d = batch.to_pydict()
-        for fid, mno, snos, fmt, content in zip(
-            d["fetch_id"], d["member_no"], d["sheet_nos"], d["format"], d["content"]
+        for fid, mno, snos, fmt, content, packed in zip(
+            d["fetch_id"], d["member_no"], d["sheet_nos"], d["format"], d["content"], d["packed"]
         ):
             try:
-                wb = open_workbook(content, fmt)
-                rows = [(sno, row) for sno in snos for row in wb.typed_cells(sno)]
+                wb = open_workbook(member_bytes(content, packed, mno), fmt)
+                for sno in snos:  # a workbook that fails anywhere gives no cells
+                    for _ in wb.typed_cells(sno):
+                        pass
             except Exception:
                 continue
-            for sno, (row_no, cells) in rows:
-                for col, kind, text in cells:
-                    ready = out.add((fid, mno, sno, row_no, col, kind, text))
-                    if ready is not None:
-                        yield ready
+            for sno in snos:
+                for row_no, cells in wb.typed_cells(sno):
+                    for col, kind, text in cells:
+                        ready = out.add((fid, mno, sno, row_no, col, kind, text))
+                        if ready is not None:
+                            yield ready
     last = out.flush()
     if last is not None:
         yield last
@@ -287,5 +302,5 @@ def typed_cells_of_units(units: DataFrame) -> DataFrame:
     good = units.where(F.col("error").isNull())
     n = max(units.sparkSession.sparkContext.defaultParallelism, 1)
     return good.repartition(n, "fetch_id", "member_no", F.get("sheet_nos", 0)).select(
-        "fetch_id", "member_no", "sheet_nos", "format", "content"
+        "fetch_id", "member_no", "sheet_nos", "format", "content", "packed"
     ).mapInArrow(_cell_unit_batches, CELL_SCHEMA)

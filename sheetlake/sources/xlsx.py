@@ -14,10 +14,12 @@ import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree.ElementTree import iterparse
+from xml.parsers import expat
 
 from sheetlake.sources.render import render_bool, render_date, render_number
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_ROW = f"{_MAIN[1:]}row"  # as expat names it
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _OFFICE_DOC = "http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument"
@@ -198,9 +200,7 @@ class Workbook:
         kind is 's' text, 'n' number, 'd' date-formatted number, 'b' boolean or
         'e' error; only cells with a value are listed.
         """
-        part = self.sheets[sheet_no][1]
-        if part is None or not _has(self.zf, part):
-            raise NotAWorkbook(f"missing sheet part for sheet {sheet_no}")
+        part = self._part(sheet_no)
         strings = None
         dates = self.date_styles
         next_row = 0
@@ -270,39 +270,51 @@ class Workbook:
             elif tag == f"{_MAIN}sheetData":
                 el.clear()
 
+    def rows_ascend(self, sheet_no: int) -> bool:
+        """Whether the sheet's row elements are in ascending order, each row once."""
+        last, ascend = -1, True
+
+        def start(tag, attributes):
+            nonlocal last, ascend
+            if tag == _ROW:
+                r = attributes.get("r")
+                row_no = int(r) - 1 if r and r.isdigit() else last + 1
+                ascend = ascend and row_no > last
+                last = row_no
+
+        parser = expat.ParserCreate(namespace_separator="}")
+        parser.StartElementHandler = start
+        with self.zf.open(self._part(sheet_no)) as part:
+            parser.ParseFile(part)
+        return ascend
+
     def rows(self, sheet_no: int) -> Iterator[tuple[int, list[str | None]]]:
-        """Physical rows 0..last row with text, gaps as [], cells padded with None.
+        """Physical rows 0..last row with a value, gaps as [], cells padded with None.
 
-        Rows are streamed; a sheet whose row elements are out of order (which
-        ECMA-376 forbids, but writers produce) is read again and sorted.
+        Rows are streamed. Only a sheet whose row elements are out of order (which
+        ECMA-376 forbids, but writers produce) is held and sorted first.
         """
-        try:
-            yield from _physical_rows(self.typed_cells(sheet_no), strict=True)
-        except _Unordered:
+        typed = self.typed_cells(sheet_no)
+        if not self.rows_ascend(sheet_no):
             merged: dict[int, list] = {}
-            for row_no, cells in self.typed_cells(sheet_no):
+            for row_no, cells in typed:
                 merged.setdefault(row_no, []).extend(cells)
-            yield from _physical_rows(sorted(merged.items()), strict=False)
-
-
-class _Unordered(Exception):
-    pass
-
+            typed = sorted(merged.items())
+        following = 0
+        for row_no, cells in typed:
+            if not cells:
+                continue
+            for gap in range(following, row_no):
+                yield gap, []
+            texts = {col: text for col, _, text in cells}
+            yield row_no, [texts.get(i) for i in range(max(texts) + 1)]
+            following = row_no + 1
 
-def _physical_rows(typed, strict: bool):
-    emitted = -1
-    last_seen = -1
-    for row_no, cells in typed:
-        if strict and row_no <= last_seen:
-            raise _Unordered()
-        last_seen = row_no
-        texts = {col: text for col, _, text in cells if text is not None}
-        if not texts:
-            continue
-        for gap in range(emitted + 1, row_no):
-            yield gap, []
-        yield row_no, [texts.get(i) for i in range(max(texts) + 1)]
-        emitted = row_no
+    def _part(self, sheet_no: int) -> str:
+        part = self.sheets[sheet_no][1]
+        if part is None or not _has(self.zf, part):
+            raise NotAWorkbook(f"missing sheet part for sheet {sheet_no}")
+        return part
 
 
 def _has(zf: zipfile.ZipFile, name: str) -> bool:

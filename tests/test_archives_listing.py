@@ -1,6 +1,10 @@
 """Archive expansion, sheet decoding jobs and listing-page link discovery."""
 
 import datetime as dt
+import io
+import zipfile
+
+import pytest
 
 from builders import xlsx_bytes, zip_bytes
 from sheetlake.sources import listing
@@ -113,3 +117,48 @@ def test_fanned_out_decoding_matches_grouped(spark):
 
     assert rows(grouped) == rows(fanned) == [
         (0, "A", 0, ("a0",)), (0, "A", 1, ()), (0, "A", 2, (None, "a2")), (2, "C", 0, ("c0",))]
+
+
+def test_unreadable_sheet_fails_the_workbook_though_not_selected(spark):
+    from sheetlake.sources.workbooks import decode_units, plan_units, without_failed
+
+    book = xlsx_bytes([("A", {0: {0: "a0"}}), ("B", {0: {0: "b0"}})])
+    parts = zipfile.ZipFile(io.BytesIO(book))
+    damaged = zip_bytes([  # made up: the second sheet ends early
+        (name, parts.read(name)[:-20] if name.endswith("sheet2.xml") else parts.read(name)) for name in parts.namelist()
+    ])
+    members = spark.createDataFrame([(1, 0, None, None, damaged), (2, 0, None, None, book)],
+                                    "fetch_id bigint, member_no int, member_name string, error string, content binary")
+    wanted = spark.createDataFrame([(1, False, [0]), (2, False, [0])],
+                                   "fetch_id bigint, all_sheets boolean, sheets array<int>")
+    for fanout in (0, 1 << 20):
+        rows = without_failed(decode_units(plan_units(members, wanted, fanout))).collect()
+        assert sorted((r.fetch_id, r.cells, r.error) for r in rows) == [
+            (1, None, "unreadable_workbook"), (2, ["a0"], None)]
+
+
+def test_members_beyond_the_size_of_a_value_are_read_from_their_archive(spark):
+    archive = zip_bytes([("notes.txt", b"made-up notes"), ("b.xlsx", BOOK), ("c.xlsx", BOOK)])
+    files = spark.createDataFrame([(1, "archive", ".zip", archive)],
+                                  "fetch_id bigint, class string, extension string, body binary")
+    plain, packed = expand_archives(files), expand_archives(files, largest=10)
+    assert [r.packed for r in packed.collect()] == [True, True]
+    facts = ["member_no", "member_name", "bytes", "md5", "error"]
+    assert packed.select(*facts).collect() == plain.select(*facts).collect()
+    assert sorted(read_workbooks(packed).collect()) == sorted(read_workbooks(plain).collect())
+
+
+@pytest.mark.parametrize(("html", "tag", "expected"), [
+    ('<span><div id="f"><a href="1"></a></span><a href="2"></a></div><a href="3"></a></span>', "div", ["1", "2"]),
+    ('<div id="f"><div/><a href="1"></a></div><a href="2"></a></div><a href="3"></a>', "div", ["1", "2"]),
+    ('<div id="f"><table><tr><td></div><a href="1"></a></td></tr></table><a href="2"></a></div><a href="3"></a>',
+     "div", ["1", "2"]),
+    ('<p id="f"><a href="1"></a><div><a href="2"></a></div>', "p", ["1"]),
+    ('<ul><li id="f"><a href="1"></a><ul><li><a href="2"></a></ul><li><a href="3"></a></ul>', "li", ["1", "2"]),
+    ('<table><tr><td id="f"><div><a href="1"></a><td><a href="2"></a></table>', "td", ["1"]),
+    ('<b><div id="f"><a href="1"></a></b><a href="2"></a></div><a href="3"></a>', "div", ["1", "2"]),
+    ('<div id="f"><svg><path/></svg><a href="1"><a href="2"></div></body><a href="3">', "div", ["1", "2"]),
+    ('<div id="f"><a href="1"></a></body></html><a href="2"></a>', "div", ["1", "2"]),
+])
+def test_containers_end_where_html5_closes_them(html, tag, expected):
+    assert listing.container_hrefs(html, tag, "f") == (True, expected)

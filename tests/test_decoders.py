@@ -98,3 +98,10 @@ def test_format_by_bytes():
     assert detect_format(truncated) is None
     with pytest.raises(Exception):
         xls.Workbook(xls_bytes([("S", SHEET)])[:1000])
+
+
+def test_rows_out_of_order_come_once_and_error_cells_keep_their_place():
+    late = '<row r="2"><c r="A2"><v>2</v></c></row>'
+    book = xlsx.Workbook(xlsx_bytes([("S", {0: {0: "a"}, 2: {0: "c", 1: ("error", "#N/A")}, 3: {0: ("error", "#N/A")}})],
+                                    extra_rows_xml=late))
+    assert list(book.rows(0)) == [(0, ["a"]), (1, ["2"]), (2, ["c", None]), (3, [None])]
