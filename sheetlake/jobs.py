@@ -404,7 +404,9 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
     sf = p.source_files
     sources = sf.where(F.col("url").isNotNull()).groupBy("table_name").agg(F.count("*").alias("sources"))
     rejected = checks.rejected_files(p).groupBy("table_name").agg(F.count("*").alias("rejected"))
-    books = checks.stage_sources(p).groupBy("table_name").agg(F.count("*").alias("workbooks"))
+    current = fetch_ops.current_fetches(p.manifest, p.inputs.fetches)
+    landed = staging.land_files(current, p.inputs.fetches, scratch_dir(spark, "landing"))
+    books = checks.stage_sources(p, landed).groupBy("table_name").agg(F.count("*").alias("workbooks"))
     sheets = p.table_grid.select("table_name", "source_no", "member_no", "sheet_no").distinct() \
         .groupBy("table_name").agg(F.count("*").alias("sheets"))
     before = p.cleaned.groupBy("table_name").agg(F.count("*").alias("rows_before_cut"))

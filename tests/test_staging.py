@@ -4,6 +4,7 @@ import tempfile
 
 from builders import xlsx_bytes, zip_bytes
 from folder import at, grid_rows, spec, write_folder
+from sheetlake import jobs
 from sheetlake.inputs import Inputs
 from sheetlake.sources import staging
 from sheetlake.sources.fetches import current_fetches
@@ -50,3 +51,9 @@ def test_landed_files_keep_their_own_bytes(spark):
     assert once == again
     assert [r[1] for r in once] == [0, 1, 3]  # the staged file (no body) lands nothing
     assert once[0][4] == once[2][4]  # two sources named a.xlsx both land, each with its bytes
+
+
+def test_load_report_counts_each_stage(spark):
+    row = jobs.load_report(spark, _folder(spark)).first()
+    assert (row.table_name, row.sources, row.rejected, row.workbooks, row.sheets) == ("T", 4, 0, 4, 4)
+    assert (row.rows_before_cut, row.prepared, row.stored) == (7, 7, 7)
