@@ -18,7 +18,8 @@ Documents are kept in compressed blocks of a few megabytes. Before anything is
 sent, a block settles what its own documents repeat, so a passage that occurs in
 a third of all documents is sent once per block and not once per document.
 
-Strings are compared by 64-bit hashes.
+Strings are compared by 64-bit hashes, runs by those of their sample and of their
+content. Keys are rows of hashes, dealt by the first.
 """
 
 from __future__ import annotations
@@ -87,28 +88,28 @@ class Block:
         n = max(0, len(text) - length + 1)
         self.start = np.flatnonzero(doc[:n] == doc[length - 1 :]) if n else np.zeros(0, np.int64)
         if not len(self.start):
-            self.strings = self.run_keys = np.zeros(0, np.uint64)
+            self.strings, self.run_keys = np.zeros((0, 1), np.uint64), np.zeros((0, 2), np.uint64)
             self.run_of = self.run_doc = np.zeros(0, np.int64)
             return
         hashes = _Hashes(text)
-        self.strings = hashes.of(length)[self.start]
+        strings = hashes.of(length)[self.start]
+        self.strings = strings[:, None]
         sample = _sliding_min(hashes.of(SAMPLE_BYTES), length - SAMPLE_BYTES + 1)[self.start]
         self.doc = doc[self.start]
         new = np.ones(len(self.start), bool)
         new[1:] = (sample[1:] != sample[:-1]) | (self.doc[1:] != self.doc[:-1])
         first = np.flatnonzero(new)
         self.run_of = np.cumsum(new) - 1
-        content = _mix(np.add.reduceat(_mix(self.strings + _BASE), first))
-        # the sample in the upper 40 bits, the run's content in the others
-        self.run_keys = (_mix(sample[first] + _BASE) & ~np.uint64(0xFFFFFF)) | (content >> np.uint64(40))
+        content = _mix(np.add.reduceat(_mix(strings + _BASE), first))
+        self.run_keys = np.column_stack([_mix(sample[first] + _BASE), content])
         self.run_doc = self.doc[first]
 
     def distinct(self, keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct keys, the smallest document id of each, and each key's number."""
-        found, number = np.unique(keys, return_inverse=True)
-        first = np.full(len(found), _LAST)
-        np.minimum.at(first, number, self.ids[docs])
-        return found, first, number
+        order, start, sorted_number, first = _first_ids(keys, self.ids[docs])
+        number = np.empty(len(keys), np.int64)
+        number[order] = sorted_number
+        return keys[order[start]], first, number
 
     def settled(self, keys: np.ndarray, docs: np.ndarray, answers: np.ndarray) -> np.ndarray:
         """The answer for each key, or REPEATED where a smaller id of this block has it."""
@@ -123,9 +124,9 @@ class Block:
 
 def _first_ids(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sorted order of keys, where each distinct one starts, its number and smallest id."""
-    order = np.lexsort((ids, keys))
+    order = np.lexsort((ids, *keys.T[::-1]))
     new = np.ones(len(keys), bool)
-    new[1:] = keys[order][1:] != keys[order][:-1]
+    new[1:] = (keys[order[1:]] != keys[order[:-1]]).any(axis=1)
     return order, np.flatnonzero(new), np.cumsum(new) - 1, ids[order][new]
 
 
@@ -133,7 +134,7 @@ def settle_runs(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """REPEATED for a run that an earlier document has; OPEN if its sample occurs otherwise."""
     order, start, number, first = _first_ids(keys, ids)
     repeated = ids[order] > first[number]
-    samples = keys[order][start] >> np.uint64(24)
+    samples = keys[order[start], 0]
     new = np.ones(len(samples), bool)
     new[1:] = samples[1:] != samples[:-1]
     group = np.cumsum(new) - 1
@@ -154,7 +155,7 @@ def settle_strings(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _dealt(block: int, keys: np.ndarray, first: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Sorted keys of a block, cut into buckets of the range of hashes."""
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    bucket = ((keys[:, 0] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     at = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
     cuts = [*at.tolist(), len(keys)]
     pieces = list(zip(cuts, cuts[1:]))
@@ -168,11 +169,11 @@ def _dealt(block: int, keys: np.ndarray, first: np.ndarray, buckets: int) -> pa.
 _DEALT = "block bigint, bucket bigint, keys binary, ids binary"
 
 
-def _answer(dealt: DataFrame, settle: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str) -> DataFrame:
-    """One row per block with the answers to its keys, in their order."""
+def _answer(dealt: DataFrame, settle: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int, name: str) -> DataFrame:
+    """One row per block with the answers to its keys of `width` hashes, in their order."""
 
     def sort_bucket(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in rows["keys"]]
+        keys = [np.frombuffer(k.as_buffer(), np.uint64).reshape(-1, width) for k in rows["keys"]]
         ids = [np.frombuffer(i.as_buffer(), np.int64) for i in rows["ids"]]
         answers = np.split(settle(np.concatenate(keys), np.concatenate(ids)), np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"block": rows["block"], "bucket": rows["bucket"], "answers": pa.array([a.tobytes() for a in answers], pa.binary())})
@@ -271,9 +272,9 @@ def remove_repeated(docs: DataFrame, id_: str = "doc_id", text: str = "text", le
                 gone = np.cumsum(covered)[:-1] > 0
                 yield _cut_documents(row["ids"].values, block, gone)
 
-    run_answers = stage(_answer(blocks.mapInArrow(runs, _DEALT), settle_runs, "runs"), f"{folder}/runs")
+    run_answers = stage(_answer(blocks.mapInArrow(runs, _DEALT), settle_runs, 2, "runs"), f"{folder}/runs")
     with_runs = blocks.join(run_answers, "block", "left")
-    string_answers = stage(_answer(with_runs.mapInArrow(strings, _DEALT), settle_strings, "strings"), f"{folder}/strings")
+    string_answers = stage(_answer(with_runs.mapInArrow(strings, _DEALT), settle_strings, 1, "strings"), f"{folder}/strings")
     return (
         with_runs.join(string_answers, "block", "left")
         .mapInArrow(cut, "id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")

@@ -316,6 +316,17 @@ def test_repeated_text_equals_a_plain_search(spark, monkeypatch):
     assert repeated_text.remove_repeated(docs.limit(0)).count() == 0
 
 
+def test_a_frequent_phrase_in_different_surroundings_is_no_repeat(spark):
+    random = np.random.default_rng(10)
+    letters = random.integers(97, 123, 100_000, dtype=np.uint8)
+    at = int(np.argmin(repeated_text._Hashes(letters).of(24)))  # so that every string has this phrase as its sample
+    around = random.integers(97, 123, (20_000, 50), dtype=np.uint8)
+    phrase = letters[at : at + 24].tobytes().decode()
+    texts = [a[:25].tobytes().decode() + phrase + a[25:].tobytes().decode() for a in around]
+    left = repeated_text.remove_repeated(documents(spark, texts))
+    assert left.where(F.size("removed") > 0).count() == 0
+
+
 # near duplicates
 
 
