@@ -33,9 +33,19 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _SPACE = r"[\x20\x09-\x0D]"
 _SOLID = r"[^\x20\x09-\x0D]"
 # A word with an at sign or four digits, without punctuation at its end.
-_VALUE = (
-    rf"(?=(?:(?:(?![0-9]){_SOLID}){{0,40}}[0-9]){{4}}|(?:(?!@){_SOLID}){{1,60}}@){_SOLID}{{3,100}}[^\x20\x09-\x0D.,;:!?)]"
+_WORD_VALUE = (
+    r"(?=(?:[^0-9\x20\x09-\x0D]{0,40}+[0-9]){4}|[^@\x20\x09-\x0D]{1,60}+@)"
+    rf"{_SOLID}{{3,100}}[^\x20\x09-\x0D.,;:!?)]"
 )
+# Groups of digits, four digits or more in all, with single spaces between: "(555) 123-4567", "DE89 3704 0044".
+# A group may hold letters, brackets, dots and hyphens but ends with a digit, so "3rd" is none.
+_REST = r"(?:[A-Za-z0-9()./-]*[0-9])?(?![\p{L}\p{N}])"
+_LEAD = r"[+(]{0,2}[A-Za-z]{0,4}"
+_GROUPS_VALUE = (
+    rf"(?={_LEAD}(?:[0-9](?:\)?\x20\(?|[A-Za-z()./-]{{0,40}})){{3}}[0-9]{_REST})"
+    rf"{_LEAD}[0-9]{_REST}(?:\)?\x20\(?[0-9]{_REST}){{1,16}}"
+)
+_VALUE = rf"(?:{_GROUPS_VALUE}|{_WORD_VALUE})"
 SPAN = "array<struct<start: bigint, end: bigint, value: string, before: string>>"
 
 MIN_SEEDS = 5  # different seeds a pattern must precede
@@ -124,6 +134,10 @@ def _pattern_form(words: list[str], group: str = "(?:") -> str:
     return rf"{group}(?<!{_SOLID})(?i:{'|'.join(map(_quoted, sorted(words)))}){_SPACE}+){_VALUE}"
 
 
+def _value(pair: Column) -> Column:
+    return F.regexp_extract(pair, rf"(?s)^{_SOLID}+{_SPACE}+(.*)$", 1)
+
+
 def _quoted(word: str) -> str:
     return re.sub(r"([^\w])", r"\\\1", word)
 
@@ -163,7 +177,7 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
         masked.select(F.explode(F.regexp_extract_all("text", F.lit(followed), F.lit(0))).alias("pair"))
         .select(
             F.lower(F.regexp_extract("pair", rf"^({_SOLID}+)", 1)).alias("word"),
-            F.regexp_extract("pair", rf"{_SPACE}({_SOLID}+)$", 1).alias("value"),
+            _value(F.col("pair")).alias("value"),
         )
         .groupBy("word", "value").count()
     )
@@ -200,8 +214,7 @@ def _announced(text: Column, words: list[str] | None) -> Column:
         return _none()
     form = _pattern_form(words)
     parts = F.struct(F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("found"), F.split(text, form, -1).alias("between"))
-    value = lambda found: F.regexp_extract(found, rf"({_SOLID}+)$", 1)
-    return _let(parts, lambda p: F.when(F.size(p["found"]) == 0, _none()).otherwise(_located(p, value)))
+    return _let(parts, lambda p: F.when(F.size(p["found"]) == 0, _none()).otherwise(_located(p, _value)))
 
 
 def outside(spans: Column, others: Column) -> Column:

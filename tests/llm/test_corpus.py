@@ -270,6 +270,18 @@ def test_context_finds_unseen_identifiers(spark):
     assert personal_data.redact(plain.limit(0)).count() == 0
 
 
+def test_context_finds_values_of_several_groups(spark):
+    spaced = ["555 123 4567", "(555) 123-4567", "DE89 3704 0044", "1234 5678 9012 3456"]
+    texts = [f"call phone: +1 377 555 {i + 1000} or phone: {spaced[i % 4]} by the 3rd day" for i in range(40)]
+    docs = documents(spark, texts)
+    patterns = personal_data.learn_patterns(docs)
+    assert patterns == {"phone": ["phone:"]}
+    assert {r.text for r in personal_data.redact(docs).collect()} == {"call phone: <phone> or phone: <phone> by the 3rd day"}
+    more = personal_data.find_personal_data(F.col("text"), patterns)["phone"][1]
+    found = {s.value for r in docs.select(more.alias("more")).collect() for s in r.more}
+    assert found >= set(spaced)
+
+
 # quality classifier
 
 
