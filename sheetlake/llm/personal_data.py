@@ -12,14 +12,13 @@ Only built-in DataFrame functions are used. Positions are code points.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.session import scratch_dir, stage
+from sheetlake.session import BROADCAST_MAX_ROWS, scratch_dir, stage
 
 # Possessive forms: they match what their plain forms do, in linear time.
 FORMS = {
@@ -49,7 +48,6 @@ _VALUE = rf"(?:{_GROUPS_VALUE}|{_WORD_VALUE})"
 SPAN = "array<struct<start: bigint, end: bigint, value: string, before: string>>"
 
 MIN_SEEDS = 5  # different seeds a pattern must precede
-MIN_SHARE = 0.01  # and their share of all seeds of the kind: at most 100 patterns each
 TRUSTED = 0.8
 ROUNDS = 3
 
@@ -129,23 +127,22 @@ def spans_of(kind: str, text: Column) -> Column:
     return F.when(_may_hold(kind, text), spans).otherwise(_none())
 
 
-def _pattern_form(words: list[str], group: str = "(?:") -> str:
-    """One of the words, white space, and the value after them."""
-    return rf"{group}(?<!{_SOLID})(?i:{'|'.join(map(_quoted, sorted(words)))}){_SPACE}+){_VALUE}"
+# Any word of up to 40 characters, white space, and the value after them.
+_ANNOUNCED = rf"(?<!{_SOLID}){_SOLID}{{1,40}}+{_SPACE}++{_VALUE}"
 
 
-def _value(pair: Column) -> Column:
-    return F.regexp_extract(pair, rf"(?s)^{_SOLID}+{_SPACE}+(.*)$", 1)
+def _word(pair: Column) -> Column:
+    return F.lower(F.regexp_extract(pair, rf"^({_SOLID}+)", 1))
 
 
-def _quoted(word: str) -> str:
-    return re.sub(r"([^\w])", r"\\\1", word)
+def _value(pair: Column) -> Column:
+    return F.regexp_extract(pair, rf"(?s)^{_SOLID}+{_SPACE}+(.*)$", 1)
 
 
 def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
     """Words that announce personal data, by kind, learned from all of `docs`.
 
-    The driver gets at most 100 candidate words a kind.
+    Every word before MIN_SEEDS different seeds is scored; the driver gets the trusted ones.
     """
     whole = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     folder = scratch_dir(docs.sparkSession, "personal-data")
@@ -159,36 +156,35 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
     )
     seeds = whole.select(F.explode(F.concat(*map(seeds_of, FORMS))).alias("s")).select("s.*").where("word <> ''")
     support = stage(seeds.distinct().groupBy("kind", "word").count(), f"{folder}/support")
-    totals = support.groupBy("kind").agg(F.sum("count").alias("total"))
-    candidates = support.join(F.broadcast(totals), "kind").where(
-        (F.col("count") >= MIN_SEEDS) & (F.col("count") >= MIN_SHARE * F.col("total"))
-    )
-    kinds: dict[str, list[str]] = {}
-    for row in candidates.collect():
-        kinds.setdefault(row["kind"], []).append(row["word"])
-    words = sorted({w for ws in kinds.values() for w in ws})
-    if not words:
+    pairs = support.where(F.col("count") >= MIN_SEEDS).select("kind", "word")
+    n_pairs = pairs.count()
+    if not n_pairs:
         return {}
+    near = F.broadcast if n_pairs <= BROADCAST_MAX_ROWS else lambda df: df
 
-    # what follows each candidate anywhere: a seed (by kind), another value, or a plain word
+    # what follows each word anywhere: a seed (by kind), another value, or a plain word
     masked = _replace_formed(whole, "text", "\x01{}")
-    followed = rf"(?<!{_SOLID})(?i:{'|'.join(map(_quoted, words))}){_SPACE}+(?={_SOLID})(?:{_VALUE}|\x01[a-z]+)?"
-    after = (
+    followed = rf"(?<!{_SOLID}){_SOLID}{{1,40}}+{_SPACE}++(?:{_VALUE}|\x01[a-z]+)"
+    words = near(pairs.select("word").distinct())
+    valued = (
         masked.select(F.explode(F.regexp_extract_all("text", F.lit(followed), F.lit(0))).alias("pair"))
-        .select(
-            F.lower(F.regexp_extract("pair", rf"^({_SOLID}+)", 1)).alias("word"),
-            _value(F.col("pair")).alias("value"),
-        )
-        .groupBy("word", "value").count()
+        .select(_word(F.col("pair")).alias("word"), _value(F.col("pair")).alias("value"))
+        .groupBy("word", "value").count().join(words, "word")
+    )
+    valued = stage(valued, f"{folder}/valued")
+    all_words = F.split(F.rtrim(F.lower("text"), F.lit(" \t\n\x0b\f\r")), f"{_SPACE}+")
+    total = (
+        masked.select(F.explode(F.slice(all_words, 1, F.size(all_words) - 1)).alias("word"))
+        .where(F.length("word").between(1, 40)).groupBy("word").count().join(words, "word")
     )
-    graph = stage(after, f"{folder}/graph")
-    pairs = candidates.select("kind", "word")
-    edges = graph.join(F.broadcast(pairs), "word").withColumn("seed", F.col("value") == F.concat(F.lit("\x01"), "kind"))
+    plain = total.unionByName(valued.select("word", (-F.col("count")).alias("count"))).groupBy("word").agg(F.sum("count").alias("count"))
+    graph = stage(valued.unionByName(plain.where("count > 0").withColumn("value", F.lit(""))), f"{folder}/graph")
+    edges = graph.join(near(pairs), "word").withColumn("seed", F.col("value") == F.concat(F.lit("\x01"), "kind"))
     trust = edges.groupBy("kind", "word").agg(
         (F.sum(F.when(F.col("seed"), F.col("count")).otherwise(0)) / F.sum("count")).alias("trust")
     )
     for _ in range(ROUNDS):
-        weighed = edges.join(F.broadcast(trust), ["kind", "word"])
+        weighed = edges.join(near(trust), ["kind", "word"])
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))
         values = weighed.where("value <> '' and not startswith(value, '\x01')").groupBy("kind", "value").agg((1 - doubt).alias("belief"))
         score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0)))
@@ -212,9 +208,15 @@ def find_personal_data(text: Column, patterns: dict[str, list[str]]) -> dict[str
 def _announced(text: Column, words: list[str] | None) -> Column:
     if not words:
         return _none()
-    form = _pattern_form(words)
-    parts = F.struct(F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("found"), F.split(text, form, -1).alias("between"))
-    return _let(parts, lambda p: F.when(F.size(p["found"]) == 0, _none()).otherwise(_located(p, _value)))
+    trusted = lambda p: F.filter(_located(p, _value), lambda s, i: _word(F.get(p["found"], i)).isin(words))
+    return _let(_pairs(text), lambda p: F.when(F.size(p["found"]) == 0, _none()).otherwise(trusted(p)))
+
+
+def _pairs(text: Column) -> Column:
+    """Words with the values after them, and the text between."""
+    return F.struct(
+        F.regexp_extract_all(text, F.lit(_ANNOUNCED), F.lit(0)).alias("found"), F.split(text, _ANNOUNCED, -1).alias("between")
+    )
 
 
 def outside(spans: Column, others: Column) -> Column:
@@ -229,9 +231,16 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     patterns = learn_patterns(docs, text)
     docs = _replace_formed(docs, text, "<{}>")
-    for kind, words in patterns.items():
-        docs = docs.withColumn(text, F.regexp_replace(text, _pattern_form(words, "("), f"$1<{kind}>"))
-    return docs
+    if not patterns:
+        return docs
+
+    def marked(pair: Column) -> Column:
+        before = F.left(pair, F.length(pair) - F.length(_value(pair)))
+        mark = F.coalesce(*[F.when(_word(pair).isin(words), f"<{kind}>") for kind, words in patterns.items()])
+        return F.when(pair.isNull(), "").otherwise(F.coalesce(F.concat(before, mark), pair))
+
+    put_together = lambda p: F.array_join(F.flatten(F.zip_with(p["between"], p["found"], lambda b, f: F.array(b, marked(f)))), "")
+    return docs.withColumn(text, _let(_pairs(F.col(text)), put_together))
 
 
 def _replace_formed(docs: DataFrame, text: str, mark: str) -> DataFrame:

@@ -282,6 +282,13 @@ def test_context_finds_values_of_several_groups(spark):
     assert found >= set(spaced)
 
 
+def test_rare_words_announce_too(spark):
+    texts = [f"mail: a{i}@mail.org" for i in range(1000)] + [f"posta: b{i}@mail.org" for i in range(6)] + ["posta: x1234(at)host"]
+    docs = documents(spark, texts)
+    assert sorted(personal_data.learn_patterns(docs)["email"]) == ["mail:", "posta:"]
+    assert personal_data.redact(docs).where("text = 'posta: <email>'").count() == 7
+
+
 # quality classifier
 
 
