@@ -6,7 +6,8 @@ A folder holds one Parquet dataset per table:
 - ``listing_pages``: fetched publication pages whose links are sources;
 - ``fetched_files``: every HTTP response for a source URL, with kept bodies;
 - ``sheet_rows``: rows of workbooks that were already decoded (staged);
-- ``run_log``: the loader's own log records.
+- ``run_log``: the loader's own log records;
+- ``target_rows``: rows that targets held before the latest weekly run.
 """
 
 from __future__ import annotations
@@ -49,6 +50,10 @@ class Inputs:
     def run_log(self) -> DataFrame:
         return read_table(self.spark, self.folder, "run_log")
 
+    @cached_property
+    def target_rows(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "target_rows")
+
 
 class AsOfRun(Inputs):
     """The inputs as they stood after weekly run `run_id` finished.

@@ -468,10 +468,11 @@ def comparable_tables(plan: LoadPlan) -> DataFrame:
 def weekly_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Keys added, removed or changed per table between the previous and the latest weekly run.
 
-    Each run's load is rebuilt from the inputs as they stood after that run
-    (its fetches, its listing snapshots). Only tables whose files of both runs
-    still have content, and that fail in neither run, are compared; a table
-    left empty by the latest run keeps its target, so it shows no change.
+    The earlier rows are those of `target_rows`; tables without rows there are
+    rebuilt from the inputs as they stood after the previous run (its fetches,
+    its listing snapshots), as far as their files still have content. A table
+    that fails or is left empty in the latest run keeps its target, so it shows
+    no change. A row that was stored twice counts twice.
     """
     from sheetlake.inputs import AsOfRun
     from sheetlake.operators.changes import CHANGE_COLUMNS, row_changes
@@ -484,10 +485,15 @@ def weekly_changes(spark: SparkSession, folder: str) -> DataFrame:
                                          "rows_before bigint, rows_after bigint")
     latest, previous = runs
     now = LoadPlan(spark, AsOfRun(base, latest.run_id, latest.cutoff))
-    before = LoadPlan(spark, AsOfRun(base, previous.run_id, previous.cutoff))
-    both = comparable_tables(now).join(comparable_tables(before), "table_name")
+    stored = base.target_rows.select("table_name", F.transform("values", lambda v: F.coalesce(v, F.lit(""))).alias("values"))
+    covered = stored.select("table_name").distinct()
+    earlier = AsOfRun(base, previous.run_id, previous.cutoff)
+    earlier.specs = base.specs.join(covered, "table_name", "left_anti")
+    before = LoadPlan(spark, earlier)
+    both = comparable_tables(now).join(comparable_tables(before).unionByName(covered), "table_name")
     written = now.prepared.select("table_name").distinct()
     tables = F.broadcast(both.join(written, "table_name"))
-    changes = row_changes(before.prepared.join(tables, "table_name"), now.prepared.join(tables, "table_name"),
+    rows_before = before.prepared.select("table_name", "values").unionByName(stored)
+    changes = row_changes(rows_before.join(tables, "table_name"), now.prepared.join(tables, "table_name"),
                           base.specs, now.n_tables)
     return changes.select(*CHANGE_COLUMNS)

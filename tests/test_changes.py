@@ -1,6 +1,9 @@
 """Key-level row changes between two loads (made-up rows)."""
 
-from folder import SPEC_SCHEMA, spec
+import tempfile
+
+from folder import SPEC_SCHEMA, at, grid_rows, spec, write_folder
+from sheetlake import jobs
 from sheetlake.operators.changes import row_changes
 
 ROW = "table_name string, source_no int, member_no int, sheet_no int, row_no bigint, values array<string>"
@@ -22,3 +25,17 @@ def test_row_changes(spark):
     assert got == [("T", "3", "changed", 1, 1), ("T", "4", "added", 0, 1), ("T", "5", "changed", 1, 2)]
     removed = sorted(tuple(r) for r in row_changes(after, before, specs, 1).collect())
     assert ("T", "4", "removed", 1, 0) in removed
+
+
+def test_weekly_changes_of_a_table_whose_earlier_file_is_gone(spark):
+    url = "https://files.example.org/t.xlsx"
+    fetches = [(n, n, url, at(n), 200, "x", 'attachment; filename="t.xlsx"', None, None) for n in (1, 2)]
+    rows = grid_rows(2, {0: ("S", [["1", "a"], ["2", "B"], ["4", "d"], ["5"]])})
+    folder = write_folder(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"),
+                          specs=[spec("T", ["Key", "Name"], "Key", [url])], fetches=fetches, rows=rows)
+    stored = [["1", "a"], ["2", "b"], ["3", "c"], ["5", None]]
+    spark.createDataFrame([(i, "T", 1, v) for i, v in enumerate(stored)],
+                          "row_id bigint, table_name string, run_id bigint, values array<string>") \
+        .write.parquet(f"{folder}/target_rows.parquet")
+    got = sorted(tuple(r) for r in jobs.weekly_changes(spark, folder).collect())
+    assert got == [("T", "2", "changed", 1, 1), ("T", "3", "removed", 1, 0), ("T", "4", "added", 0, 1)]
