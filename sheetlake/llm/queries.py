@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 
 from sheetlake.inputs import read_table
 from sheetlake.llm import (
-    mixing, neighbours, packing, personal_data, quality_classifier, quality_rules, repeated_text, simhash, token_files, warc,
+    collocations, mixing, neighbours, packing, personal_data, quality_classifier, quality_rules, repeated_text, simhash, token_files,
+    url_filters, warc,
 )
+from sheetlake.llm.url_filters import UrlRule
 from sheetlake.session import scratch_dir, stage
 
 SOURCE_WEIGHTS = [5, 2, 1]
+URL_RULES = [
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+]
 
 
 def tokenizer_file() -> str:
@@ -136,3 +145,14 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by hand-written rules and those mined from them."""
+    judged = url_filters.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
