@@ -33,18 +33,20 @@ _SPACE = r"[\x20\x09-\x0D]"
 _SOLID = r"[^\x20\x09-\x0D]"
 # A word with an at sign or four digits, without punctuation at its end.
 _WORD_VALUE = (
-    r"(?=(?:[^0-9\x20\x09-\x0D]{0,40}+[0-9]){4}|[^@\x20\x09-\x0D]{1,60}+@)"
-    rf"{_SOLID}{{3,100}}[^\x20\x09-\x0D.,;:!?)]"
+    r"(?=(?:[^0-9\x20\x09-\x0D]*+[0-9]){4}|[^@\x20\x09-\x0D]++@)"
+    rf"{_SOLID}{{3,}}[^\x20\x09-\x0D.,;:!?)]"
 )
 # Groups of digits, four digits or more in all, with single spaces between: "(555) 123-4567", "DE89 3704 0044".
 # A group may hold letters, brackets, dots and hyphens but ends with a digit, so "3rd" is none.
 _REST = r"(?:[A-Za-z0-9()./-]*[0-9])?(?![\p{L}\p{N}])"
+MOST_GROUPS = 1000  # more groups of digits than this are a table; a value that long would overflow the matcher's stack
 _LEAD = r"[+(]{0,2}[A-Za-z]{0,4}"
 _GROUPS_VALUE = (
-    rf"(?={_LEAD}(?:[0-9](?:\)?\x20\(?|[A-Za-z()./-]{{0,40}})){{3}}[0-9]{_REST})"
-    rf"{_LEAD}[0-9]{_REST}(?:\)?\x20\(?[0-9]{_REST}){{1,16}}"
+    rf"(?={_LEAD}(?:[0-9](?:\)?\x20\(?|[A-Za-z()./-]*+)){{3}}[0-9]{_REST})"
+    rf"{_LEAD}[0-9]{_REST}(?:\)?\x20\(?[0-9]{_REST}){{1,{MOST_GROUPS}}}"
 )
 _VALUE = rf"(?:{_GROUPS_VALUE}|{_WORD_VALUE})"
+_LAST_WORD = rf"(?<!{_SOLID})({_SOLID}++){_SPACE}++$"
 SPAN = "array<struct<start: bigint, end: bigint, value: string, before: string>>"
 
 MIN_SEEDS = 5  # different seeds a pattern must precede
@@ -99,7 +101,7 @@ def _may_hold(kind: str, text: Column) -> Column:
 
 
 def _located(parts: Column, value: Callable[[Column], Column] = lambda found: found) -> Column:
-    """Spans of matches, whose value ends where the match ends, with the text before."""
+    """Spans of matches, whose value ends where the match ends, with the word before."""
     found, between = parts["found"], parts["between"]
     widths = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, f: (F.length(b) + F.length(f)).cast("bigint"))
     ends = F.zip_with(_running_sum(widths), widths, lambda before, width: before + width)
@@ -107,7 +109,7 @@ def _located(parts: Column, value: Callable[[Column], Column] = lambda found: fo
         F.arrays_zip(ends.alias("end"), found.alias("found"), F.slice(between, 1, F.size(found)).alias("between")),
         lambda s: F.struct(
             (s["end"] - F.length(value(s["found"]))).alias("start"), s["end"].alias("end"), value(s["found"]).alias("value"),
-            F.right(s["between"], F.lit(64)).alias("before"),
+            F.regexp_extract(s["between"], _LAST_WORD, 1).alias("before"),
         ),
     )
 
@@ -117,7 +119,7 @@ def _none() -> Column:
 
 
 def spans_of(kind: str, text: Column) -> Column:
-    """Valid spans of a kind: start, end (exclusive), value and up to 64 characters before."""
+    """Valid spans of a kind: start, end (exclusive), value and the word before, if white space parts them."""
     spans = _let(
         _parts(kind, text),
         lambda parts: F.when(F.size(parts["found"]) == 0, _none()).otherwise(
@@ -127,8 +129,8 @@ def spans_of(kind: str, text: Column) -> Column:
     return F.when(_may_hold(kind, text), spans).otherwise(_none())
 
 
-# Any word of up to 40 characters, white space, and the value after them.
-_ANNOUNCED = rf"(?<!{_SOLID}){_SOLID}{{1,40}}+{_SPACE}++{_VALUE}"
+# Any word, white space, and the value after them.
+_ANNOUNCED = rf"(?<!{_SOLID}){_SOLID}++{_SPACE}++{_VALUE}"
 
 
 def _word(pair: Column) -> Column:
@@ -146,12 +148,11 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
     """
     whole = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     folder = scratch_dir(docs.sparkSession, "personal-data")
-    word_before = rf"(?:^|{_SPACE})({_SOLID}{{1,40}}){_SPACE}+$"
     seeds_of = lambda kind: F.transform(
         spans_of(kind, F.col("text")),
         lambda s: F.struct(
             F.lit(kind).alias("kind"), F.xxhash64(s["value"]).alias("seed"),
-            F.lower(F.regexp_extract(s["before"], word_before, 1)).alias("word"),
+            F.lower(s["before"]).alias("word"),
         ),
     )
     seeds = whole.select(F.explode(F.concat(*map(seeds_of, FORMS))).alias("s")).select("s.*").where("word <> ''")
@@ -164,7 +165,7 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
 
     # what follows each word anywhere: a seed (by kind), another value, or a plain word
     masked = _replace_formed(whole, "text", "\x01{}")
-    followed = rf"(?<!{_SOLID}){_SOLID}{{1,40}}+{_SPACE}++(?:{_VALUE}|\x01[a-z]+)"
+    followed = rf"(?<!{_SOLID}){_SOLID}++{_SPACE}++(?:{_VALUE}|\x01[a-z]+)"
     words = near(pairs.select("word").distinct())
     valued = (
         masked.select(F.explode(F.regexp_extract_all("text", F.lit(followed), F.lit(0))).alias("pair"))
@@ -175,7 +176,7 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
     all_words = F.split(F.rtrim(F.lower("text"), F.lit(" \t\n\x0b\f\r")), f"{_SPACE}+")
     total = (
         masked.select(F.explode(F.slice(all_words, 1, F.size(all_words) - 1)).alias("word"))
-        .where(F.length("word").between(1, 40)).groupBy("word").count().join(words, "word")
+        .where("word <> ''").groupBy("word").count().join(words, "word")
     )
     plain = total.unionByName(valued.select("word", (-F.col("count")).alias("count"))).groupBy("word").agg(F.sum("count").alias("count"))
     graph = stage(valued.unionByName(plain.where("count > 0").withColumn("value", F.lit(""))), f"{folder}/graph")

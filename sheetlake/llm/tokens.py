@@ -3,12 +3,14 @@
 A byte-level BPE never merges across the point before a space that a word
 follows, so a text's ids are the ids of its words put together. Texts repeat
 words, so each distinct word is encoded once and the ids of a batch are gathered
-from these. The result equals encoding every text on its own.
+from these. Texts that hold special tokens by name, or runs of white space, are encoded
+whole. The result equals encoding every text on its own.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -36,7 +38,9 @@ class TokenCoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        # Texts that the tokenizer has to see as a whole.
+        self.irregular = "|".join([_SPACE_RUN, *(re.escape(token.content) for token in added)])
         self.words: dict[str, bytes] = {}
         self.stops: dict[str, bytes] = {}
         self.alphabet = _byte_alphabet()
@@ -91,7 +95,7 @@ class TokenCoder:
         return offsets.astype(np.int64), np.concatenate([np.zeros(0, np.uint32), *parts])
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        plain = pc.invert(pc.match_substring_regex(texts, _SPACE_RUN)).to_numpy(zero_copy_only=False)
+        plain = pc.invert(pc.match_substring_regex(texts, self.irregular)).to_numpy(zero_copy_only=False)
         split = pc.split_pattern(pc.if_else(pa.array(plain), texts, ""), " ")
         starts = split.offsets.to_numpy().astype(np.int64)
         starts = starts - starts[0]

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sheetlake.llm import (
     mixing, neighbours, packing, personal_data, quality_classifier, quality_rules, queries, repeated_text, simhash,
@@ -107,7 +108,8 @@ def test_token_ids_equal_those_of_whole_texts():
     parts = [" ", "  ", "\n", "\t", "a", "The", "é", "ß", "23", ".", ",", "'s", "don", "\xa0", "　", "\x1c", "漢字", "🙂", "|", "<|endoftext|>", "²"]
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(5000)] + odd_texts()
     offsets, ids = coder.encode(pa.array(texts))
-    want = coder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert coder.encode(pa.array(["a <|endoftext|>"]))[1].tolist()[-1] == Tokenizer.from_file(tokenizer()).token_to_id("<|endoftext|>")
+    want = Tokenizer.from_file(tokenizer()).encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert all(ids[a:b].tolist() == w.ids for a, b, w in zip(offsets, offsets[1:], want))
 
 
@@ -282,6 +284,16 @@ def test_context_finds_values_of_several_groups(spark):
     assert found >= set(spaced)
 
 
+def test_long_values_and_words_are_redacted_whole(spark):
+    word = "identification-number-of-the-person-in-charge:"
+    texts = [f"{word} {i}x@mail.org" for i in range(40)]
+    long = ["user1234" + "y" * 492, "y" * 492 + "12345678", "y" * 300 + "(at)1234", " ".join(["1234"] * 200)]
+    docs = documents(spark, texts + [f"see {word} {value} there" for value in long])
+    assert personal_data.learn_patterns(docs) == {"email": [word]}
+    redacted = [r.text for r in personal_data.redact(docs).where("text like 'see%'").collect()]
+    assert redacted == [f"see {word} <email> there"] * len(long)
+
+
 def test_rare_words_announce_too(spark):
     texts = [f"mail: a{i}@mail.org" for i in range(1000)] + [f"posta: b{i}@mail.org" for i in range(6)] + ["posta: x1234(at)host"]
     docs = documents(spark, texts)
