@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from sheetlake.functions import text as T
 from sheetlake.inputs import Inputs, read_table
-from sheetlake.operators import analytics, audit, clean
+from sheetlake.operators import analytics, audit, changes, clean
 from sheetlake.plans import checks
+from sheetlake.plans.events import plan_events
 from sheetlake.plans.load import LoadResult, load_tables, stored_content, table_counts as _table_counts, with_copies
 from sheetlake.plans.prepare import LoadPlan
 from sheetlake.session import scratch_dir, stage
+from sheetlake.sinks.journal import LoadJournal
 from sheetlake.sinks.targets import ParquetTargets
 from sheetlake.sources import fetches as fetch_ops
 from sheetlake.sources import listing, manifest as manifest_ops, staging, workbooks
@@ -106,14 +108,20 @@ def duplicate_file_names(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_ops.duplicate_file_names(p.manifest, p.inputs.fetches)
 
 
+def _recorded(p: LoadPlan) -> LoadPlan:
+    """The plan, once an ERROR event is on record for every source it skips and every table that fails."""
+    LoadJournal(p.spark, f"{p.work_dir}/journal").keep_checks("prepare", plan_events(p))
+    return p
+
+
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.rejected_files(plan_for(spark, folder))
+    return checks.rejected_files(_recorded(plan_for(spark, folder)))
 
 
 def stage_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land every current file's kept body per table, then read the landed files back."""
     p = plan_for(spark, folder)
-    current = fetch_ops.current_fetches(p.manifest, p.inputs.fetches)
+    current = fetch_ops.latest_fetches(p.manifest, p.inputs.fetches)
     landed = staging.land_files(current, p.inputs.fetches, scratch_dir(spark, "landing"))
     return staging.landed_summary(landed)
 
@@ -121,9 +129,9 @@ def stage_files(spark: SparkSession, folder: str) -> DataFrame:
 def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Land the current files, then list the workbooks each table will read."""
     p = plan_for(spark, folder)
-    current = fetch_ops.current_fetches(p.manifest, p.inputs.fetches)
+    current = fetch_ops.latest_fetches(p.manifest, p.inputs.fetches)
     landed = staging.land_files(current, p.inputs.fetches, scratch_dir(spark, "landing"))
-    return checks.stage_sources(p, landed)
+    return checks.stage_sources(_recorded(p), landed)
 
 
 # -- archives and workbooks (every kept body) ----------------------------------
@@ -233,7 +241,7 @@ def trim_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return plan_for(spark, folder).prepared
+    return _recorded(plan_for(spark, folder)).prepared
 
 
 def duplicate_index_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,6 +312,18 @@ def taxpayer_list_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.taxpayer_list_overlap(p.prepared, p.inputs.specs, p.n_tables)
 
 
+def taxpayer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    p = plan_for(spark, folder)
+    return analytics.taxpayer_profile(p.prepared, p.inputs.specs, p.n_tables)
+
+
+def moved_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose new values stood in another column before, checked before any target is touched."""
+    p = plan_for(spark, folder)
+    new = stage(p.prepared.select("table_name", "values"), scratch_dir(spark, "prepared"))
+    return changes.moved_columns(p.inputs.target_rows, new, p.inputs.specs, p.n_tables)
+
+
 # -- run log -------------------------------------------------------------------------
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,44 +348,37 @@ def run_load(spark: SparkSession, folder: str, mode: str = "refresh",
              runs: int = 1, tables=None) -> tuple[LoadPlan, ParquetTargets, LoadResult]:
     """Load every table, or those of the condition `tables`, into fresh Parquet targets `runs` times."""
     p = plan_for(spark, folder, tables)
-    targets = ParquetTargets(spark, scratch_dir(spark, "targets"))
-    result = None
-    for _ in range(runs):
-        result = load_tables(p, targets, mode=mode)
-    return p, targets, result
+    root = scratch_dir(spark, "load")
+    targets, journal = ParquetTargets(spark, f"{root}/targets"), LoadJournal(spark, f"{root}/journal")
+    results = [load_tables(p, targets, mode=mode, journal=journal) for _ in range(runs)]
+    return p, targets, results[-1]
 
 
-def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
-    p, targets, _ = run_load(spark, folder)
-    return stored_content(p, targets)
+def _stored(spark: SparkSession, folder: str, mode: str = "refresh", runs: int = 1, tables=None) -> DataFrame:
+    """The rows that a load of fresh targets leaves, with their positions."""
+    p, targets, result = run_load(spark, folder, mode, runs, tables)
+    content = stored_content(p.inputs.specs, targets, result.journal)
+    return with_copies(content) if mode == "append" else content
 
 
-def _load_where(spark: SparkSession, folder: str, condition) -> DataFrame:
-    p, targets, _ = run_load(spark, folder, tables=condition)
-    return stored_content(p, targets).select(*ROW_OUT)
+def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, folder)
 
 
 def load_register(spark: SparkSession, folder: str) -> DataFrame:
-    return _load_where(spark, folder, F.col("table_name") == "RG_COMPANIES")
+    return _stored(spark, folder, tables=F.col("table_name") == "RG_COMPANIES")
 
 
 def load_tax_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return _load_where(spark, folder, F.col("spec_module") == "tax_lists")
+    return _stored(spark, folder, tables=F.col("spec_module") == "tax_lists")
 
 
 def load_classifiers(spark: SparkSession, folder: str) -> DataFrame:
-    return _load_where(spark, folder, F.col("spec_module") == "classifiers")
+    return _stored(spark, folder, tables=F.col("spec_module") == "classifiers")
 
 
 def append_all_tables(spark: SparkSession, folder: str) -> DataFrame:
-    p, targets, _ = run_load(spark, folder, mode="append", runs=2)
-    return with_copies(stored_content(p, targets))
-
-
-def _one_table(spark: SparkSession, folder: str, table_name: str, mode: str, runs: int) -> DataFrame:
-    p, targets, _ = run_load(spark, folder, mode, runs, F.col("table_name") == table_name)
-    content = stored_content(p, targets)
-    return with_copies(content) if mode == "append" else content
+    return _stored(spark, folder, "append", runs=2)
 
 
 def _zero(column: str):
@@ -373,11 +386,11 @@ def _zero(column: str):
 
 
 def append_table(spark: SparkSession, folder: str, table_name: str = "TX_WRONG_ADDRESS") -> DataFrame:
-    return _one_table(spark, folder, table_name, "append", 2)
+    return _stored(spark, folder, "append", 2, F.col("table_name") == table_name)
 
 
 def refresh_table(spark: SparkSession, folder: str, table_name: str = "TX_WRONG_ADDRESS") -> DataFrame:
-    return _one_table(spark, folder, table_name, "refresh", 2)
+    return _stored(spark, folder, "refresh", 2, F.col("table_name") == table_name)
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,12 +399,12 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_table_counts(spark: SparkSession, folder: str) -> DataFrame:
     p, targets, _ = run_load(spark, folder)
-    return _table_counts(p, targets)
+    return _table_counts(p.inputs.specs, targets)
 
 
 def table_counts(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
     p, targets, _ = run_load(spark, folder)
-    return _table_counts(p, targets, table_name)
+    return _table_counts(p.inputs.specs, targets, table_name)
 
 
 def load_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,7 +417,7 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
     sf = p.source_files
     sources = sf.where(F.col("url").isNotNull()).groupBy("table_name").agg(F.count("*").alias("sources"))
     rejected = checks.rejected_files(p).groupBy("table_name").agg(F.count("*").alias("rejected"))
-    current = fetch_ops.current_fetches(p.manifest, p.inputs.fetches)
+    current = fetch_ops.latest_fetches(p.manifest, p.inputs.fetches)
     landed = staging.land_files(current, p.inputs.fetches, scratch_dir(spark, "landing"))
     books = checks.stage_sources(p, landed).groupBy("table_name").agg(F.count("*").alias("workbooks"))
     sheets = p.table_grid.select("table_name", "source_no", "member_no", "sheet_no").distinct() \
@@ -456,10 +469,9 @@ def stream_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def comparable_tables(plan: LoadPlan) -> DataFrame:
     """Tables whose every loaded source still has content (a kept body or staged rows)."""
-    staged = plan.staged_ids.withColumn("staged", F.lit(True))
-    sources = plan.loadable.join(staged, "fetch_id", "left").select(
-        "table_name", (F.coalesce("has_body", F.lit(False)) | F.coalesce("staged", F.lit(False))).alias("ok")
-    )
+    kept = plan.inputs.fetches.where(F.col("body").isNotNull()).select("fetch_id")
+    content = plan.staged_ids.unionByName(kept).distinct().withColumn("ok", F.lit(True))
+    sources = plan.loadable.join(content, "fetch_id", "left").select("table_name", F.coalesce("ok", F.lit(False)).alias("ok"))
     ok = sources.groupBy("table_name").agg(F.min(F.col("ok").cast("int")).alias("ok"))
     failed = plan.table_status.where(F.col("failed")).select("table_name")
     return ok.where(F.col("ok") == 1).select("table_name").join(failed, "table_name", "left_anti")
@@ -475,7 +487,6 @@ def weekly_changes(spark: SparkSession, folder: str) -> DataFrame:
     no change. A row that was stored twice counts twice.
     """
     from sheetlake.inputs import AsOfRun
-    from sheetlake.operators.changes import CHANGE_COLUMNS, row_changes
 
     base = Inputs(spark, folder)
     runs = base.fetches.groupBy("run_id").agg(F.max("fetched_at").alias("cutoff")) \
@@ -494,6 +505,6 @@ def weekly_changes(spark: SparkSession, folder: str) -> DataFrame:
     written = now.prepared.select("table_name").distinct()
     tables = F.broadcast(both.join(written, "table_name"))
     rows_before = before.prepared.select("table_name", "values").unionByName(stored)
-    changes = row_changes(rows_before.join(tables, "table_name"), now.prepared.join(tables, "table_name"),
-                          base.specs, now.n_tables)
-    return changes.select(*CHANGE_COLUMNS)
+    found = changes.row_changes(rows_before.join(tables, "table_name"), now.prepared.join(tables, "table_name"),
+                                base.specs, now.n_tables)
+    return found.select(*changes.CHANGE_COLUMNS)

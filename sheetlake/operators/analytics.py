@@ -74,3 +74,25 @@ def taxpayer_list_overlap(rows: DataFrame, specs: DataFrame, n_tables: int,
     return grouped.select("BIN", "lists", F.size("lists").cast("int").alias("list_count")).where(
         F.col("list_count") >= 2
     )
+
+
+def taxpayer_profile(rows: DataFrame, specs: DataFrame, n_tables: int) -> DataFrame:
+    """One row per BIN (other than '') in the register, the unreliable-taxpayer lists or the tax arrears.
+
+    register_rows counts its register entries, of which the first in position
+    order gives name_ru, oked_1 and kato; lists names the lists it is on; due_150 and
+    due_10 sum its tax due in the two arrears tables, null without a number. All of it
+    is one aggregate over the rows, combined before they are shuffled.
+    """
+    tables = (REGISTER_TABLE, *UNRELIABLE_TAXPAYER_TABLES, *ARREARS_TABLES)
+    picked = with_structure(rows.where(F.col("table_name").isin(*tables)), specs, n_tables)
+    table = F.col("table_name")
+    entry = F.struct(
+        pos_struct().alias("pos"), value_of("Full_Name_Ru").alias("name_ru"), value_of("OKED_1").alias("oked_1"), value_of("KATO").alias("kato"))
+    due = [F.sum(F.when(table == name, decimal_or_null(value_of("total_due")))) for name in ARREARS_TABLES]
+    return picked.groupBy(value_of("BIN").alias("BIN")).agg(
+        F.count_if(table == REGISTER_TABLE).alias("register_rows"),
+        F.min(F.when(table == REGISTER_TABLE, entry)).alias("entry"),
+        F.array_sort(F.collect_set(F.when(table.isin(*UNRELIABLE_TAXPAYER_TABLES), table))).alias("lists"),
+        due[0].alias("due_150"), due[1].alias("due_10"),
+    ).where("BIN <> ''").select("BIN", "register_rows", "entry.name_ru", "entry.oked_1", "entry.kato", "lists", "due_150", "due_10")

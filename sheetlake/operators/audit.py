@@ -154,6 +154,15 @@ def table_run_outcomes(run_log: DataFrame) -> DataFrame:
     )
 
 
+def tables_not_stored(specs: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Declared tables (table_name) that their latest logged run did not store, or that were never logged."""
+    stored = F.concat("table_name", F.lit(f": {STORED_TEXT}"))
+    runs = run_log.where(F.col("table_name").isNotNull()).groupBy("table_name", "run_id").agg(
+        F.bool_or(F.col("message") == stored).alias("stored"))
+    latest = runs.groupBy("table_name").agg(F.max_by("stored", "run_id").alias("stored"))
+    return specs.select("table_name").join(latest.where("stored"), "table_name", "left_anti")
+
+
 def cell_profile(rows: DataFrame, specs: DataFrame, n_tables: int) -> DataFrame:
     """Per table and column: filled cells, distinct values and longest value (code points)."""
     cells = rows.select("table_name", F.posexplode("values").alias("col_no", "v"))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.operators.columns import with_structure
+from sheetlake.operators.columns import value_of, with_structure
+from sheetlake.session import small_side
 
 CHANGE_COLUMNS = ["table_name", "key_value", "change", "rows_before", "rows_after"]
 
@@ -53,3 +54,58 @@ def row_changes(before: DataFrame, after: DataFrame, specs: DataFrame, n_tables:
         F.coalesce("nb", F.lit(0)).cast("bigint").alias("rows_before"),
         F.coalesce("na", F.lit(0)).cast("bigint").alias("rows_after"),
     ).where(F.col("change").isNotNull())
+
+
+def list_moves(before: DataFrame, after: DataFrame, specs: DataFrame, n_tables: int, key: str = "BIN") -> DataFrame:
+    """Key values that joined or left a table between two contents (table_name, values).
+
+    One row per table and key value held by one content only, with move
+    ('joined' or 'left') and lists_now, the tables that hold the value afterwards. Null
+    keys are ignored; how many rows hold a key does not matter.
+    """
+    held = lambda rows, name: with_structure(rows, specs, n_tables).select(
+        "table_name", value_of(key).alias(key), F.lit(name).alias("held"))
+    both = held(before, "before").unionByName(held(after, "after")).where(F.col(key).isNotNull())
+    tables = both.groupBy(key, "table_name").agg(
+        F.bool_or(F.col("held") == "before").alias("was"), F.bool_or(F.col("held") == "after").alias("now"))
+    # A key is in as many tables as there are at most, so its group stays small.
+    keys = tables.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.when(F.col("now"), F.col("table_name")))).alias("lists_now"),
+        F.collect_list(F.when(F.col("was") != F.col("now"), F.struct("table_name", F.when(F.col("now"), "joined").otherwise("left").alias("move"))))
+        .alias("moves"),
+    )
+    return keys.select(key, "lists_now", F.explode("moves").alias("m")).select("m.table_name", key, "m.move", "lists_now")
+
+
+def moved_columns(before: DataFrame, after: DataFrame, specs: DataFrame, n_tables: int) -> DataFrame:
+    """Per column of each table, which earlier column held most of its values.
+
+    `before` and `after` have table_name and values; null and '' count as no
+    value. Only tables with rows in both are compared. new_values counts the column's
+    distinct values, kept those that it held before, best_kept those that the earlier
+    column best_col_no held; ties go to the same column, then to the first.
+    """
+    def cells(rows):
+        width = F.size("structure")
+        cell = F.posexplode(F.slice("values", 1, width)).alias("col_no", "value")
+        return with_structure(rows, specs, n_tables).select("table_name", cell).where("value <> ''").distinct()
+
+    tables = before.select("table_name").distinct().join(after.select("table_name").distinct(), "table_name")
+    columns = specs.join(F.broadcast(tables), "table_name").select("table_name", F.posexplode("structure").alias("col_no", "column_name"))
+    new = cells(after)
+    old = cells(before).groupBy("table_name", "value").agg(F.collect_set("col_no").alias("held"))  # a table's columns at most
+    met = new.join(old, ["table_name", "value"], "left").select("table_name", "col_no", F.explode_outer("held").alias("old_no"), "value")
+    pairs = met.groupBy("table_name", "col_no", "old_no").agg(F.count("*").alias("n"))
+    same = F.col("old_no") == F.col("col_no")
+    best = F.max(F.when(F.col("old_no").isNotNull(), F.struct("n", same.alias("same"), (-F.col("old_no")).alias("place"))))
+    found = pairs.groupBy("table_name", "col_no").agg(best.alias("best"), F.max(F.when(same, F.col("n"))).alias("kept"))
+    totals = new.groupBy("table_name", "col_no").agg(F.count("*").alias("new_values"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    place = -F.col("best.place")
+    return (
+        small_side(columns).join(totals, ["table_name", "col_no"], "left").join(found, ["table_name", "col_no"], "left").select(
+            "table_name", "col_no", "column_name", zero("new_values").alias("new_values"), zero("kept").alias("kept"),
+            place.cast("int").alias("best_col_no"), zero(F.col("best.n")).alias("best_kept"),
+            F.coalesce(place != F.col("col_no"), F.lit(False)).alias("moved"),
+        )
+    )

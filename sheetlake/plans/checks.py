@@ -46,7 +46,7 @@ def stage_sources(plan: LoadPlan, landed: DataFrame) -> DataFrame:
     extension, else the file name's.
     """
     sf = plan.source_files.where(F.col("fetch_id").isNotNull() & (F.col("class") != "rejected"))
-    base = sf.select("table_name", "source_no", "fetch_id", "file_name", "extension", "class", "has_body",
+    base = sf.select("table_name", "source_no", "fetch_id", "file_name", "extension", "class",
                      "sheet", "skip_row", "last_row")
     workbooks = base.where(F.col("class") == "workbook").select(
         "*", F.lit(0).alias("member_no"), F.lit(None).cast("string").alias("member_name")
@@ -60,8 +60,8 @@ def stage_sources(plan: LoadPlan, landed: DataFrame) -> DataFrame:
     )
     kept = expand_archives(bodies).where(F.col("error").isNull()).select(
         "fetch_id", "member_no", "member_name").distinct()
-    from_kept = archives.where(F.col("has_body")).join(kept, "fetch_id")
-    from_staged = archives.where(~F.col("has_body")).join(staged, "fetch_id")
+    from_kept = archives.join(kept, "fetch_id")
+    from_staged = archives.join(landed.select("fetch_id"), "fetch_id", "left_anti").join(staged, "fetch_id")
     rows = workbooks.unionByName(from_kept).unionByName(from_staged)
     chosen = F.coalesce(extension(F.col("member_name")), extension(F.col("file_name")))
     kind = F.when(chosen == ".xlsx", "xlsx").when(chosen == ".xls", "xls")

@@ -13,52 +13,25 @@ from pyspark.sql import functions as F
 EVENT_SCHEMA = "table_name string, stage string, level string, message string"
 
 
-def _event(df: DataFrame, stage: str, level: str, message) -> DataFrame:
-    return df.select(
-        "table_name", F.lit(stage).alias("stage"), F.lit(level).alias("level"), message.alias("message")
-    )
+# Where a source fell out, by the reason that `rejected_files` gives.
+STAGES = {"no_success": "fetch", "extension": "route", "unreadable_archive": "decode", "unreadable_workbook": "decode"}
 
 
-def plan_events(plan, prepared: DataFrame | None = None) -> DataFrame:
-    """Source-level failures, skipped sources, failed tables and prepared counts.
+def plan_events(plan) -> DataFrame:
+    """One ERROR event per source that is not loaded, and one per table that fails."""
+    from sheetlake.plans.checks import rejected_files
 
-    `prepared` (the staged prepared rows of a load) saves recomputing them.
-    """
-    sf = plan.source_files
-    src = F.concat(F.lit("source "), F.coalesce(F.col("source_no").cast("string"), F.lit("-")))
-    manifest = _event(
-        sf.where(F.col("error").isNotNull()), "manifest", "ERROR",
-        F.concat(src, F.lit(": "), F.col("error")),
-    )
-    no_fetch = _event(
-        sf.where(F.col("error").isNull() & F.col("url").isNotNull() & F.col("fetch_id").isNull()),
-        "fetch", "ERROR", F.concat(src, F.lit(": no successful download of "), F.col("url")),
-    )
-    rejected = _event(
-        sf.where(F.col("class") == "rejected"), "route", "ERROR",
-        F.concat(src, F.lit(": rejected file name "), F.coalesce(F.col("file_name"), F.lit(""))),
-    )
-    unreadable = _event(
-        plan.loadable.join(plan.file_errors, "fetch_id"), "decode", "ERROR",
-        F.concat(src, F.lit(": "), F.col("error"), F.lit(" in fetch "), F.col("fetch_id").cast("string")),
+    stages = F.create_map(*[F.lit(word) for pair in STAGES.items() for word in pair])
+    file = F.coalesce(F.concat(F.lit(" ("), "file_name", F.lit(")")), F.lit(""))
+    sources = rejected_files(plan).select(
+        "table_name", stages[F.col("reason")].alias("stage"), F.lit("ERROR").alias("level"),
+        F.concat(F.lit("source "), F.col("source_no").cast("string"), F.lit(": "), "reason", file).alias("message"),
     )
-    failed = _event(
-        plan.table_status.where(F.col("failed")), "prepare", "ERROR",
-        F.concat(F.lit("table failed: "), F.col("reason")),
+    tables = plan.table_status.where(F.col("failed")).select(
+        "table_name", F.lit("prepare").alias("stage"), F.lit("ERROR").alias("level"),
+        F.concat(F.lit("table failed: "), F.col("reason")).alias("message"),
     )
-    counts = (plan.prepared if prepared is None else prepared).groupBy("table_name").count()
-    prepared = _event(
-        plan.table_status.where(~F.col("failed")).join(counts, "table_name", "left"), "prepare", "INFO",
-        F.concat(F.lit("prepared "), F.coalesce(F.col("count"), F.lit(0)).cast("string"), F.lit(" rows")),
-    )
-    return reduce_union([manifest, no_fetch, rejected, unreadable, failed, prepared])
-
-
-def reduce_union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return sources.unionByName(tables)
 
 
 def severity_summary(events: DataFrame, levels=("ERROR", "WARNING")) -> DataFrame:

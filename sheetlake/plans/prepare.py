@@ -32,7 +32,7 @@ from sheetlake.functions import text as T
 from sheetlake.inputs import Inputs
 from sheetlake.session import BROADCAST_MAX_ROWS, scratch_dir, small_side, stage
 from sheetlake.sources.archives import expand_archives
-from sheetlake.sources.fetches import attachment_names, current_fetches, route_files
+from sheetlake.sources.fetches import attachment_names, latest_fetches, route_files
 from sheetlake.sources.listing import discover_links, resolve_urls
 from sheetlake.sources.manifest import listed_sources, source_manifest
 from sheetlake.sources.workbooks import decode_units, list_sheets, plan_units
@@ -106,7 +106,7 @@ class LoadPlan:
     @cached_property
     def source_files(self) -> DataFrame:
         """Each manifest source with its current fetch, file name and class (written once)."""
-        current = current_fetches(self.manifest, self.inputs.fetches)
+        current = latest_fetches(self.manifest, self.inputs.fetches)
         routed = route_files(attachment_names(self.inputs.fetches))
         full = self.manifest.join(
             current.drop("url").withColumnRenamed("error", "fetch_error"),
@@ -124,7 +124,7 @@ class LoadPlan:
         ok = self.source_files.where(
             F.col("error").isNull() & F.col("fetch_id").isNotNull() & (F.col("class") != "rejected")
         ).select("table_name", "source_no", "fetch_id", "file_name", "extension", "class",
-                 "has_body", "sheet", "skip_row", "last_row")
+                 "sheet", "skip_row", "last_row")
         return bounded_broadcast(ok, self.n_sources)
 
     # -- files and the decoded grid -----------------------------------------
@@ -143,13 +143,11 @@ class LoadPlan:
     @cached_property
     def files_to_decode(self) -> DataFrame:
         """Distinct current files with a kept body that are not staged yet, with bytes."""
-        wanted = self.loadable.where(F.col("has_body")).select(
-            "fetch_id", "extension", "class"
-        ).dropDuplicates(["fetch_id"])
+        wanted = self.loadable.select("fetch_id", "extension", "class").dropDuplicates(["fetch_id"])
         wanted = wanted.join(self.staged_ids, "fetch_id", "left_anti")
         if not self.decode_bodies:
             wanted = wanted.where(F.lit(False))
-        bodies = self.inputs.fetches.select("fetch_id", "body")
+        bodies = self.inputs.fetches.where(F.col("body").isNotNull()).select("fetch_id", "body")
         return bodies.join(bounded_broadcast(wanted, self.n_sources), "fetch_id")
 
     @cached_property
@@ -364,6 +362,14 @@ class LoadPlan:
     def cut_per_sheet(self) -> DataFrame:
         return self.cut_sheet_scope(self.cleaned)
 
+    @cached_property
+    def sheet_origins(self) -> DataFrame:
+        """Where the rows of each source's sheets come from: url, fetch, file, archive member and sheet name."""
+        sheets = self.table_grid_of(self.grid_with_repeats).select(
+            "table_name", "source_no", "member_no", "sheet_no", "member_name", "sheet_name").distinct()
+        sources = self.source_files.select("table_name", "source_no", "url", "fetch_id", "file_name")
+        return sheets.join(bounded_broadcast(sources, self.n_sources), ["table_name", "source_no"])
+
     # -- table status and the prepared rows -----------------------------------
 
     @cached_property

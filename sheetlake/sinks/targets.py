@@ -1,23 +1,19 @@
 """Target tables: where prepared rows are stored.
 
 A target holds one declared table: one nullable string column per structure
-name ('' is stored as NULL, as the loader's database does) plus four
-provenance columns that locate each row in its source file. Three stores are
-supported: Parquet folders, catalog tables and JDBC tables. Writes match
+name and nothing else ('' is stored as NULL, as the loader's database does). Three
+stores are supported: Parquet folders, catalog tables and JDBC tables. Writes match
 columns by name.
-
-Refresh keeps the table definition: Parquet targets get a new version, catalog
-tables are overwritten in one job commit, JDBC tables are truncated (not dropped) and
-refilled. An append is one write job, committed as a whole by Spark's file
-commit protocol (job-level rename) or, for JDBC, per partition.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POSITION_COLUMNS = ("_source_no", "_member_no", "_sheet_no", "_row_no")
+from sheetlake.sinks.commits import committed, write_once
 
 
 def stored_names(structure: list[str]) -> list[str]:
@@ -32,73 +28,100 @@ def stored_names(structure: list[str]) -> list[str]:
 
 
 def to_stored(rows: DataFrame, structure: list[str]) -> DataFrame:
-    """Prepared rows of one table in the stored layout."""
-    cols = [F.nullif(F.get(F.col("values"), i), F.lit("")).alias(name)
-            for i, name in enumerate(stored_names(structure))]
-    pos = [F.col(c[1:]).alias(c) for c in POSITION_COLUMNS]
-    return rows.select(*pos, *cols)
+    """`values` of one table's rows as its declared columns."""
+    return rows.select(*[
+        F.nullif(F.get(F.col("values"), i), F.lit("")).alias(name) for i, name in enumerate(stored_names(structure))
+    ])
 
 
 def from_stored(stored: DataFrame, table_name: str, structure: list[str]) -> DataFrame:
-    """Stored rows back in the prepared shape (values in structure order)."""
+    """Stored rows as table_name and values in structure order."""
     values = F.array(*[F.col(f"`{n}`").cast("string") for n in stored_names(structure)]) \
         if structure else F.array().cast("array<string>")
-    return stored.select(
-        F.lit(table_name).alias("table_name"),
-        *[F.col(c).alias(c[1:]) for c in POSITION_COLUMNS],
-        values.alias("values"),
-    )
+    return stored.select(F.lit(table_name).alias("table_name"), values.alias("values"))
+
+
+class Part(NamedTuple):
+    """The rows that one run has stored in a version of a target."""
+
+    version: int
+    run: str
+    path: str
 
 
 class ParquetTargets:
-    """One folder per target table under `root`, with a Parquet folder per version.
+    """One folder per target table under `root`, with a folder per version and run.
 
-    A refresh writes the next version; it becomes the table's content once Spark
-    has committed the whole write, so a failed refresh leaves the old rows.
-    Earlier versions stay and can be read by number.
+    A refresh begins a new version, an append adds to the latest one. Either takes
+    effect once its write is complete, so a failed write leaves the old rows, and a run
+    that is repeated under its id stores nothing twice. Earlier versions stay and can be read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/version={version}"
-
-    def versions(self, table: str, committed: bool = True) -> list[int]:
-        """Version numbers of a table, ascending; by default those written completely."""
-        jvm = self.spark.sparkContext._jvm
-        done = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/version=*" + ("/_SUCCESS" if committed else ""))
-        fs = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return sorted(int(f.getPath().toString().rpartition("version=")[2].partition("/")[0]) for f in fs.globStatus(done) or [])
+    def parts(self, table: str, before: str | None = None) -> list[Part]:
+        """The parts of a table's content, or of what it was before the run `before`."""
+        found = []
+        for folder, path in committed(self.spark, f"{self.root}/{table}/version=*/run=*").items():
+            version, _, run = folder.rpartition("/version=")[2].partition("/run=")
+            if run != before:
+                found.append(Part(int(version), run, path))
+        latest = max((part.version for part in found), default=0)
+        return sorted(part for part in found if part.version == latest)
 
     def exists(self, table: str) -> bool:
-        return bool(self.versions(table))
+        return bool(self.parts(table))
 
-    def read(self, table: str, version: int | None = None) -> DataFrame | None:
-        """The rows of the latest version, or of a given one; None before the first load."""
-        found = self.versions(table)
-        return self.spark.read.parquet(self.path(table, version or found[-1])) if found else None
+    def stored_by(self, table: str, run: str) -> bool:
+        """Whether the table's content holds what the run stored."""
+        return any(part.run == run for part in self.parts(table))
 
-    def refresh(self, stored: DataFrame, table: str) -> None:
-        begun = self.versions(table, committed=False)
-        stored.write.parquet(self.path(table, begun[-1] + 1 if begun else 1))
+    def read(self, table: str, before: str | None = None) -> DataFrame | None:
+        """The table's rows now, or as they were before a run; None if it has no content."""
+        parts = self.parts(table, before)
+        return self.spark.read.parquet(*[part.path for part in parts]) if parts else None
 
-    def append(self, stored: DataFrame, table: str) -> None:
-        current = self.read(table)
-        if current is not None:
-            stored = stored.select(*[F.col(f"`{c}`") for c in current.columns])
-            stored.write.mode("append").parquet(self.path(table, self.versions(table)[-1]))
-        else:
-            self.refresh(stored, table)
+    def read_part(self, part: Part) -> DataFrame:
+        return self.spark.read.parquet(part.path)
 
-    def count(self, table: str) -> int:
+    def refresh(self, stored: DataFrame, table: str, run: str) -> None:
+        parts = self.parts(table)
+        if not self.stored_by(table, run):
+            write_once(stored, f"{self.root}/{table}/version={parts[0].version + 1 if parts else 1}/run={run}")
+
+    def append(self, stored: DataFrame, table: str, run: str) -> None:
         current = self.read(table)
+        if current is None:
+            return self.refresh(stored, table, run)
+        stored = stored.select(*[F.col(f"`{c}`") for c in current.columns])
+        write_once(stored, f"{self.root}/{table}/version={self.parts(table)[0].version}/run={run}")
+
+    def count(self, table: str, before: str | None = None) -> int:
+        current = self.read(table, before)
         return 0 if current is None else current.count()
 
 
-class CatalogTargets:
-    """Catalog tables `database.table` (saved as Parquet on first write)."""
+class _SharedTables:
+    """What tables outside the library's own folders have in common: they keep no runs and no versions."""
+
+    def stored_by(self, table: str, run: str) -> bool:
+        return False
+
+    def count(self, table: str, before: str | None = None) -> int:
+        return self.read(table).count() if self.exists(table) else 0
+
+    def _fitted(self, stored: DataFrame, table: str) -> DataFrame:
+        """The rows with the columns of an existing table, in its order."""
+        return stored.select(*[F.col(f"`{c}`") for c in self.read(table).columns])
+
+
+class CatalogTargets(_SharedTables):
+    """Catalog tables `database.table` (saved as Parquet on first write).
+
+    A refresh is one job commit and keeps the table's definition. A repeated append adds its rows again.
+    """
 
     def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
@@ -113,67 +136,44 @@ class CatalogTargets:
     def read(self, table: str) -> DataFrame | None:
         return self.spark.table(self.name(table)) if self.exists(table) else None
 
-    def refresh(self, stored: DataFrame, table: str) -> None:
+    def _write(self, stored: DataFrame, table: str, overwrite: bool) -> None:
         if self.exists(table):
-            columns = self.spark.table(self.name(table)).columns
-            stored.select(*[F.col(f"`{c}`") for c in columns]).write.insertInto(
-                self.name(table), overwrite=True
-            )
+            self._fitted(stored, table).write.insertInto(self.name(table), overwrite=overwrite)
         else:
             stored.write.format("parquet").saveAsTable(self.name(table))
 
-    def append(self, stored: DataFrame, table: str) -> None:
-        if self.exists(table):
-            columns = self.spark.table(self.name(table)).columns
-            stored.select(*[F.col(f"`{c}`") for c in columns]).write.insertInto(self.name(table))
-        else:
-            stored.write.format("parquet").saveAsTable(self.name(table))
+    def refresh(self, stored: DataFrame, table: str, run: str) -> None:
+        self._write(stored, table, overwrite=True)
 
-    def count(self, table: str) -> int:
-        return self.read(table).count() if self.exists(table) else 0
+    def append(self, stored: DataFrame, table: str, run: str) -> None:
+        self._write(stored, table, overwrite=False)
 
 
-class JdbcTargets:
-    """Tables of a database reached over JDBC; refresh truncates, keeping the definition."""
+class JdbcTargets(_SharedTables):
+    """Existing tables of a database reached over JDBC.
+
+    A refresh truncates the table, keeping its definition, and fills it again. Spark
+    commits per partition, so a write that fails midway leaves part of its rows; the counts
+    after a load show it.
+    """
 
     def __init__(self, spark: SparkSession, url: str, properties: dict | None = None,
                  batchsize: int = 10_000):
         self.spark = spark
-        self.url = url
-        self.properties = dict(properties or {})
-        self.batchsize = batchsize
-
-    def _writer(self, stored: DataFrame):
-        w = stored.write.format("jdbc").option("url", self.url).option("batchsize", self.batchsize)
-        for k, v in self.properties.items():
-            w = w.option(k, v)
-        return w
+        self.options = {**(properties or {}), "url": url, "batchsize": str(batchsize)}
 
     def exists(self, table: str) -> bool:
-        try:
-            self.read(table).schema
-            return True
-        except Exception:
-            return False
+        return True
 
-    def read(self, table: str) -> DataFrame | None:
-        reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", table)
-        for k, v in self.properties.items():
-            reader = reader.option(k, v)
-        return reader.load()
-
-    def refresh(self, stored: DataFrame, table: str) -> None:
-        self._writer(stored).option("dbtable", table).option("truncate", "true").mode("overwrite").save()
-
-    def append(self, stored: DataFrame, table: str) -> None:
-        self._writer(stored).option("dbtable", table).mode("append").save()
-
-    def count(self, table: str) -> int:
-        if not self.exists(table):
-            return 0
-        reader = self.spark.read.format("jdbc").option("url", self.url).option(
-            "query", f"SELECT COUNT(*) AS n FROM {table}"
-        )
-        for k, v in self.properties.items():
-            reader = reader.option(k, v)
-        return int(reader.load().first()[0])
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
+
+    def _write(self, stored: DataFrame, table: str, mode: str) -> None:
+        writer = self._fitted(stored, table).write.format("jdbc").options(**self.options, dbtable=table, truncate="true")
+        writer.mode(mode).save()
+
+    def refresh(self, stored: DataFrame, table: str, run: str) -> None:
+        self._write(stored, table, "overwrite")
+
+    def append(self, stored: DataFrame, table: str, run: str) -> None:
+        self._write(stored, table, "append")

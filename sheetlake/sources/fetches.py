@@ -99,19 +99,17 @@ FROM (
 """
 
 
-def current_fetches(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
+def latest_fetches(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
     """For each manifest source with a url, the latest successful fetch of that url.
 
-    Columns: table_name, source_no, url, fetch_id, fetched_at, attempts,
-    has_body, error. Ties on fetched_at go to the greatest fetch_id; attempts
-    counts all fetches of the url; error is 'no_success' without a fetch.
-    The per-url aggregate is a max over a struct, so it is computed map-side.
+    Columns: table_name, source_no, url, fetch_id, fetched_at, attempts, error.
+    Ties on fetched_at go to the greatest fetch_id; attempts counts all
+    fetches of the url; error is 'no_success' without a fetch. The per-url
+    aggregate is a max over a struct, so it is computed map-side, and reads no bodies.
     """
     by_url = fetches.groupBy("url").agg(
         F.count("*").alias("attempts"),
-        F.max(F.when(F.col("status") == 200, F.struct(
-            "fetched_at", "fetch_id", F.col("body").isNotNull().alias("has_body")
-        ))).alias("best"),
+        F.max(F.when(F.col("status") == 200, F.struct("fetched_at", "fetch_id"))).alias("best"),
     )
     sources = manifest.where(F.col("url").isNotNull()).select("table_name", "source_no", "url")
     joined = sources.join(by_url, "url", "left")
@@ -119,11 +117,18 @@ def current_fetches(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
         "table_name", "source_no", "url",
         F.col("best.fetch_id").alias("fetch_id"), F.col("best.fetched_at").alias("fetched_at"),
         F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
-        F.col("best.has_body").alias("has_body"),
         F.when(F.col("best").isNull(), F.lit("no_success")).alias("error"),
     )
 
 
+def current_fetches(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
+    """`latest_fetches` with has_body: whether the fetch's body is kept (null without a fetch)."""
+    kept = fetches.select("fetch_id", F.col("body").isNotNull().alias("has_body"))
+    latest = latest_fetches(manifest, fetches)
+    return latest.join(kept, "fetch_id", "left").select(
+        "table_name", "source_no", "url", "fetch_id", "fetched_at", "attempts", "has_body", "error")
+
+
 def attachment_names(fetches: DataFrame) -> DataFrame:
     """fetch_id, file_name, source for every successful fetch (RFC 6266 naming)."""
     ok = fetches.where(F.col("status") == 200).select("fetch_id", "content_disposition", "url")
@@ -219,7 +224,7 @@ def dry_run_sources(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
 
     Columns: table_name, source_no, url, fetch_id, file_name, class.
     """
-    current = current_fetches(manifest, fetches)
+    current = latest_fetches(manifest, fetches)
     routed = route_files(attachment_names(fetches))
     return current.join(routed, "fetch_id", "left").select(
         "table_name", "source_no", "url", "fetch_id", "file_name", "class"
@@ -231,7 +236,7 @@ def duplicate_file_names(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
 
     Columns: file_name, urls, fetch_ids (distinct, ascending).
     """
-    current = current_fetches(manifest, fetches).where(F.col("fetch_id").isNotNull())
+    current = latest_fetches(manifest, fetches).where(F.col("fetch_id").isNotNull())
     named = current.join(attachment_names(fetches), "fetch_id")
     grouped = named.groupBy("file_name").agg(
         F.countDistinct("url").alias("urls"),

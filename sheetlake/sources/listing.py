@@ -50,9 +50,13 @@ class ContainerAnchors(HTMLParser):
 
     Keeps the stack of open elements and closes them as HTML5 tree building
     does: by end tags within their scope, and by start tags that imply an end.
-    A container that is never closed runs to the end of the document.
+    A container that is never closed runs to the end of the document. Of
+    repeated attributes the first counts.
     """
 
+    # Elements whose content is text, whatever tags it seems to have.
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")
+
     def __init__(self, tag: str, element_id: str):
         super().__init__(convert_charrefs=True)
         self.tag = tag.lower()
@@ -68,12 +72,12 @@ class ContainerAnchors(HTMLParser):
         self._close_before(tag)
         if self.done:
             return
-        is_container = not self.found and tag == self.tag and dict(attrs).get("id") == self.element_id
+        is_container = not self.found and tag == self.tag and dict(reversed(attrs)).get("id") == self.element_id
         if is_container:
             self.found = True
             self.done = tag in VOID
         elif self.found and tag == "a":
-            href = dict(attrs).get("href")
+            href = dict(reversed(attrs)).get("href")
             if href is not None:
                 self.hrefs.append(href)
         if tag not in VOID:
@@ -182,15 +186,17 @@ def listing_specs(specs: DataFrame) -> DataFrame:
 
 
 def spec_pages(specs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Successful snapshots of every page under a listing spec's url_root.
+    """Successful snapshots of every page whose url starts with a listing spec's url_root.
 
-    The non-equi match (`url` starts with `url_root`) is planned as a
-    broadcast nested-loop join against the listing specs, which are checked to
-    be small; the pages side is never shuffled.
+    Each page is matched by equality on its url's beginnings, of those lengths that
+    the specs' roots have; the specs are broadcast after a size check, so the
+    pages are never shuffled.
     """
-    lspecs = small_side(listing_specs(specs))
+    lspecs = listing_specs(specs)
+    lengths = [r[0] for r in lspecs.select(F.length("url_root")).where("length(url_root) is not null").distinct().collect()]
     ok = pages.where(F.col("status") == 200).select("page_id", "url", "fetched_at", "html")
-    return ok.join(lspecs, ok["url"].startswith(lspecs["url_root"]))
+    starts = F.array(*[F.when(F.length("url") >= n, F.left("url", F.lit(n))) for n in sorted(lengths)]).cast("array<string>")
+    return ok.withColumn("url_root", F.explode(starts)).join(small_side(lspecs), "url_root")
 
 
 def page_anchors(snapshots: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import zipfile
 import pytest
 
 from builders import xlsx_bytes, zip_bytes
+from folder import PAGE_SCHEMA, SPEC_SCHEMA, at, spec
 from sheetlake.sources import listing
 from sheetlake.sources.archives import expand_archives, member_extension
 from sheetlake.sources.workbooks import read_workbooks
@@ -88,6 +89,16 @@ def test_discover_and_resolve(spark):
     assert urls[1].source_id == "REG2&v=1"
 
 
+def test_pages_are_matched_by_the_beginning_of_their_url(spark):
+    roots = {"A": "https://e.org", "B": "https://e.org/b", "C": "https://other.org", "D": None, "E": ""}
+    specs = spark.createDataFrame([spec(t, ["K"], "K", [], container=("div", "f"), pattern="x", root=r) for t, r in roots.items()], SPEC_SCHEMA)
+    urls = ["https://e.org/a", "https://e.org/b/c", "https://e.org", "https://e.or", "http://e.org/b", ""]
+    pages = spark.createDataFrame([(i, u, at(i), 200, "<p>") for i, u in enumerate(urls)], PAGE_SCHEMA)
+    matched = listing.spec_pages(specs, pages)
+    assert {(r.table_name, r.url) for r in matched.collect()} == {(t, u) for t, r in roots.items() for u in urls if r is not None and u.startswith(r)}
+    assert "NestedLoop" not in matched._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_container_and_new_links(spark):
     specs = _specs(spark)
     first = '<div id="files"><a href="/getImg?id=REG1">1</a></div>'
@@ -159,6 +170,10 @@ def test_members_beyond_the_size_of_a_value_are_read_from_their_archive(spark):
     ('<b><div id="f"><a href="1"></a></b><a href="2"></a></div><a href="3"></a>', "div", ["1", "2"]),
     ('<div id="f"><svg><path/></svg><a href="1"><a href="2"></div></body><a href="3">', "div", ["1", "2"]),
     ('<div id="f"><a href="1"></a></body></html><a href="2"></a>', "div", ["1", "2"]),
+    ('<div id="f"><textarea></div><a href="0"></a></textarea><a href="1"></a></div><a href="2"></a>', "div", ["1"]),
+    ('<title><div id="f"><a href="0"></a></title><div id="f"><title><a href="0"></a></title><a href="1"></a></div>', "div", ["1"]),
+    ('<div id="f" id="g"><a href="1" href="0"></a></div><div id="g"><a href="2"></a></div>', "div", ["1"]),
+    ('<div id="g" id="f"><a href="0"></a></div><div id="f"><a href="1"></a></div>', "div", ["1"]),
 ])
 def test_containers_end_where_html5_closes_them(html, tag, expected):
     assert listing.container_hrefs(html, tag, "f") == (True, expected)

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sheetlake import jobs
 from sheetlake.functions import names as N
 from sheetlake.functions import text as T
 from sheetlake.inputs import Inputs
@@ -39,6 +40,11 @@ def test_row_stages_shape(spark, sf001):
     assert windows and all("block" in line for line in windows)
 
 
+def test_names_and_classes_are_found_without_reading_bodies(spark, sf001):
+    schemas = re.findall(r"ReadSchema: (\S+)", _plan_text(jobs.dry_run_sources(spark, sf001)))
+    assert schemas and not any("body" in schema for schema in schemas)
+
+
 def test_no_window_spans_a_table(spark, sf001):
     plan = LoadPlan(spark, Inputs(spark, sf001))
     for df in (plan.prepared, plan.cut_per_sheet, plan.stacked):

@@ -9,9 +9,7 @@ from builders import xlsx_bytes, zip_bytes
 from folder import at, grid_rows, spec, write_folder
 from sheetlake.inputs import Inputs
 from sheetlake.plans import checks
-from sheetlake.plans.load import load_tables, stored_content
 from sheetlake.plans.prepare import LoadPlan
-from sheetlake.sinks.targets import ParquetTargets
 
 U = "https://files.example.org/"
 BANNER = [["Made-up title"], [], ["Key", "Name"]]
@@ -139,60 +137,6 @@ def test_validate_specs(plan):
     assert ("T_BADKEY", "index_col_not_in_structure", "Missing") in problems
 
 
-def test_refresh_twice_is_idempotent(spark, plan):
-    targets = ParquetTargets(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    first = load_tables(plan, targets)
-    content = stored_content(plan, targets)
-    n = content.count()
-    load_tables(plan, targets)
-    assert stored_content(plan, targets).count() == n == plan.prepared.count()
-    outcomes = {o.table_name: o.status for o in first.outcomes}
-    assert outcomes["T_MISSING"] == "failed"
-    assert outcomes["T_LEAD"] == "refused_empty"
-    assert outcomes["T_ONE"] == "success"
-    assert not targets.exists("T_MISSING")
-    fresh = stored_content(plan, targets)
-    (row,) = fresh.where(F.col("table_name") == "T_MIXED").where(F.col("values")[0] == "k2").limit(1).collect()
-    assert row.values[1] is None  # '' is stored as null
-
-
-def test_append_twice_doubles(spark, plan):
-    targets = ParquetTargets(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    load_tables(plan, targets, mode="append")
-    second = load_tables(plan, targets, mode="append")
-    assert {o.status for o in second.outcomes if o.status != "failed"} == {"success"}
-    counts = stored_content(plan, targets).groupBy("table_name", "source_no", "member_no", "sheet_no",
-                                                   "row_no").count()
-    assert {r["count"] for r in counts.collect()} == {2}
-
-
-def test_failed_table_keeps_previous_target(spark, plan):
-    targets = ParquetTargets(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    previous = spark.createDataFrame([(0, 0, 0, 0, "old", "kept")],
-                                     "_source_no int, _member_no int, _sheet_no int, _row_no bigint, Key string, Name string")
-    targets.refresh(previous, "T_MISSING")
-    load_tables(plan, targets)
-    assert [r.Key for r in targets.read("T_MISSING").collect()] == ["old"]
-
-
-def test_one_table_that_cannot_be_written_fails_alone(spark, plan):
-    class OneBroken(ParquetTargets):
-        def refresh(self, stored, table):
-            if table == "T_ONE":
-                stored = stored.withColumn("Key", F.raise_error(F.lit("disk full")))
-            super().refresh(stored, table)
-
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    load_tables(plan, ParquetTargets(spark, root))
-    before = stored_content(plan, ParquetTargets(spark, root)).count()
-    result = load_tables(plan, OneBroken(spark, root))
-    outcomes = {o.table_name: o for o in result.outcomes}
-    assert outcomes["T_ONE"].status == "failed" and "disk full" in outcomes["T_ONE"].error
-    assert outcomes["T_MIXED"].status == "success"
-    assert result.events.where("table_name = 'T_ONE' and level = 'ERROR' and message like 'write failed%'").count() == 1
-    assert stored_content(plan, ParquetTargets(spark, root)).count() == before
-
-
 def test_stack_ordinals_are_dense(plan):
     ords = [r.ordinal for r in plan.stacked.where(F.col("table_name") == "T_TWO").orderBy("ordinal").collect()]
     assert ords == list(range(len(ords)))
