@@ -37,15 +37,15 @@ def plain_collocations(docs, min_count, top):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 400])
-def test_collocations_equal_a_full_count(spark, shard_bytes):
-    """Also where shards are so small that few phrases are frequent in one, and texts longer than a shard."""
+@pytest.mark.parametrize("slice_bytes", [1 << 20, 400])
+def test_collocations_equal_a_full_count(spark, slice_bytes):
+    """Also where tasks take small slices at a time, and texts are longer than a slice."""
     random = Random(11)
     parts = ["New York", "new york City", "of the", "in", "a", "A", "É", "é", "\t", ".", ",\n", "x", "rare%d", "ha ha", "。"]
     texts = [" ".join(p.replace("%d", str(random.random())) for p in random.choices(parts, k=random.randrange(60))) for _ in range(150)]
     rows = [(t, [None, "en", "und", "fr"][i % 4]) for i, t in enumerate(texts + [None, "", " ", "word " * 900, "line one\n" * 300, texts[0]])]
     docs = spark.createDataFrame([(t, lang, "clash", 1) for t, lang in rows], "text string, lang string, phrase string, f int").repartition(3)
-    got = sorted(map(tuple, collocations(docs, min_count=6, top=15, shard_bytes=shard_bytes).collect()))
+    got = sorted(map(tuple, collocations(docs, min_count=6, top=15, slice_bytes=slice_bytes).collect()))
     assert got == plain_collocations(rows, 6, 15) and len(got) > 30
 
 
