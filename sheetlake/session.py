@@ -10,16 +10,6 @@ from pyspark.sql import functions as F
 # Largest number of rows a side may have to be broadcast by `small_side`.
 BROADCAST_MAX_ROWS = 200_000
 
-# Settings the decode jobs want; Arrow batches carry whole file bodies, so
-# keep them short.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
@@ -43,12 +33,6 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/sheetlake/{purpose}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the same shared folder, if not set already."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
-
-
 _size_checks: list[tuple[DataFrame, int, bool]] = []
 
 
