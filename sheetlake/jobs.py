@@ -291,6 +291,14 @@ def legacy_stored_text(spark: SparkSession, folder: str) -> DataFrame:
     return clean.legacy_stored_text(p.prepared, p.inputs.specs, p.n_tables)
 
 
+def legacy_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Values and rows that the original loader stores differently from a new load of the same files."""
+    p = plan_for(spark, folder)
+    legacy = p.without_failed_tables(p.cut_table_scope(p.cleaned_with("substring"), "substring"))
+    return changes.stored_differences(
+        clean.legacy_stored_text(legacy, p.inputs.specs, p.n_tables), clean.stored_as_null(p.prepared), p.inputs.specs, p.n_tables)
+
+
 # -- domain reports ----------------------------------------------------------------
 
 def typed_arrears(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.operators.columns import value_of, with_structure
+from sheetlake.operators.columns import ROW_COLUMNS, value_of, with_structure
 from sheetlake.session import small_side
 
 CHANGE_COLUMNS = ["table_name", "key_value", "change", "rows_before", "rows_after"]
@@ -109,3 +109,28 @@ def moved_columns(before: DataFrame, after: DataFrame, specs: DataFrame, n_table
             F.coalesce(place != F.col("col_no"), F.lit(False)).alias("moved"),
         )
     )
+
+
+def stored_differences(legacy: DataFrame, current: DataFrame, specs: DataFrame, n_tables: int) -> DataFrame:
+    """Where two loads of the same files store different values or rows, matched by position.
+
+    Both have the prepared shape with empty values as null. One row per value
+    that differs (kind 'value', with its column and both values), and one per row that
+    only one load stores (kind 'only_legacy' or 'only_current', other columns null).
+    """
+    position = [c for c in ROW_COLUMNS if c != "values"]
+    both = legacy.withColumnRenamed("values", "old").join(current.withColumnRenamed("values", "new"), position, "full_outer")
+    both = with_structure(both, specs, n_tables)
+
+    def difference(kind, col_no=None, column_name=None, old=None, new=None):
+        parts = {"kind": (kind, "string"), "col_no": (col_no, "int"), "column_name": (column_name, "string"),
+                 "legacy": (old, "string"), "current": (new, "string")}
+        return F.struct(*[(F.lit(v) if v is None or isinstance(v, str) else v).cast(t).alias(name) for name, (v, t) in parts.items()])
+
+    values = F.transform("structure", lambda name, i: difference("value", i, name, F.get("old", i), F.get("new", i)))
+    found = (
+        F.when(F.col("new").isNull(), F.array(difference("only_legacy")))
+        .when(F.col("old").isNull(), F.array(difference("only_current")))
+        .otherwise(F.filter(values, lambda v: ~v["legacy"].eqNullSafe(v["current"])))
+    )
+    return both.select(*position, F.explode(found).alias("found")).select(*position, "found.*")

@@ -4,7 +4,7 @@ import tempfile
 
 from folder import SPEC_SCHEMA, at, grid_rows, spec, write_folder
 from sheetlake import jobs
-from sheetlake.operators.changes import row_changes
+from sheetlake.operators.changes import row_changes, stored_differences
 
 ROW = "table_name string, source_no int, member_no int, sheet_no int, row_no bigint, values array<string>"
 
@@ -27,6 +27,17 @@ def test_row_changes(spark):
     assert ("T", "4", "removed", 1, 0) in removed
 
 
+def test_differences_between_two_loads(spark):
+    specs = spark.createDataFrame([spec("T", ["Key", "Name"], "Key", ["u"])], SPEC_SCHEMA)
+    legacy = spark.createDataFrame([("T", 0, 0, 0, i, v) for i, v in enumerate([["1", "Fice"], ["2", None], ["3", "x"], ["4", None]])], ROW)
+    current = spark.createDataFrame([("T", 0, 0, 0, i, v) for i, v in [(0, ["1", "Finance"]), (1, ["2", None]), (3, [None, "y"]), (4, ["5", "z"])]], ROW)
+    got = sorted((tuple(r)[4:] for r in stored_differences(legacy, current, specs, 1).collect()), key=str)
+    assert got == [
+        (0, "value", 1, "Name", "Fice", "Finance"), (2, "only_legacy", None, None, None, None),
+        (3, "value", 0, "Key", "4", None), (3, "value", 1, "Name", None, "y"), (4, "only_current", None, None, None, None),
+    ]
+
+
 def test_weekly_changes_of_a_table_whose_earlier_file_is_gone(spark):
     url = "https://files.example.org/t.xlsx"
     fetches = [(n, n, url, at(n), 200, "x", 'attachment; filename="t.xlsx"', None, None) for n in (1, 2)]
