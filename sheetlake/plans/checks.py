@@ -16,8 +16,8 @@ OPTION_LISTS = ("sheet", "skip_row", "last_row")
 def rejected_files(plan: LoadPlan) -> DataFrame:
     """Sources with a url that are not loaded, and the first reason why.
 
-    Reasons, in order: 'no_success' (no successful fetch), 'extension' (a
-    rejected file name), 'unreadable_archive', 'unreadable_workbook'.
+    Reasons, in order: 'no_success' (no successful fetch), 'empty_file' (a landed file
+    without bytes), 'extension' (a rejected file name), 'unreadable_archive', 'unreadable_workbook'.
     """
     sf = plan.source_files.where(F.col("url").isNotNull())
     errors = plan.file_errors.groupBy("fetch_id").agg(
@@ -27,6 +27,7 @@ def rejected_files(plan: LoadPlan) -> DataFrame:
     joined = sf.join(bounded_broadcast(errors, plan.n_sources), "fetch_id", "left")
     reason = (
         F.when(F.col("fetch_id").isNull(), F.lit("no_success"))
+        .when(F.col("error") == "empty_file", F.lit("empty_file"))
         .when(F.col("class") == "rejected", F.lit("extension"))
         .when(F.col("bad_archive").isNotNull(), F.lit("unreadable_archive"))
         .when(F.col("bad_workbook").isNotNull(), F.lit("unreadable_workbook"))

@@ -14,7 +14,7 @@ EVENT_SCHEMA = "table_name string, stage string, level string, message string"
 
 
 # Where a source fell out, by the reason that `rejected_files` gives.
-STAGES = {"no_success": "fetch", "extension": "route", "unreadable_archive": "decode", "unreadable_workbook": "decode"}
+STAGES = {"no_success": "fetch", "empty_file": "route", "extension": "route", "unreadable_archive": "decode", "unreadable_workbook": "decode"}
 
 
 def plan_events(plan) -> DataFrame:
