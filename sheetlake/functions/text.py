@@ -29,6 +29,12 @@ PANDAS_NULL_TOKENS = (
     "1.#IND", "1.#QNAN", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null", "None",
 )
 
+# The Unicode characters with the property White_Space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Default keywords of national-text columns: a column whose lowercased name
 # contains one of them is stored as Unicode text.
 DEFAULT_NATIONAL_KEYWORDS = ("kaz", "kz", "name", "address", "activity", "fio")
@@ -49,6 +55,11 @@ def blank_tokens(value: Column, tokens=DEFAULT_NULL_TOKENS) -> Column:
     return F.when(value.isin(*tokens), F.lit("")).otherwise(value)
 
 
+def trim_space(value: Column) -> Column:
+    """The value without Unicode white space around it."""
+    return F.trim(value, F.lit(WHITE_SPACE))
+
+
 def remove_substrings(value: Column, tokens=DEFAULT_NULL_TOKENS) -> Column:
     """Delete every occurrence of each token in turn (one left-to-right pass)."""
     for token in tokens:

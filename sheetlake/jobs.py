@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheetlake.functions import text as T
 from sheetlake.inputs import Inputs, read_table
-from sheetlake.operators import analytics, audit, changes, clean
+from sheetlake.operators import analytics, audit, changes, clean, owners, typed
 from sheetlake.plans import checks
 from sheetlake.plans.events import plan_events
 from sheetlake.plans.load import LoadResult, load_tables, stored_content, table_counts as _table_counts, with_copies
@@ -325,6 +325,21 @@ def taxpayer_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.taxpayer_profile(p.prepared, p.inputs.specs, p.n_tables)
 
 
+def affiliated_taxpayers(spark: SparkSession, folder: str) -> DataFrame:
+    p = plan_for(spark, folder)
+    return owners.affiliated_taxpayers(p.prepared, p.inputs.specs, p.n_tables)
+
+
+def publish_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every prepared table with real column types; returns the types with each column's counts."""
+    p = plan_for(spark, folder)
+    root = scratch_dir(spark, "typed")
+    rows = stage(p.prepared.select("table_name", "values"), f"{root}/rows", ["table_name"])
+    types = stage(typed.column_types(rows, p.inputs.specs, p.n_tables), f"{root}/types")
+    typed.publish(rows, types, f"{root}/tables")
+    return types
+
+
 def moved_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Columns whose new values stood in another column before, checked before any target is touched."""
     p = plan_for(spark, folder)
