@@ -9,6 +9,7 @@ archived) and metadata, tied together by their concurrent-to identifiers.
 from __future__ import annotations
 
 import gzip
+import io
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 from sheetlake.session import small_side
 
 RECORD_END = "\r\n\r\n"
+# An archive holds at most this many captures of pages up to SMALL_PAGE bytes, which makes 250 MB.
+# Of pages up to 16 times as large it holds a sixteenth as many, and so on, at least one.
 CAPTURES_PER_FILE = 5000
+SMALL_PAGE = 50_000
+SIZE_CLASSES = 4
+# Rows handed on together when archives are read: this many, or of this many payload bytes.
+BATCH_ROWS = 1000
+BATCH_BYTES = 32 * 2**20
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 RECORD_SCHEMA = (
@@ -60,7 +68,8 @@ def write_archives(
     largest id is the response and the others revisit it. A null payload is
     empty and a null id is smaller than others. Rows equal in id and payload are
     written as often as they occur, under one identifier. Archives are gzip
-    files in the new folder `folder`.
+    files below the new folder `folder`, in a subfolder per size of pages, so that
+    no archive grows beyond what a task can read, however large pages are.
     """
     payload, key = F.coalesce(F.col(html), F.lit("")), F.col(page_id)
     address = F.regexp_replace(F.col(url), r"[\x00-\x20]", "")
@@ -103,31 +112,34 @@ def write_archives(
         },
         F.coalesce(F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")), F.lit("")),
     )
-    (
-        captures.select(F.concat_ws(RECORD_END, request, response, metadata))
-        .write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", CAPTURES_PER_FILE)
-        .text(folder)
-    )
+    size_class = sum((F.octet_length("payload") > SMALL_PAGE * 16**k).cast("int") for k in range(SIZE_CLASSES))
+    found = {row[0] for row in captures.select(size_class).distinct().collect()}  # SIZE_CLASSES + 1 rows at most
+    for one in sorted(found | {0}):
+        (
+            captures.where(size_class == one).select(F.concat_ws(RECORD_END, request, response, metadata))
+            .write.option("lineSep", RECORD_END).option("compression", "gzip")
+            .option("maxRecordsPerFile", max(1, CAPTURES_PER_FILE // 16**one)).text(f"{folder}/{one}")
+        )
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
     """The records of one archive, gzipped or not, as rows of RECORD_SCHEMA.
 
-    Digest and length are those of the payload, or for a record without one
-    those its headers state.
+    The archive is read as a stream, so only one record is held inflated. Digest and
+    length are those of the payload, or for a record without one those its headers state.
     """
+    stream = io.BytesIO(archive)
     if archive[:2] == b"\x1f\x8b":
-        archive = gzip.decompress(archive)
-    at = 0
-    while (at := archive.find(b"WARC/", at)) >= 0:
-        end = archive.index(b"\r\n\r\n", at)
+        stream = gzip.GzipFile(fileobj=stream)
+    while start := stream.readline():
+        if not start.startswith(b"WARC/"):
+            continue
         fields: dict[str, list[str]] = {}
-        for line in archive[at:end].decode("utf-8", "replace").split("\r\n")[1:]:
-            name, _, value = line.partition(":")
+        while (line := stream.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
             fields.setdefault(name.strip().lower(), []).append(value.strip())
         one = {name: values[-1] for name, values in fields.items()}
-        at = end + 4 + int(one["content-length"])
-        payload, size = archive[end + 4 : at], None
+        payload, size = stream.read(int(one["content-length"])), None
         if one.get("content-type", "").startswith("application/http"):
             head, _, payload = payload.partition(b"\r\n\r\n")
             if one["warc-type"] == "revisit":
@@ -144,7 +156,7 @@ def parse_records(archive: bytes) -> Iterator[dict]:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of all archives in a folder; see RECORD_SCHEMA."""
+    """One row per record of all archives below a folder; see RECORD_SCHEMA."""
     names = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
     types = {"concurrent_to": pa.list_(pa.string()), "payload_bytes": pa.int64(), "payload": pa.binary()}
     schema = pa.schema([(name, types.get(name, pa.string())) for name in names])
@@ -152,15 +164,16 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0):
-                rows = []
+                rows, held = [], 0
                 for row in parse_records(archive.as_py()):
                     rows.append(row)
-                    if len(rows) == 1000:
+                    held += len(row["payload"] or b"")
+                    if len(rows) == BATCH_ROWS or held >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
+                        rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select("content").mapInArrow(parse, RECORD_SCHEMA)
 
 
