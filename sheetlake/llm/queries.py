@@ -68,7 +68,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to WARC archives, read back and assembled into captures."""
     archives = scratch_dir(spark, "warc")
     warc.write_archives(read_table(spark, folder, "pages"), archives, "2026-01-01T00:00:00Z")
-    captures = warc.assemble_captures(warc.read_records(spark, archives))
+    # Assembling reads the records several times, so they are parsed once.
+    captures = warc.assemble_captures(stage(warc.read_records(spark, archives), scratch_dir(spark, "records")))
     stated = F.decode(F.element_at("metadata", 1)["payload"], "utf-8")
     page_id = F.regexp_extract(stated, r"page-id: (-?[0-9]+)", 1).try_cast("bigint")
     pages = stage(

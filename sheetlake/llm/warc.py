@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.session import small_side
+from sheetlake.session import small_side, stage
 
 RECORD_END = "\r\n\r\n"
 # An archive holds at most this many captures of pages up to SMALL_PAGE bytes, which makes 250 MB.
@@ -37,9 +37,8 @@ RECORD_SCHEMA = (
 )
 
 
-def payload_digest(payload: Column) -> Column:
-    """Upper-case base32 of a payload's SHA-1."""
-    hexes = F.sha1(payload)
+def _base32(hexes: Column) -> Column:
+    """Upper-case base32 of the 40 hexadecimal digits of a SHA-1."""
     # five hexadecimal digits are four of base 32
     parts = [F.lpad(F.conv(F.substring(hexes, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32)
@@ -69,16 +68,21 @@ def write_archives(
     empty and a null id is smaller than others. Rows equal in id and payload are
     written as often as they occur, under one identifier. Archives are gzip
     files below the new folder `folder`, in a subfolder per size of pages, so that
-    no archive grows beyond what a task can read, however large pages are.
+    no archive grows beyond what a task can read, however large pages are. The
+    digests of repeated payloads are kept beside it, in `folder`-repeated.
     """
     payload, key = F.coalesce(F.col(html), F.lit("")), F.col(page_id)
     address = F.regexp_replace(F.col(url), r"[\x00-\x20]", "")
-    captures = pages.select(key.alias("id"), address.alias("url"), payload.alias("payload"), payload_digest(payload).alias("digest"))
+    captures = pages.select(key.alias("id"), address.alias("url"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    size_class = sum((F.octet_length("payload") > SMALL_PAGE * 16**k).cast("int") for k in range(SIZE_CLASSES))
+    found = {row[0] for row in captures.select(size_class).distinct().collect()}  # SIZE_CLASSES + 1 rows at most
     repeated = (
         captures.where(F.octet_length("payload") >= revisit_from)
-        .groupBy(F.col("digest").alias("of")).agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1")
+        .groupBy(F.col("sha1").alias("of")).agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1")
     )
-    captures = captures.join(small_side(repeated), F.col("digest") == F.col("of"), "left")
+    # Written once, since every subfolder's captures are joined to it.
+    repeated = stage(repeated, f"{folder}-repeated")
+    captures = captures.join(small_side(repeated), F.col("sha1") == F.col("of"), "left").withColumn("digest", _base32(F.col("sha1")))
     is_revisit = F.col("of").isNotNull() & ~F.col("id").eqNullSafe(F.col("original"))
     own = _record_id("capture", F.col("id"), F.col("digest"))
     bracketed = lambda identifier: F.concat(F.lit("<"), identifier, F.lit(">"))
@@ -112,8 +116,6 @@ def write_archives(
         },
         F.coalesce(F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")), F.lit("")),
     )
-    size_class = sum((F.octet_length("payload") > SMALL_PAGE * 16**k).cast("int") for k in range(SIZE_CLASSES))
-    found = {row[0] for row in captures.select(size_class).distinct().collect()}  # SIZE_CLASSES + 1 rows at most
     for one in sorted(found | {0}):
         (
             captures.where(size_class == one).select(F.concat_ws(RECORD_END, request, response, metadata))

@@ -215,6 +215,22 @@ def test_archive_round_trip(spark):
             assert c.refers_to == by_page[original].capture_id
 
 
+def test_archives_are_parsed_once(spark, tmp_path, monkeypatch, capsys):
+    pages = spark.createDataFrame([(1, "http://a/1", "same"), (2, None, "same"), (3, "http://a/3", None)], "page_id bigint, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assemble = warc.assemble_captures
+
+    def explained(records):
+        records.explain()
+        return assemble(records)
+
+    monkeypatch.setattr(warc, "assemble_captures", explained)
+    got = {(r.page_id, r.record_type, r.refers_to) for r in queries.archived_pages(spark, str(tmp_path)).collect()}
+    assert got == {(1, "revisit", 2), (2, "response", None), (3, "response", None)}
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "MapInArrow" not in plan
+
+
 def test_records_tied_through_another_record(spark):
     row = lambda id_, kind, to: (id_, kind, None, None, to, None, None, None, 0, None)
     records = spark.createDataFrame(
