@@ -9,7 +9,7 @@ import zipfile
 
 import pyarrow as pa
 
-from sheetlake.sources import archives, listing, workbooks, xlsx
+from sheetlake.sources import archives, listing, spill, workbooks, xlsx
 
 MB = 2**20
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -45,9 +45,9 @@ def test_a_task_does_not_hold_all_files_of_a_batch():
     assert peak(workbooks._cell_unit_batches(files(**unit))) < 8 * MB
 
 
-def long_workbook(n: int) -> bytes:
-    """A workbook with one sheet of `n` rows, each with a number and the same shared string."""
-    cells = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}" t="s"><v>{i - 1}</v></c></row>' for i in range(1, n + 1))
+def long_workbook(n: int, first: int = 1) -> bytes:
+    """A workbook with one sheet of `n` rows, each with a number and the same shared string; row `first` is written first."""
+    cells = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}" t="s"><v>{i - 1}</v></c></row>' for i in [first, *(i for i in range(1, n + 1) if i != first)])
     parts = {
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
         '<sheets><sheet name="a" r:id="r1"/></sheets></workbook>',
@@ -72,6 +72,15 @@ def test_a_long_sheet_is_read_in_the_memory_of_a_few_rows():
     assert [row for row in book.rows(0)][-1] == (n - 1, [str(n), "x"])
 
 
+def test_a_long_sheet_with_rows_out_of_order_is_sorted_outside_memory(monkeypatch):
+    monkeypatch.setattr(spill, "IN_MEMORY", MB)
+    n = 50_000
+    book = xlsx.Workbook(long_workbook(n, first=n))
+    assert book.strings and not book.rows_ascend(0)
+    assert peak(book.rows(0)) < 8 * MB
+    assert list(book.rows(0)) == [(i, [str(i + 1), "x"]) for i in range(n)]
+
+
 def test_links_of_many_pages_are_handed_on_in_parts():
     html = '<div id="files">' + '<a href="/f">f</a>' * 500 + "</div>"
     page = {"table_name": "t", "url": "u", "page_id": 1, "fetched_at": None, "html": html, "container_tag": "div", "container_id": "files"}
