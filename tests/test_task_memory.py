@@ -45,8 +45,8 @@ def test_a_task_does_not_hold_all_files_of_a_batch():
     assert peak(workbooks._cell_unit_batches(files(**unit))) < 8 * MB
 
 
-def long_workbook(n: int, first: int = 1) -> bytes:
-    """A workbook with one sheet of `n` rows, each with a number and the same shared string; row `first` is written first."""
+def long_workbook(n: int, first: int = 1, text: str = "x") -> bytes:
+    """A workbook with one sheet of `n` rows, each with a number and a shared string; row `first` is written first."""
     cells = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}" t="s"><v>{i - 1}</v></c></row>' for i in [first, *(i for i in range(1, n + 1) if i != first)])
     parts = {
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
@@ -54,7 +54,7 @@ def long_workbook(n: int, first: int = 1) -> bytes:
         "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
         '<Relationship Id="r1" Type="x/worksheet" Target="s.xml"/><Relationship Id="r2" Type="x/sharedStrings" Target="t.xml"/></Relationships>',
         "xl/s.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{cells}</sheetData></worksheet>',
-        "xl/t.xml": f'<sst xmlns="{MAIN}">{"<si><t>x</t></si>" * n}</sst>',
+        "xl/t.xml": f'<sst xmlns="{MAIN}">{"".join(f"<si><t>{text.format(i)}</t></si>" for i in range(n))}</sst>',
     }
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -81,6 +81,14 @@ def test_a_long_sheet_with_rows_out_of_order_is_sorted_outside_memory(monkeypatc
     assert list(book.rows(0)) == [(i, [str(i + 1), "x"]) for i in range(n)]
 
 
+def test_a_large_table_of_shared_strings_is_kept_outside_memory(monkeypatch):
+    monkeypatch.setattr(spill, "IN_MEMORY", MB)
+    n = 50_000
+    book = xlsx.Workbook(long_workbook(n, text="{} made up for the test, Кириллица"))
+    assert peak(book.rows(0)) < 4 * MB
+    assert list(book.rows(0)) == [(i, [str(i + 1), f"{i} made up for the test, Кириллица"]) for i in range(n)]
+
+
 def test_links_of_many_pages_are_handed_on_in_parts():
     html = '<div id="files">' + '<a href="/f">f</a>' * 500 + "</div>"
     page = {"table_name": "t", "url": "u", "page_id": 1, "fetched_at": None, "html": html, "container_tag": "div", "container_id": "files"}
