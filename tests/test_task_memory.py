@@ -10,6 +10,7 @@ import zipfile
 import pyarrow as pa
 
 from sheetlake.sources import archives, listing, spill, workbooks, xlsx
+from sheetlake.sources.batches import record_batch, single_rows
 
 MB = 2**20
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -94,3 +95,30 @@ def test_links_of_many_pages_are_handed_on_in_parts():
     page = {"table_name": "t", "url": "u", "page_id": 1, "fetched_at": None, "html": html, "container_tag": "div", "container_id": "files"}
     made = list(listing._anchor_batches([pa.RecordBatch.from_pylist([page] * 100)]))
     assert sum(batch.num_rows for batch in made) == 50_000 and max(batch.num_rows for batch in made) < 5000
+
+
+def test_a_large_file_is_not_copied_inside_a_task():
+    size = 16 * MB
+    out = io.BytesIO(long_workbook(10))
+    with zipfile.ZipFile(out, "a") as archive:
+        archive.writestr("xl/media/image1.png", os.urandom(size))  # made up for the test
+    file = {"fetch_id": 1, "class": "workbook", "extension": ".xlsx", "body": out.getvalue()}
+    files, held = [pa.RecordBatch.from_pylist([file])], pa.total_allocated_bytes()
+    members, units = [], []
+    assert peak(members.append(b) for b in archives._expand_with(archives.MAX_MEMBER_BYTES)(files)) < 2 * MB
+    wanted = [b.append_column("all_sheets", pa.array([True])).append_column("sheets", pa.nulls(1)) for b in members]
+    assert peak(units.append(b) for b in workbooks._units_with(64 * MB)(wanted)) < 2 * MB
+    grid = []
+    assert peak(grid.append(b) for b in workbooks._decode_unit_batches(units)) < 2 * MB
+    assert sum(b.num_rows for b in grid) == 10 and pa.total_allocated_bytes() - held < 2 * MB
+
+
+def test_views_of_files_equal_their_bytes():
+    signature = bytes.fromhex("d0cf11e0a1b11ae1")
+    batch = pa.RecordBatch.from_pydict({"n": [1, 2, 3, 4], "body": [b"first", None, b"", signature]})
+    rows = list(single_rows([batch.slice(0, 0), batch.slice(1)]))
+    assert [(r["n"], r["body"]) for r in rows] == [(2, None), (3, b""), (4, signature)]
+    assert workbooks.detect_format(rows[-1]["body"]) == "xls"
+    for values in ([signature], [b""], [None], [b"first", None]):
+        column = record_batch({"body": [v and memoryview(v) for v in values]}, pa.schema([("body", pa.binary())]))
+        assert column["body"].to_pylist() == values
