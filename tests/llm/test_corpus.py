@@ -113,6 +113,17 @@ def test_token_ids_equal_those_of_whole_texts():
     assert all(ids[a:b].tolist() == w.ids for a, b, w in zip(offsets, offsets[1:], want))
 
 
+def test_letters_are_encoded_once_whatever_marks_or_line_ends_follow():
+    coder = TokenCoder(tokenizer())
+    marks = [".", ",", "!!", "***", ".\nThen", "\nThen,"]
+    texts = [f"So word{m} and more{m} words" for m in marks]
+    offsets, ids = coder.encode(pa.array(texts))
+    want = Tokenizer.from_file(tokenizer()).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [w.ids for w in want]
+    held = {"So", " word", " and", " more", " words", "Then", *marks[:4], "\n", ""}
+    assert set(coder.words) - {" So"} == held
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     sizes = np.array([5, 7, 3, 2, 5, 1, 9, 6])
     bins, offsets = packing.first_fit_decreasing(sizes, 10)
