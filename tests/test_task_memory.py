@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import os
 import tracemalloc
+import weakref
 import zipfile
 
 import pyarrow as pa
 
 from sheetlake.sources import archives, listing, spill, workbooks, xlsx
-from sheetlake.sources.batches import record_batch, single_rows
+from sheetlake.session import BATCH_SETTING
+from sheetlake.sources.batches import record_batch, single_rows, spread_files
 
 MB = 2**20
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -46,6 +49,27 @@ def test_a_task_does_not_hold_all_files_of_a_batch():
     assert peak(workbooks._cell_unit_batches(files(**unit))) < 8 * MB
 
 
+def test_tasks_get_a_few_files_at_once(spark):
+    spark.conf.unset(BATCH_SETTING)
+    bodies = spark.range(0, 24, 1, 1).selectExpr("id", f"cast(repeat('x', {MB}) as binary) as body")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
+
+    held = spread_files(bodies, bodies.id * 0).mapInArrow(sizes, "files long").collect()
+    assert sum(r.files for r in held) == 24 and max(r.files for r in held) <= 5
+
+
+def test_a_size_that_the_session_names_stays(spark):
+    spark.conf.set(BATCH_SETTING, "1m")
+    try:
+        spread_files(spark.range(1), "id")
+        assert spark.conf.get(BATCH_SETTING) == "1m"
+    finally:
+        spark.conf.unset(BATCH_SETTING)
+
+
 def long_workbook(n: int, first: int = 1, text: str = "x") -> bytes:
     """A workbook with one sheet of `n` rows, each with a number and a shared string; row `first` is written first."""
     cells = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}" t="s"><v>{i - 1}</v></c></row>' for i in [first, *(i for i in range(1, n + 1) if i != first)])
@@ -64,6 +88,30 @@ def long_workbook(n: int, first: int = 1, text: str = "x") -> bytes:
     return out.getvalue()
 
 
+class File(bytearray):
+    """Bytes of a file that can be watched."""
+
+
+def test_a_workbook_leaves_memory_as_soon_as_it_is_read():
+    file = File(long_workbook(3))
+    held = weakref.ref(file)
+    gc.disable()
+    try:
+        assert xlsx.is_xlsx(file)
+        book = xlsx.Workbook(file)
+        assert len(list(book.rows(0))) == 3
+        del book, file
+        assert held() is None
+    finally:
+        gc.enable()
+
+
+def test_small_members_are_not_gathered_in_one_copy():
+    file = {"class": ["workbook"] * 3, "extension": [".xlsx"] * 3, "fetch_id": [1, 2, 3], "body": [b"a", b"b", b"c"]}
+    found = list(archives._expand_with(MB)([pa.RecordBatch.from_pydict(file)]))
+    assert [b["content"].to_pylist() for b in found] == [[b"a"], [b"b"], [b"c"]]
+
+
 def test_a_long_sheet_is_read_in_the_memory_of_a_few_rows():
     n = 50_000
     book = xlsx.Workbook(long_workbook(n))
